@@ -31,7 +31,7 @@ def whole_number(c: Column | str, type_name: str = "int") -> Column:
     Text such as ``'1.0'`` is not a valid integer literal, so the value goes
     through ``double`` first and is then truncated to the integer type.
     """
-    return _col(c).cast("string").try_cast("double").try_cast(type_name)
+    return _col(c).try_cast("double").try_cast(type_name)
 
 
 def safe_divide(a: Column | str, b: Column | str) -> Column:
