@@ -93,6 +93,7 @@ def test_backfill_reruns_and_clears(spark, sf_small, scratch):
     assert whole.where("cleared").count() == 0
     once = spark.read.parquet(target)
     n = once.count()
+    not_november = once.where("month != 11").count()
     for m in ["2025-10", "2025-11"]:
         bikes.backfill_months(trips, target, m, m)
     assert spark.read.parquet(target).count() == n
@@ -101,7 +102,7 @@ def test_backfill_reruns_and_clears(spark, sf_small, scratch):
     assert report.first().cleared
     after = spark.read.parquet(target)
     assert after.where("month = 11").count() == 0
-    assert after.where("month != 11").count() == once.where("month != 11").count()
+    assert after.where("month != 11").count() == not_november
 
 
 def test_arrivals_star_report(spark, sf_small, scratch):
