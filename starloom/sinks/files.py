@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 def write_csv(df: DataFrame, path: str, quote_all: bool = False, single_file: bool = False,
               mode: str = "overwrite") -> None:
-    """UTF-8 CSV with a header; quotes inside quoted fields are doubled.
+    """UTF-8 CSV with a header; quotes inside quoted fields are doubled and
+    surrounding spaces are kept (the writer would otherwise trim them).
 
     ``single_file`` coalesces to one partition for a hand-off file; leave it
     off for large outputs so the write stays parallel.
@@ -22,6 +23,8 @@ def write_csv(df: DataFrame, path: str, quote_all: bool = False, single_file: bo
         .option("quoteAll", quote_all)
         .option("escape", '"')
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
