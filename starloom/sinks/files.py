@@ -9,10 +9,14 @@ from pyspark.sql.types import StructType
 
 
 def write_csv(df: DataFrame, path: str, quote_all: bool = False, single_file: bool = False,
-              mode: str = "overwrite") -> None:
+              mode: str = "overwrite", null_value: str = "") -> None:
     """UTF-8 CSV with a header; quotes inside quoted fields are doubled and
     surrounding spaces are kept (the writer would otherwise trim them).
 
+    NULL is written as ``null_value``. With the default empty marker a
+    reader cannot tell NULL from empty text; pass a marker such as ``\\N``
+    (and the same to the reader) when that matters.
+
     ``single_file`` coalesces to one partition for a hand-off file; leave it
     off for large outputs so the write stays parallel.
     """
@@ -25,6 +29,7 @@ def write_csv(df: DataFrame, path: str, quote_all: bool = False, single_file: bo
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", null_value)
         .csv(path)
     )
 
