@@ -36,9 +36,14 @@ def pivot_sum(
 
 
 def share_of_total(part: Column, total: Column, scale: int = 2) -> Column:
-    """Ratio of two sums, rounded half up; NULL when the total is zero."""
+    """Ratio of two whole-number sums, rounded half up; NULL when the total
+    is zero.
+
+    The operands are ``decimal(20,0)`` so the exact quotient keeps 18
+    decimals before the final rounding, which avoids rounding twice.
+    """
     return rounded_decimal(
-        F.try_divide(part.cast("decimal(38,10)"), total.cast("decimal(38,10)")), 38, scale
+        F.try_divide(part.cast("decimal(20,0)"), total.cast("decimal(20,0)")), 38, scale
     )
 
 

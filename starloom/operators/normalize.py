@@ -9,14 +9,20 @@ from pyspark.sql import functions as F
 
 
 def to_first_normal_form(
-    df: DataFrame, keys: Sequence[str], list_col: str, pos: str = "position", elem: str = "element"
+    df: DataFrame,
+    keys: Sequence[str],
+    list_col: str,
+    pos: str = "position",
+    elem: str = "element",
+    keep_empty: bool = False,
 ) -> DataFrame:
     """One row per list element with its zero-based position.
 
-    Rows with an empty or NULL list keep one row with NULL position and
-    element, so no key disappears.
+    With ``keep_empty`` a row with an empty or NULL list keeps one row with
+    NULL position and element, so no key disappears.
     """
-    return df.select(*keys, F.posexplode_outer(list_col).alias(pos, elem)).select(
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    return df.select(*keys, explode(list_col).alias(pos, elem)).select(
         *keys, F.col(pos).cast("int").alias(pos), elem
     )
 
