@@ -12,6 +12,8 @@ semi-joins: the fact is never shuffled for them.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from starloom.operators.quality import check_foreign_keys, check_has_rows
 from starloom.session import scratch_path
 from starloom.sinks.files import write_parquet, write_partitioned
 
+_log = logging.getLogger(__name__)
+
 AIRPORT_TYPES = ("large_airport", "medium_airport", "small_airport")
 
 FACT_COLUMNS = (
@@ -155,7 +159,12 @@ def build_arrivals_star(spark: SparkSession, root: str, out: str) -> dict[str, D
         stored["fact_arrivals"],
         [(n, fk, stored[d], k) for (n, fk, _, k), d in zip(key_checks(dims), dims)],
     ).select(F.concat(F.lit("foreign_key:"), "relationship").alias("check"), "passed")
-    stored["report"] = rows.unionByName(keys)
+    # Thirteen one-row checks: the report is small and comes back to the
+    # driver, where each check is logged as passed or failed.
+    report = rows.unionByName(keys).collect()
+    for r in report:
+        _log.info("arrivals star check %s: %s", r["check"], "passed" if r["passed"] else "FAILED")
+    stored["report"] = spark.createDataFrame(report, "check string, passed boolean")
     return stored
 
 
