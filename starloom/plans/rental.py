@@ -47,10 +47,18 @@ def _customer_cities(spark, root):
     )
 
 
+def _per_order(spark, root) -> DataFrame:
+    """Line revenue summed per order key (map-side), so joins to orders
+    move one row per order instead of one per line."""
+    return _lines(spark, root).groupBy("l_orderkey").agg(F.sum("amount").alias("amount"))
+
+
 def revenue_top_titles(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """The ``k`` titles with the highest revenue."""
+    """The ``k`` titles with the highest revenue. Lines are summed per part
+    before the part join."""
     parts = read_table(spark, root, "part").select("p_partkey", F.col("p_name").alias("title"))
-    lines = _lines(spark, root).join(parts, F.col("l_partkey") == F.col("p_partkey"))
+    per_part = _lines(spark, root).groupBy("l_partkey").agg(F.sum("amount").alias("amount"))
+    lines = per_part.join(parts, F.col("l_partkey") == F.col("p_partkey"))
     per_title = lines.groupBy("title").agg(_revenue())
     return top_k(per_title, [F.col("revenue").desc_nulls_last(), F.col("title").asc_nulls_last()], k)
 
@@ -58,8 +66,9 @@ def revenue_top_titles(spark: SparkSession, root: str, k: int = 10) -> DataFrame
 def revenue_top_cities(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` customer cities with the highest revenue."""
     orders = read_table(spark, root, "orders").select("o_orderkey", "o_custkey")
-    lines = _lines(spark, root).join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
-    lines = lines.join(_customer_cities(spark, root), F.col("o_custkey") == F.col("c_custkey"))
+    lines = _per_order(spark, root).join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
+    per_customer = lines.groupBy("o_custkey").agg(F.sum("amount").alias("amount"))
+    lines = per_customer.join(_customer_cities(spark, root), F.col("o_custkey") == F.col("c_custkey"))
     per_city = lines.groupBy("city").agg(_revenue())
     return top_k(per_city, [F.col("revenue").desc_nulls_last(), F.col("city").asc_nulls_last()], k)
 
@@ -71,7 +80,7 @@ def revenue_top_months(spark: SparkSession, root: str, k: int = 10) -> DataFrame
         .select("o_orderkey", "o_orderdate")
         .where(F.col("o_orderdate").isNotNull())
     )
-    lines = _lines(spark, root).join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
+    lines = _per_order(spark, root).join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
     per_month = lines.groupBy(F.month("o_orderdate").alias("month")).agg(_revenue())
     return top_k(per_month, [F.col("revenue").desc_nulls_last(), F.col("month").asc()], k)
 

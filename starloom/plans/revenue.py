@@ -42,15 +42,23 @@ def _supplier_nations(spark: SparkSession, root: str, with_region: bool = False)
 
 
 def revenue_cube_facts(spark: SparkSession, root: str) -> DataFrame:
-    """Lines with order month and supplier nation name."""
+    """Revenue per (order month, supplier nation), one row per (month,
+    supplier) summed before the supplier join.
+
+    Summing lines per (month, supplier) first means the join to suppliers
+    (which grow with the data and are shuffled when too large to broadcast)
+    moves partial sums, not every line; the nation is a function of the
+    supplier, so the cube over these rows equals the cube over lines.
+    """
     orders = read_table(spark, root, "orders").select("o_orderkey", "o_orderdate")
     lines = _lines(spark, root).join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
-    lines = lines.join(
-        _supplier_nations(spark, root), F.col("l_suppkey") == F.col("s_suppkey")
+    per_supplier = lines.groupBy(F.month("o_orderdate").alias("month"), "l_suppkey").agg(
+        F.sum("amount").alias("amount")
     )
-    return lines.select(
-        F.month("o_orderdate").alias("month"), F.col("n_name").alias("nation"), "amount"
+    joined = per_supplier.join(
+        _supplier_nations(spark, root), F.col("l_suppkey") == F.col("s_suppkey")
     )
+    return joined.select("month", F.col("n_name").alias("nation"), "amount")
 
 
 def revenue_cube(spark: SparkSession, root: str) -> DataFrame:

@@ -59,8 +59,11 @@ def ssb_one_dim(spark: SparkSession, root: str, year: int = 1997) -> DataFrame:
         .withColumn("discount", _discount())
         .where(F.col("discount").between(1, 3))
     )
-    kept = lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
-    return kept.agg(F.sum(_discount_revenue()).cast("decimal(38,2)").alias("revenue"))
+    # Summed per order before the join: the orders join moves one row per
+    # order.
+    per_order = lines.groupBy("l_orderkey").agg(F.sum(_discount_revenue()).alias("part"))
+    kept = per_order.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
+    return kept.agg(F.sum("part").cast("decimal(38,2)").alias("revenue"))
 
 
 def ssb_two_dim(

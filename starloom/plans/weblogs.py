@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.catalog import read_table
-from starloom.functions.text import regex_groups
 from starloom.operators.ranking import top_k
 
 # Common log format: host, identity, user, [time zone], "method path protocol",
@@ -27,9 +26,28 @@ LOG_FIELDS = [
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 
+# Groups are joined with two line feeds: no group can hold two consecutive
+# white-space characters (only the time group holds one), so the split is
+# unambiguous.
+_GROUP_SEPARATOR = "\n\n"
+
+
+def log_groups(c: str) -> dict:
+    """The nine groups of a matching line, NULL for other lines.
+
+    One replace rewrites a matching line to its groups joined by a
+    separator, and one split takes them apart: two regular-expression passes
+    per line instead of one per field.
+    """
+    matched = F.col(c).rlike(LOG_PATTERN)
+    rewrite = _GROUP_SEPARATOR.join(f"${i}" for i in range(1, len(LOG_FIELDS) + 1))
+    parts = F.split(F.regexp_replace(F.col(c), "(?s)" + LOG_PATTERN + ".*", rewrite), _GROUP_SEPARATOR, -1)
+    return {name: F.when(matched, parts[i]) for i, name in enumerate(LOG_FIELDS)}
+
+
 def parse_access_log(lines: DataFrame, col: str = "value") -> DataFrame:
     """Typed access-log rows, one per input line."""
-    g = regex_groups(col, LOG_PATTERN, LOG_FIELDS)
+    g = log_groups(col)
     size = g["content_size"]
     return lines.select(
         F.col(col).alias("value"),
