@@ -37,3 +37,20 @@ def whole_number(c: Column | str, type_name: str = "int") -> Column:
 def safe_divide(a: Column | str, b: Column | str) -> Column:
     """Division that yields NULL instead of failing on a zero divisor."""
     return F.try_divide(_col(a), _col(b))
+
+
+def conform(df, mapping: dict[str, tuple[str, str]]):
+    """Rename, cast and select in one projection.
+
+    ``mapping`` is {output name: (input column, Spark type)}. Casts go
+    through ``try_cast`` so a malformed value becomes NULL instead of
+    failing the load; integer targets take the whole-number value of
+    numeric text such as '1.0'.
+    """
+    cols = []
+    for out, (src, type_name) in mapping.items():
+        if type_name in ("int", "bigint", "smallint", "tinyint"):
+            cols.append(whole_number(src, type_name).alias(out))
+        else:
+            cols.append(_col(src).try_cast(type_name).alias(out))
+    return df.select(*cols)

@@ -126,3 +126,16 @@ def stage_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ","
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parsed = kept.select(F.from_csv("line", ddl, {"sep": sep, "escape": '"'}).alias("r"))
     return parsed.select("r.*")
+
+
+def from_rows(spark: SparkSession, rows: list[tuple], schema: StructType | str) -> DataFrame:
+    """A small table from literal rows (reference data, test fixtures)."""
+    return spark.createDataFrame(rows, schema)
+
+
+def sql_over_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
+    """Name DataFrames as temporary views and query them in SQL; a view may
+    itself be a query over earlier views."""
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)

@@ -33,6 +33,8 @@ def test_cube_row_count(spark, sf_small):
     assert revenue.revenue_cube(spark, sf_small).count() == 143
 
 
-def test_cube_scan_prunes_columns(spark, sf_small):
-    plan = revenue.revenue_cube(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+def test_cube_scan_prunes_columns(spark, sf_small, capsys):
+    revenue.revenue_cube(spark, sf_small).explain()
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<l_orderkey:bigint,l_suppkey:bigint,l_extendedprice:double>" in plan
     assert "l_returnflag" not in plan and "l_tax" not in plan
