@@ -73,3 +73,44 @@ def join_roles(
         aliased = dim.select(*[F.col(c).alias(f"{prefix}{c}") for c in dim.columns])
         fact = fact.join(aliased, fact[fk] == aliased[f"{prefix}{dk}"], how)
     return fact
+
+
+def split_hot_keys_join(
+    big: DataFrame,
+    small: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot_share: float = 0.001,
+) -> DataFrame:
+    """Equi-join on ``keys`` (same names on both sides) that keeps a heavy
+    key from landing in one task.
+
+    A key is hot when it holds more than ``hot_share`` of ``big``'s rows, so
+    there are at most ``1 / hot_share`` hot keys: a proven bound. Their rows
+    of ``small`` (``small`` must be unique on ``keys``) are broadcast, and
+    the hot rows of ``big`` join them where they are, without a shuffle. The
+    remaining rows take a normal shuffled join. Rows with a NULL key cannot
+    match; a left join passes them through with NULL ``small`` columns.
+    ``how`` is ``inner`` or ``left``.
+    """
+    keys = list(keys)
+    has_null = None
+    for k in keys:
+        cond = F.col(k).isNull()
+        has_null = cond if has_null is None else (has_null | cond)
+    keyed = big.where(~has_null)
+    counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n").alias("_total"))
+    hot = counts.join(F.broadcast(total), F.col("_n") > F.col("_total") * F.lit(hot_share))
+    hot_keys = F.broadcast(hot.select(*keys))
+    hot_rows = keyed.join(hot_keys, keys, "left_semi")
+    cold_rows = keyed.join(hot_keys, keys, "left_anti")
+    hot_small = F.broadcast(small.join(hot_keys, keys, "left_semi"))
+    out = hot_rows.join(hot_small, keys, how).unionByName(cold_rows.join(small, keys, how))
+    if how == "left":
+        extra = [c for c in small.columns if c not in keys]
+        nulls = big.where(has_null).select(
+            "*", *[F.lit(None).cast(small.schema[c].dataType).alias(c) for c in extra]
+        )
+        out = out.unionByName(nulls)
+    return out

@@ -120,7 +120,7 @@ def backfill_months(
     counts = {(r.year, r.month): r.n for r in batch.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("n")).collect()}
     (
-        batch.repartition("year", "month")
+        batch.hint("rebalance", "year", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "month")

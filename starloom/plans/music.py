@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType
 from starloom.catalog import table_path
 from starloom.functions.text import blank_to_null
 from starloom.functions.time import from_epoch_millis, weekday
+from starloom.operators.joins import split_hot_keys_join
 from starloom.operators.keys import dense_keys, extend_keys
 from starloom.operators.merge import first_per_key, insert_ignore, last_per_key, upsert_columns
 from starloom.operators.quality import check_constraints, check_schema
@@ -65,17 +66,17 @@ def match_plays(plays: DataFrame, catalog: DataFrame, how: str = "left") -> Data
     (smallest song id); with ``how='left'`` unmatched plays keep NULL ids.
 
     The catalogue side is reduced to one row per match key first, so a play
-    never multiplies; heavily played songs are a skewed join key, which
-    adaptive execution splits (or the reduced catalogue is broadcast when
-    its measured size allows).
+    never multiplies. A handful of songs are played by everyone, so the
+    join splits hot match keys off to a broadcast join
+    (``split_hot_keys_join``) and shuffles only the rest.
     """
-    matches = song_matches(catalog)
-    cond = [
-        plays["song"] == matches["title"],
-        plays["artist"] == matches["artist_name"],
-        at_5(plays["length"]) == matches["dur5"],
-    ]
-    joined = plays.join(matches, cond, how)
+    matches = song_matches(catalog).select(
+        F.col("title").alias("_song"), F.col("artist_name").alias("_artist"),
+        F.col("dur5").alias("_len5"), "song_id", "artist_id",
+    )
+    keyed = plays.select("*", F.col("song").alias("_song"), F.col("artist").alias("_artist"),
+                         at_5("length").alias("_len5"))
+    joined = split_hot_keys_join(keyed, matches, ["_song", "_artist", "_len5"], how)
     return joined.select(*plays.columns, "song_id", "artist_id")
 
 

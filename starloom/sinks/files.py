@@ -46,12 +46,14 @@ def write_partitioned(
 ) -> None:
     """One directory per value of ``by``.
 
-    Rows are first clustered on the partition columns, so each task writes
-    few directories and each directory gets few files. With ``dynamic`` an
+    Rows are first rebalanced on the partition columns, so each task writes
+    few directories; adaptive execution splits a value that holds many rows
+    over several tasks (several files in its directory) and merges small
+    ones, so a hot value never lands in one writer. With ``dynamic`` an
     overwrite replaces only the partitions present in ``df``.
     """
     (
-        df.repartition(*by)
+        df.hint("rebalance", *by)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         .partitionBy(*by)
