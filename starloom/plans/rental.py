@@ -98,11 +98,14 @@ def revenue_by_title_city_month(spark: SparkSession, root: str, require_supplier
         sup = read_table(spark, root, "supplier").select("s_suppkey")
         lines = lines.join(sup, F.col("l_suppkey") == F.col("s_suppkey"), "left_semi")
     lines = lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
+    # Summed per (part, customer, month) before the dimension joins, so a
+    # heavy part or customer reaches them as partial sums.
+    lines = lines.groupBy("l_partkey", "o_custkey", F.month("o_orderdate").alias("month")).agg(
+        F.sum("amount").alias("amount")
+    )
     lines = lines.join(_customer_cities(spark, root), F.col("o_custkey") == F.col("c_custkey"))
     lines = lines.join(parts, F.col("l_partkey") == F.col("p_partkey"))
-    return lines.groupBy(
-        "title", "city", F.month("o_orderdate").alias("month")
-    ).agg(_revenue())
+    return lines.groupBy("title", "city", "month").agg(_revenue())
 
 
 def revenue_top_title_city_month(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -169,6 +172,11 @@ def build_sales_star(
         .select("o_orderkey", "o_custkey", F.to_date("o_orderdate").alias("order_date"))
         .where(F.col("order_date").isNotNull())
     )
+    # Natural keys are swapped for surrogate keys with plain equi-joins. The
+    # key tables are unique on the natural key; a customer, part or store
+    # that holds many lines makes a skewed partition, which adaptive
+    # execution splits across tasks (replicating the one matching key row),
+    # so no extra pass over the fact is needed to find hot keys.
     fact = (
         read_table(spark, root, "lineitem")
         .select("l_orderkey", "l_partkey", "l_suppkey", "l_extendedprice")

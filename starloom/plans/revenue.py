@@ -103,6 +103,12 @@ def rental_facts(
     )
     parts = read_table(spark, root, "part").select("p_partkey", "p_type")
     lines = _lines(spark, root).join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
+    # Summed per (day, part, supplier) before the part and store joins: a
+    # part or supplier that holds many lines reaches those joins as a few
+    # partial sums, not as a hot key.
+    lines = lines.groupBy(
+        F.dayofmonth("o_orderdate").alias("day"), "l_partkey", "l_suppkey"
+    ).agg(F.sum("amount").alias("amount"))
     lines = lines.join(parts, F.col("l_partkey") == F.col("p_partkey"))
     if location == "district":
         stores = read_table(spark, root, "supplier").select(
@@ -117,12 +123,7 @@ def rental_facts(
             "s_suppkey", F.col("n_name").alias("city")
         )
     lines = lines.join(stores, F.col("l_suppkey") == F.col("s_suppkey"))
-    return lines.select(
-        F.dayofmonth("o_orderdate").alias("day"),
-        F.col("p_type").alias("rating"),
-        location,
-        "amount",
-    )
+    return lines.select("day", F.col("p_type").alias("rating"), location, "amount")
 
 
 def revenue_cells(spark: SparkSession, root: str) -> DataFrame:

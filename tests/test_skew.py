@@ -1,5 +1,8 @@
 """Hot keys: the split join equals a plain join, and hot rows skip the shuffle."""
 
+import contextlib
+import io
+
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -47,3 +50,37 @@ def test_hot_partition_value_is_written_by_several_tasks(spark, scratch):
     hot_files = [f for f in os.listdir(f"{scratch}/out/p=hot") if f.endswith(".parquet")]
     assert len(hot_files) > 1
     assert spark.read.parquet(f"{scratch}/out").count() == 200000
+
+
+def test_adaptive_execution_splits_a_skewed_join_partition(spark):
+    # One key holds most of the big side; the small side is unique per key.
+    big = spark.range(100000).select(
+        F.when(F.col("id") % 4 != 0, F.lit(0)).otherwise(F.col("id") % 97).alias("k"),
+        F.sha2(F.col("id").cast("string"), 256).alias("pad"),
+    )
+    small = spark.range(97).select(F.col("id").alias("k"), F.lit("d").alias("d"))
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    old = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        joined = big.join(small, "k")
+        # Collecting runs this DataFrame's own plan, whose final form
+        # explain() then shows.
+        assert len(joined.collect()) == 100000
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            joined.explain()
+        assert "skew=true" in out.getvalue()
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
