@@ -158,7 +158,10 @@ SELECT s.id AS station_id, s.name AS station_name, d.n AS num_departures, a.n AS
 FROM s JOIN d ON s.id = d.id JOIN a ON s.id = a.id
 """
 
-_TRIP_COLUMNS_SQL = ", ".join(TRIP_COLUMNS)
+# Trip times come back as plain UTC timestamps, as Spark returns them.
+_TRIP_COLUMNS_SQL = ", ".join(
+    f"CAST({c} AS TIMESTAMP) AS {c}" if c in ("start_time", "end_time") else c for c in TRIP_COLUMNS
+)
 
 OLDER_RIDERS_SQL = f"""
 SELECT {_TRIP_COLUMNS_SQL}, MIN(birthyear) OVER () AS oldest_birthyear

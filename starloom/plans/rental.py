@@ -147,7 +147,8 @@ def build_sales_star(
         customers.join(cust_keys, "c_custkey")
         .join(places, F.col("c_nationkey") == F.col("n_nationkey"), "left")
         .select(
-            "customer_key", "c_custkey", F.col("c_name").alias("name"), "nation", "region",
+            "customer_key", "c_custkey", F.col("c_name").alias("name"),
+            F.col("n_nationkey").alias("nation_key"), "nation", "region",
             loaded.alias("start_date"), loaded.alias("end_date"),
         )
     )
@@ -231,7 +232,11 @@ def star_revenue_by_title_city_month(star: dict[str, DataFrame]) -> DataFrame:
     """Revenue per (title, city, month) from the star: three joins."""
     fact = star["fact_sales"]
     items = star["dim_item"].select("item_key", "title")
-    custs = star["dim_customer"].select("customer_key", F.col("nation").alias("city"))
+    # A customer whose nation is unknown has no city: like the inner join
+    # of the normalized form, those lines drop out.
+    custs = star["dim_customer"].where(F.col("nation_key").isNotNull()).select(
+        "customer_key", F.col("nation").alias("city")
+    )
     dates = star["dim_date"].select("date_key", F.col("month").cast("int").alias("month"))
     return (
         fact.join(items, "item_key")
