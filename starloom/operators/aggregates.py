@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from starloom.functions.values import rounded_decimal
 
 
-def fact_summary(df: DataFrame, fact: str, by: str) -> DataFrame:
-    """Per group: ``max_<fact>``, ``min_<fact>`` and ``average_<fact>``."""
+def fact_summary(df: DataFrame, fact: str, by: str, extra: Sequence[Column] = ()) -> DataFrame:
+    """Per group: ``max_<fact>``, ``min_<fact>`` and ``average_<fact>`` (an
+    exact decimal mean for decimal facts), plus any ``extra`` aggregates, in
+    one aggregation."""
     return df.groupBy(by).agg(
+        *extra,
         F.max(fact).alias(f"max_{fact}"),
         F.min(fact).alias(f"min_{fact}"),
         F.avg(fact).alias(f"average_{fact}"),

@@ -58,6 +58,14 @@ def orphan_keys(fact: DataFrame, fk: str, dim: DataFrame, key: Column) -> DataFr
     return counts.join(keys, counts[fk] == keys["_key"], "left_anti")
 
 
+def right_unmatched(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """Rows of ``right`` with no match in ``left`` (a right outer join that
+    keeps only the unmatched side)."""
+    lk = left.select(F.col(on).alias("_left_key")).distinct()
+    joined = lk.join(right, lk["_left_key"] == right[on], "right")
+    return joined.where(F.col("_left_key").isNull()).select(*right.columns)
+
+
 def join_roles(
     fact: DataFrame,
     dim: DataFrame,

@@ -49,11 +49,22 @@ def split_entity(
     keeps every other column. Joining them on the determinant restores the
     input.
     """
-    entity = df.select(determinant, *attrs).dropDuplicates([determinant])
-    remainder = df.drop(*attrs)
+    # Re-aliased columns give both outputs their own column identities, so
+    # joining them back (a self-join of one lineage) resolves cleanly.
+    entity = df.select(*[F.col(c).alias(c) for c in (determinant, *attrs)]).dropDuplicates(
+        [determinant]
+    )
+    remainder = df.select(*[F.col(c).alias(c) for c in df.columns if c not in attrs])
     return entity, remainder
 
 
 def join_back(remainder: DataFrame, entity: DataFrame, determinant: str) -> DataFrame:
     """Inverse of ``split_entity``."""
     return remainder.join(entity, determinant, "inner")
+
+
+def extract_dimension(df: DataFrame, key: str, attrs: Sequence[str]) -> DataFrame:
+    """Distinct (key, attributes) rows with a non-NULL key. A key whose
+    attributes vary keeps one row per variant; reduce with a merge when one
+    row per key is needed."""
+    return df.where(F.col(key).isNotNull()).select(key, *attrs).distinct()

@@ -93,7 +93,7 @@ def check_foreign_keys(
 
 def check_constraints(
     df: DataFrame,
-    key: str | None = None,
+    key: str | Sequence[str] | None = None,
     not_null: Sequence[str] = (),
     widths: Mapping[str, int] | None = None,
 ) -> DataFrame:
@@ -106,11 +106,12 @@ def check_constraints(
     widths = dict(widths or {})
     rows = []
     if key is not None:
+        keys = [key] if isinstance(key, str) else list(key)
         dup = (
-            df.groupBy(key)
+            df.groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("_n"))
             .agg(F.count_if(F.col("_n") > 1).alias("failures"))
-            .select(F.lit(f"duplicate_{key}").alias("check_name"), "failures")
+            .select(F.lit(f"duplicate_{'_'.join(keys)}").alias("check_name"), "failures")
         )
         rows.append(dup)
     exprs = {f"null_{c}": F.count_if(F.col(c).isNull()) for c in not_null}
@@ -156,10 +157,25 @@ def check_schema(
 
 
 def reconcile(a: DataFrame, b: DataFrame, a_name: str, b_name: str, side: str = "side") -> DataFrame:
-    """Rows present more often in one input than the other, labelled by side.
+    """Rows present more often in one input than the other, labelled by side
+    and repeated by the surplus. Empty when the two agree as multisets.
 
-    Empty when the two formulations agree as multisets.
+    Each side is first counted per distinct row (combined map-side), then
+    the counts are matched with a NULL-safe full outer join, so repeated
+    rows travel once.
     """
-    only_a = a.exceptAll(b).select(F.lit(a_name).alias(side), *a.columns)
-    only_b = b.exceptAll(a).select(F.lit(b_name).alias(side), *b.columns)
-    return only_a.unionByName(only_b)
+    cols = a.columns
+    ca = a.groupBy(*cols).agg(F.count(F.lit(1)).alias("_na"))
+    cb = b.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_nb"))
+    cb = cb.select(*[F.col(c).alias(f"_b_{c}") for c in cols], "_nb")
+    joined = ca.join(cb, [ca[c].eqNullSafe(cb[f"_b_{c}"]) for c in cols], "full")
+    diff = F.coalesce(F.col("_na"), F.lit(0)) - F.coalesce(F.col("_nb"), F.lit(0))
+    rows = joined.select(
+        *[F.when(F.col("_na").isNotNull(), F.col(c)).otherwise(F.col(f"_b_{c}")).alias(c) for c in cols],
+        diff.alias("_diff"),
+    ).where(F.col("_diff") != 0)
+    return rows.select(
+        F.when(F.col("_diff") > 0, F.lit(a_name)).otherwise(F.lit(b_name)).alias(side),
+        *cols,
+        F.explode(F.array_repeat(F.lit(1), F.abs(F.col("_diff")).cast("int"))).alias("_copy"),
+    ).drop("_copy")

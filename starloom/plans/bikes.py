@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.catalog import read_dimension, read_table
+from starloom.operators.aggregates import fact_summary
 from starloom.operators.quality import check_has_rows, raise_on_failure
 from starloom.session import scratch_path
 from starloom.sinks.tables import materialize
@@ -68,11 +69,10 @@ def younger_riders(spark: SparkSession, root: str, born_after: int = 2000, out:
 
 def bike_ride_summary_of(trips: DataFrame) -> DataFrame:
     """Rides and reported trip duration (max, min, exact mean) per bike."""
-    return trips.groupBy("bikeid").agg(
-        F.count(F.lit(1)).alias("rides"),
-        F.max("tripduration").alias("max_tripduration"),
-        F.min("tripduration").alias("min_tripduration"),
-        F.avg("tripduration").cast("decimal(20,6)").alias("average_tripduration"),
+    summary = fact_summary(trips, "tripduration", "bikeid", [F.count(F.lit(1)).alias("rides")])
+    return summary.select(
+        "bikeid", "rides", "max_tripduration", "min_tripduration",
+        F.col("average_tripduration").cast("decimal(20,6)").alias("average_tripduration"),
     )
 
 
