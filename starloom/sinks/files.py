@@ -35,9 +35,13 @@ def write_csv(df: DataFrame, path: str, quote_all: bool = False, single_file: bo
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
-                  compression: str = "zstd") -> None:
-    """Parquet; ``mode`` is ``overwrite`` or ``error`` (fail if present)."""
-    df.write.mode(mode).option("compression", compression).parquet(path)
+                  compression: str | None = None) -> None:
+    """Parquet; ``mode`` is ``overwrite`` or ``error`` (fail if present).
+    The codec defaults to the session's ``spark.sql.parquet.compression.codec``."""
+    writer = df.write.mode(mode)
+    if compression:
+        writer = writer.option("compression", compression)
+    writer.parquet(path)
 
 
 def write_partitioned(
