@@ -9,8 +9,12 @@ transfer for the few pandas steps.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+_log = logging.getLogger(__name__)
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -40,16 +44,19 @@ def build_session(
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Lineage is cut in the folder the cluster configures, never in a
-    machine-local temporary folder, so that a lost executor does not lose the
-    checkpointed data. The setting must be present in the session.
+    Lineage is cut, and job outputs without a given location are written, in
+    the folder the cluster configures, never in a machine-local temporary
+    folder, so that a lost executor does not lose the data. When the session
+    does not name one, a ``_checkpoints`` folder below the session's
+    warehouse directory (the cluster's shared table storage) is used and
+    recorded in the session.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "before running jobs that cut lineage"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = f"{warehouse.rstrip('/')}/_checkpoints"
+        _log.warning("spark.checkpoint.dir is not set; using %s", path)
+        spark.conf.set("spark.checkpoint.dir", path)
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)

@@ -26,11 +26,13 @@ def spark():
         conf={
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "8",
-            "spark.checkpoint.dir": f"{scratch}/checkpoints",
             "spark.sql.warehouse.dir": f"{scratch}/warehouse",
             "spark.driver.memory": "4g",
         },
     )
+    # Use the configured checkpoint folder; name a fresh one only if none is set.
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
