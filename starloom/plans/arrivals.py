@@ -174,6 +174,13 @@ def arrivals_star(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return build_arrivals_star(spark, root, out)["fact_arrivals"]
 
 
+def arrivals_star_checks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Build the arrivals star and return its validation report: one row per
+    row-count and foreign-key check, passed or failed."""
+    out = out or scratch_path(spark, "arrivals_star")
+    return build_arrivals_star(spark, root, out)["report"]
+
+
 def arrivals_integrity_report(spark: SparkSession, root: str) -> DataFrame:
     """Orphan keys of the unfiltered typed fact against the six dimensions."""
     dims = dimensions(spark, root)
@@ -245,3 +252,21 @@ FROM (SELECT {fk} AS v, COUNT(*) AS n FROM ({ARRIVALS_FACT_SQL}) f
       GROUP BY {fk})"""
     for name, (fk, sql) in _KEYS_SQL.items()
 )
+
+_DIM_SQL = {
+    "dim_demographics": "SELECT * FROM city_demographics",
+    "dim_airport": AIRPORT_DIMENSION_SQL,
+    "dim_airline": AIRLINE_DIMENSION_SQL,
+    "dim_country": COUNTRY_DIMENSION_SQL,
+    "dim_visa": VISA_DIMENSION_SQL,
+    "dim_mode": MODE_DIMENSION_SQL,
+}
+
+ARRIVALS_STAR_CHECKS_SQL = "\nUNION ALL\n".join(
+    [f"SELECT 'has_rows:{name}' AS \"check\", COUNT(*) > 0 AS passed FROM ({sql}) t"
+     for name, sql in {**_DIM_SQL, "fact_arrivals": ARRIVALS_STAR_SQL}.items()]
+    + [f"""SELECT 'foreign_key:{name}', COUNT(*) FILTER (WHERE {fk} IS NULL
+              OR {fk} NOT IN (SELECT k FROM ({sql}) d WHERE k IS NOT NULL)) = 0
+       FROM ({ARRIVALS_STAR_SQL}) f"""
+       for name, (fk, sql) in _KEYS_SQL.items()]
+)

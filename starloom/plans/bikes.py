@@ -41,6 +41,29 @@ def station_traffic_of(trips: DataFrame) -> DataFrame:
     )
 
 
+def station_traffic_outer(spark: SparkSession, root: str) -> DataFrame:
+    """Departures and arrivals per station id, keeping stations that have
+    only one of the two (0 for the other), named from the station list
+    (NULL for ids the list lacks)."""
+    trips = read_table(spark, root, "bike_trips")
+    departures = trips.groupBy(F.col("from_station_id").alias("station_id")).agg(
+        F.count(F.lit(1)).alias("num_departures")
+    )
+    arrivals = trips.groupBy(F.col("to_station_id").alias("station_id")).agg(
+        F.count(F.lit(1)).alias("num_arrivals")
+    )
+    stations = read_dimension(spark, root, "bike_stations").select(
+        F.col("id").alias("station_id"), F.col("name").alias("station_name")
+    )
+    both = departures.join(arrivals, "station_id", "full").join(stations, "station_id", "left")
+    return both.select(
+        "station_id",
+        "station_name",
+        F.coalesce("num_departures", F.lit(0)).alias("num_departures"),
+        F.coalesce("num_arrivals", F.lit(0)).alias("num_arrivals"),
+    )
+
+
 def station_traffic(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Materialise station traffic (replacing the previous table)."""
     return materialize(station_traffic_of(read_table(spark, root, "bike_trips")),
@@ -191,3 +214,12 @@ SELECT {_TRIP_COLUMNS_SQL}, CAST(year(start_time) AS INTEGER) AS year,
 FROM bike_trips
 WHERE start_time >= TIMESTAMPTZ '2025-10-01 00:00:00+00' AND start_time < TIMESTAMPTZ '2026-04-01 00:00:00+00'
 """
+
+STATION_TRAFFIC_OUTER_SQL = """
+WITH d AS (SELECT from_station_id AS id, COUNT(*) AS n FROM bike_trips GROUP BY 1),
+a AS (SELECT to_station_id AS id, COUNT(*) AS n FROM bike_trips GROUP BY 1)
+SELECT COALESCE(d.id, a.id) AS station_id, s.name AS station_name,
+       COALESCE(d.n, 0) AS num_departures, COALESCE(a.n, 0) AS num_arrivals
+FROM d FULL OUTER JOIN a ON d.id = a.id
+LEFT JOIN bike_stations s ON s.id = COALESCE(d.id, a.id)
+"""

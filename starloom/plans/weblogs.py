@@ -56,6 +56,12 @@ def unparsed_lines(table: DataFrame) -> int:
     return table.where(~F.col("parsed")).count()
 
 
+def access_log_unparsed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The number of access-log lines that do not parse, as a one-row report."""
+    table = access_log_table(spark, root)
+    return table.agg(F.count_if(~F.col("parsed")).alias("unparsed_lines"))
+
+
 def _parsed(spark: SparkSession, root: str) -> DataFrame:
     return access_log_table(spark, root).where(F.col("parsed"))
 
@@ -136,3 +142,7 @@ EXACT_DISTINCT_HOSTS_PER_DAY_SQL = f"""
 SELECT CAST(date_time AS DATE) AS day, COUNT(DISTINCT host) AS hosts
 FROM ({ACCESS_LOG_TABLE_SQL}) t WHERE parsed GROUP BY 1
 """
+
+ACCESS_LOG_UNPARSED_LINES_SQL = f"""
+SELECT COUNT(*) FILTER (WHERE NOT {_PARSED_SQL}) AS unparsed_lines FROM access_log
+"""

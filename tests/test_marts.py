@@ -17,6 +17,9 @@ CASES = [
     (arrivals.arrivals_star, arrivals.ARRIVALS_STAR_SQL),
     (arrivals.arrivals_integrity_report, arrivals.ARRIVALS_INTEGRITY_REPORT_SQL),
     (bikes.station_traffic, bikes.STATION_TRAFFIC_SQL),
+    (bikes.station_traffic_outer, bikes.STATION_TRAFFIC_OUTER_SQL),
+    (arrivals.arrivals_star_checks, arrivals.ARRIVALS_STAR_CHECKS_SQL),
+    (weblogs.access_log_unparsed_lines, weblogs.ACCESS_LOG_UNPARSED_LINES_SQL),
     (bikes.older_riders, bikes.OLDER_RIDERS_SQL),
     (bikes.younger_riders, bikes.YOUNGER_RIDERS_SQL),
     (bikes.bike_ride_summary, bikes.BIKE_RIDE_SUMMARY_SQL),
