@@ -4,7 +4,7 @@ A data folder holds one Parquet file (or folder) per table, named
 ``<table>.parquet``. Reads are lazy: Catalyst prunes columns and pushes
 filters into the Parquet scan, so callers select only what they use.
 
-``FIXED_TABLES`` lists the code lists and reference tables whose size does
+``FIXED_TABLES`` lists the code lists and lookup tables whose size does
 not grow with the data (hundreds to a few thousand rows). Only these are
 hinted for broadcast; every growing table is left to Spark's size-checked
 broadcast decision (``spark.sql.autoBroadcastJoinThreshold`` and adaptive
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Reference tables whose row count is bounded independently of the data size.
+# Lookup tables whose row count is bounded independently of the data size.
 FIXED_TABLES = frozenset(
     {
         "region",
@@ -44,7 +44,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_dimension(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a table meant for the build side of a join.
 
-    Fixed-size reference tables get a broadcast hint; growing tables are
+    Fixed-size lookup tables get a broadcast hint; growing tables are
     returned plain so that the optimizer decides from their measured size.
     """
     df = read_table(spark, root, name)

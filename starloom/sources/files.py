@@ -129,7 +129,7 @@ def stage_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ","
 
 
 def from_rows(spark: SparkSession, rows: list[tuple], schema: StructType | str) -> DataFrame:
-    """A small table from literal rows (reference data, test fixtures)."""
+    """A small table from literal rows (lookup data, test fixtures)."""
     return spark.createDataFrame(rows, schema)
 
 
