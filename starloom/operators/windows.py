@@ -1,21 +1,19 @@
 """Running counts over a user's history that stay balanced under skew.
 
 A window partitioned by user alone sends every row of a user to one task,
-and one user may hold a large share of an activity log. These operators
-compute "how many flagged rows of my key are at or after my time" in
-three balanced steps instead:
-
-1. Pre-aggregate to one row per (key, time) with the flagged count; the
-   partial aggregation runs map-side and the shuffle spreads a heavy key
-   over its many distinct times.
-2. Suffix-sum inside fixed time buckets (window over (key, bucket)), and
-   suffix-sum the bucket totals per key (window over at most one row per
-   bucket, a small table).
-3. Add the two parts; callers join the per-(key, time) result back to the
-   rows on (key, time), again a balanced shuffle.
-
-Rows with equal time share one value, exactly like a ``RANGE`` frame
-ordered by time descending.
+and one user may hold a large share of an activity log. Here "how many
+flagged rows of my key are at or after my time" is computed as two parts:
+
+1. Inside fixed time buckets: a window partitioned by (key, bucket), ordered
+   by time descending with a ``RANGE`` frame, so rows with equal time share
+   one value. A heavy key is spread over its many buckets.
+2. After the bucket: the flagged totals of the key's later buckets, from a
+   small table with one row per (key, bucket), summed with a window per key
+   (one row per bucket, so a key's group stays small).
+
+The rows are shuffled once, on (key, bucket); the bucket totals are
+aggregated from that same partitioning, and the small table of later totals
+is the only other thing that moves.
 """
 
 from __future__ import annotations
@@ -28,61 +26,6 @@ from pyspark.sql import functions as F
 HOUR_MS = 3_600_000
 
 
-def counts_at_or_after(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_col: str,
-    weights: dict[str, Column],
-    bucket_width: int = HOUR_MS,
-) -> DataFrame:
-    """Per distinct (keys, order_col): for each weight, the sum of that weight
-    over the key's rows whose order value is greater than or equal to it.
-
-    Also returns ``_own_<name>``, the weight summed at exactly that order
-    value, so callers can tell which times hold flagged rows. ``order_col``
-    must be numeric (for example epoch milliseconds).
-    """
-    keys = list(keys)
-    names = list(weights)
-    per_time = df.groupBy(*keys, order_col).agg(
-        *[F.sum(w).alias(f"_own_{n}") for n, w in weights.items()]
-    )
-    per_time = per_time.withColumn(
-        "_bucket", F.floor(F.col(order_col) / F.lit(bucket_width))
-    )
-    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(
-        F.col(order_col).desc()
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    per_time = per_time.select(
-        *keys,
-        order_col,
-        "_bucket",
-        *[F.col(f"_own_{n}") for n in names],
-        *[F.sum(f"_own_{n}").over(in_bucket).alias(f"_in_{n}") for n in names],
-    )
-    per_bucket = per_time.groupBy(*keys, "_bucket").agg(
-        *[F.sum(f"_own_{n}").alias(f"_tot_{n}") for n in names]
-    )
-    later = Window.partitionBy(*keys).orderBy(F.col("_bucket").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    per_bucket = per_bucket.select(
-        *keys,
-        "_bucket",
-        *[
-            F.coalesce(F.sum(f"_tot_{n}").over(later), F.lit(0)).alias(f"_after_{n}")
-            for n in names
-        ],
-    )
-    joined = join_null_safe(per_time, per_bucket, [*keys, "_bucket"])
-    return joined.select(
-        *keys,
-        order_col,
-        *[F.col(f"_own_{n}") for n in names],
-        *[(F.col(f"_in_{n}") + F.col(f"_after_{n}")).alias(n) for n in names],
-    )
-
-
 def join_null_safe(
     left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -98,14 +41,49 @@ def join_null_safe(
 
 
 def running_sum_range(
-    df: DataFrame, by: Sequence[str], order_col: str, flag: Column, out: str,
+    df: DataFrame,
+    by: Sequence[str],
+    order_col: str,
+    weight: Column,
+    out: str,
     bucket_width: int = HOUR_MS,
 ) -> DataFrame:
-    """Add ``out``: count of flagged rows of the same key at or after the row's
-    time, newest first, tied times sharing a value (a range frame)."""
-    counts = counts_at_or_after(df, by, order_col, {out: flag}, bucket_width)
-    counts = counts.select(*by, order_col, out)
-    return join_null_safe(df, counts, [*by, order_col])
+    """Add ``out``: the sum of ``weight`` over the rows of the same key whose
+    ``order_col`` is greater than or equal to the row's, newest first; rows
+    with equal order share one value (a range frame). ``order_col`` is
+    numeric (for example epoch milliseconds); ``bucket_width`` is in its
+    units. A NULL key is a key of its own."""
+    # Non-NULL stand-ins for the key (its text and a NULL flag) partition
+    # the window and join the bucket totals back with plain equality, so the
+    # rows keep the partitioning of their one shuffle.
+    key_cols = []
+    for i, k in enumerate(by):
+        key_cols += [
+            F.coalesce(F.col(k).cast("string"), F.lit("")).alias(f"_k{i}"),
+            F.col(k).isNull().alias(f"_n{i}"),
+        ]
+    keys = [f"_{p}{i}" for i in range(len(by)) for p in ("k", "n")]
+    rows = df.select(
+        "*",
+        *key_cols,
+        F.floor(F.col(order_col) / F.lit(bucket_width)).alias("_bucket"),
+        F.coalesce(weight, F.lit(0)).alias("_w"),
+    )
+    in_bucket = (
+        Window.partitionBy(*keys, "_bucket")
+        .orderBy(F.col(order_col).desc())
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    rows = rows.withColumn("_in", F.sum("_w").over(in_bucket))
+    totals = rows.groupBy(*keys, "_bucket").agg(F.sum("_w").alias("_tot"))
+    later = Window.partitionBy(*keys).orderBy(F.col("_bucket").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    after = totals.select(
+        *keys, "_bucket", F.coalesce(F.sum("_tot").over(later), F.lit(0)).alias("_after")
+    )
+    joined = rows.join(after, [*keys, "_bucket"])
+    return joined.select(*df.columns, (F.col("_in") + F.col("_after")).alias(out))
 
 
 def running_sum_rows(

@@ -17,7 +17,7 @@ from starloom.catalog import read_table
 from starloom.functions.time import from_epoch_millis
 from starloom.operators.aggregates import profile
 from starloom.operators.ranking import top_k, top_with_ties
-from starloom.operators.windows import counts_at_or_after, running_sum_range
+from starloom.operators.windows import running_sum_range
 
 PLAY = "NextSong"
 
@@ -87,13 +87,10 @@ def plays_between_home_visits(spark: SparkSession, root: str) -> DataFrame:
     count. The empty user id is one user.
     """
     events = activity_log(spark, root).select("userId", "ts", "page")
-    per_time = counts_at_or_after(
-        events,
-        ["userId"],
-        "ts",
-        {"period": _flag(F.col("page") == "Home"), "plays": _flag(is_play())},
+    with_period = running_sum_range(
+        events, ["userId"], "ts", _flag(F.col("page") == "Home"), "period"
     )
-    periods = per_time.groupBy("userId", "period").agg(F.sum("_own_plays").alias("n"))
+    periods = with_period.groupBy("userId", "period").agg(F.sum(_flag(is_play())).alias("n"))
     return periods.where(F.col("n") > 0).agg(F.avg("n").cast("double").alias("mean_plays"))
 
 

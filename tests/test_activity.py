@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import Row
 
-from starloom.operators.windows import counts_at_or_after, running_sum_range
+from starloom.operators.windows import running_sum_range
 from starloom.plans import activity
 from tests.conftest import assert_same_rows, oracle_rows
 
@@ -62,7 +62,7 @@ def test_counts_across_buckets_and_null_keys(spark):
     # Several buckets per key, and a NULL key kept as its own group.
     rows = [("u", t, "M" if t % 3 == 0 else "x") for t in range(0, 50)] + [(None, 7, "M")]
     df = _events(spark, rows)
-    out = counts_at_or_after(df, ["userId"], "ts", {"n": (df.page == "M").cast("int")}, bucket_width=7)
+    out = running_sum_range(df, ["userId"], "ts", (df.page == "M").cast("int"), "n", bucket_width=7)
     got = {(r.userId, r.ts): r.n for r in out.collect()}
     for t in range(0, 50):
         assert got[("u", t)] == sum(1 for s in range(t, 50) if s % 3 == 0)
@@ -71,12 +71,10 @@ def test_counts_across_buckets_and_null_keys(spark):
 
 def test_mean_plays_between_home_visits(spark):
     # In time order: play, play, home, home, play -> periods of 2 and 1 plays.
-    from starloom.operators.windows import counts_at_or_after as cao
     from pyspark.sql import functions as F
 
     df = _events(spark, [("u", 1, "NextSong"), ("u", 2, "NextSong"), ("u", 3, "Home"),
                          ("u", 4, "Home"), ("u", 5, "NextSong")])
-    per = cao(df, ["userId"], "ts", {"period": (df.page == "Home").cast("int"),
-                                     "plays": (df.page == "NextSong").cast("int")})
-    g = per.groupBy("userId", "period").agg(F.sum("_own_plays").alias("n")).where("n > 0")
-    assert g.agg(F.avg("n")).first()[0] == 1.5
+    per = running_sum_range(df, ["userId"], "ts", (df.page == "Home").cast("int"), "period")
+    g = per.groupBy("userId", "period").agg(F.sum((F.col("page") == "NextSong").cast("int")).alias("n"))
+    assert g.where("n > 0").agg(F.avg("n")).first()[0] == 1.5

@@ -32,8 +32,10 @@ def test_fixed_dimensions_are_broadcast(spark, sf_small, capsys):
 def test_user_running_counts_use_time_buckets(spark, sf_small, capsys):
     plan = plan_of(activity.running_play_count(spark, sf_small), capsys)
     windows = [line for line in plan.splitlines() if "Window [" in line]
-    row_level = [w for w in windows if "_in_" in w]
+    row_level = [w for w in windows if "_w" in w and "_tot" not in w]
     assert row_level and all("_bucket" in w for w in row_level)
+    # The log's rows are shuffled once, on (user, bucket).
+    assert plan.count("Exchange hashpartitioning(userId") <= 3
 
 
 JOBS = [
