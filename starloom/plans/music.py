@@ -245,9 +245,9 @@ def user_batch(log: DataFrame) -> DataFrame:
 
 
 def empty_users(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        [], "user_id string, first_name string, last_name string, gender string, level string"
-    )
+    """An empty users table. Built from an empty range so the optimizer
+    knows it has no rows and joins against it by broadcast."""
+    return spark.range(0).select(*[F.lit(None).cast("string").alias(c) for c in USER_COLUMNS])
 
 
 def load_users_upsert(target: DataFrame, log: DataFrame) -> DataFrame:
