@@ -40,19 +40,15 @@ def join_null_safe(
     return out.drop(*[f"_r_{c}" for c in cols])
 
 
-def running_sum_range(
+def _running_sum(
     df: DataFrame,
     by: Sequence[str],
     order_col: str,
     weight: Column,
     out: str,
-    bucket_width: int = HOUR_MS,
+    bucket_width: int,
+    tie_breakers: Sequence[Column] | None,
 ) -> DataFrame:
-    """Add ``out``: the sum of ``weight`` over the rows of the same key whose
-    ``order_col`` is greater than or equal to the row's, newest first; rows
-    with equal order share one value (a range frame). ``order_col`` is
-    numeric (for example epoch milliseconds); ``bucket_width`` is in its
-    units. A NULL key is a key of its own."""
     # Non-NULL stand-ins for the key (its text and a NULL flag) partition
     # the window and join the bucket totals back with plain equality, so the
     # rows keep the partitioning of their one shuffle.
@@ -69,11 +65,15 @@ def running_sum_range(
         F.floor(F.col(order_col) / F.lit(bucket_width)).alias("_bucket"),
         F.coalesce(weight, F.lit(0)).alias("_w"),
     )
-    in_bucket = (
-        Window.partitionBy(*keys, "_bucket")
-        .orderBy(F.col(order_col).desc())
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    spec = Window.partitionBy(*keys, "_bucket")
+    if tie_breakers is None:
+        in_bucket = spec.orderBy(F.col(order_col).desc()).rangeBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+    else:
+        in_bucket = spec.orderBy(F.col(order_col).desc(), *tie_breakers).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
     rows = rows.withColumn("_in", F.sum("_w").over(in_bucket))
     totals = rows.groupBy(*keys, "_bucket").agg(F.sum("_w").alias("_tot"))
     later = Window.partitionBy(*keys).orderBy(F.col("_bucket").desc()).rowsBetween(
@@ -86,14 +86,32 @@ def running_sum_range(
     return joined.select(*df.columns, (F.col("_in") + F.col("_after")).alias(out))
 
 
+def running_sum_range(
+    df: DataFrame,
+    by: Sequence[str],
+    order_col: str,
+    weight: Column,
+    out: str,
+    bucket_width: int = HOUR_MS,
+) -> DataFrame:
+    """Add ``out``: the sum of ``weight`` over the rows of the same key whose
+    ``order_col`` is greater than or equal to the row's, newest first; rows
+    with equal order share one value (a range frame). ``order_col`` is
+    numeric (for example epoch milliseconds); ``bucket_width`` is in its
+    units. A NULL key is a key of its own."""
+    return _running_sum(df, by, order_col, weight, out, bucket_width, None)
+
+
 def running_sum_rows(
-    df: DataFrame, by: Sequence[str], order: Sequence[Column], value: Column, out: str
+    df: DataFrame,
+    by: Sequence[str],
+    order_col: str,
+    tie_breakers: Sequence[Column],
+    weight: Column,
+    out: str,
+    bucket_width: int = HOUR_MS,
 ) -> DataFrame:
-    """Running sum with a row frame: tied rows get different values, settled
-    by the tie-breakers in ``order``. Each key is one window partition, so
-    use it only where keys are bounded; ``running_sum_range`` is the
-    balanced form."""
-    w = Window.partitionBy(*by).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    return df.withColumn(out, F.sum(value).over(w))
+    """The same newest-first running sum with a row frame: rows with equal
+    order get different values, settled by ``tie_breakers`` (which should
+    make the order total). Balanced the same way as ``running_sum_range``."""
+    return _running_sum(df, by, order_col, weight, out, bucket_width, list(tie_breakers))

@@ -38,8 +38,23 @@ def test_range_and_row_frames_with_tied_markers(spark):
     df = spark.createDataFrame([Row(u="a", ts=5, m=1, i=1), Row(u="a", ts=5, m=1, i=2)])
     rng = running_sum_range(df, ["u"], "ts", F.col("m"), "n")
     assert sorted(r.n for r in rng.collect()) == [2, 2]
-    rows = running_sum_rows(df, ["u"], [F.col("ts").desc(), F.col("i")], F.col("m"), "n")
-    assert sorted(r.n for r in rows.collect()) == [1, 2]
+    rows = running_sum_rows(df, ["u"], "ts", [F.col("i")], F.col("m"), "n")
+    assert sorted((r.i, r.n) for r in rows.collect()) == [(1, 1), (2, 2)]
+
+
+def test_row_frame_across_buckets_matches_brute_force(spark):
+    import random
+
+    rnd = random.Random(7)
+    data = [Row(u=rnd.choice(["a", "b", None]), ts=rnd.randrange(0, 60), i=n, m=rnd.randrange(0, 2))
+            for n in range(300)]
+    df = spark.createDataFrame(data, "u string, ts long, i long, m int")
+    got = {r.i: r.n for r in running_sum_rows(df, ["u"], "ts", [F.col("i")], F.col("m"), "n",
+                                              bucket_width=7).collect()}
+    for r in data:
+        # Newest first, ties by ascending i: rows at or before r in that order.
+        want = sum(o.m for o in data if o.u == r.u and (o.ts > r.ts or (o.ts == r.ts and o.i <= r.i)))
+        assert got[r.i] == want
 
 
 def test_lookup_first_and_join_kinds(spark):
@@ -164,3 +179,16 @@ def test_reconcile_counts_surplus_copies(spark):
     got = sorted((r.side, r.x) for r in quality.reconcile(a, b, "a", "b").collect())
     assert got == [("a", 1), ("a", 2), ("b", 3)]
     assert quality.reconcile(a, a, "a", "b").count() == 0
+
+
+def test_range_frame_across_buckets_matches_brute_force(spark):
+    import random
+
+    rnd = random.Random(11)
+    data = [Row(u=rnd.choice(["a", "b", "", None]), ts=rnd.randrange(0, 40), m=rnd.randrange(0, 3))
+            for _ in range(300)]
+    df = spark.createDataFrame(data, "u string, ts long, m int")
+    out = running_sum_range(df, ["u"], "ts", F.col("m"), "n", bucket_width=5).collect()
+    assert len(out) == len(data)
+    for r in out:
+        assert r.n == sum(o.m for o in data if o.u == r.u and o.ts >= r.ts)
