@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def lookup_first(
@@ -83,42 +84,58 @@ def join_roles(
     return fact
 
 
-def split_hot_keys_join(
+def hot_keys(keyed: DataFrame, keys: Sequence[str], hot_share: float = 0.001) -> list:
+    """Key values that hold more than ``hot_share`` of the non-NULL keys'
+    rows. There are at most ``1 / hot_share`` of them, so the list is small
+    by construction; it comes back to the driver. Two passes over the key
+    columns only (a count and a map-side-combined count per key)."""
+    keys = list(keys)
+    present = keyed.select(*keys).dropna()
+    total = present.count()
+    if total == 0:
+        return []
+    counts = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") > F.lit(total * hot_share)).select(*keys).collect()
+
+
+def salted_join(
     big: DataFrame,
     small: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     hot_share: float = 0.001,
+    salts: int | None = None,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
-    """Equi-join on ``keys`` (same names on both sides) that keeps a heavy
-    key from landing in one task.
-
-    A key is hot when it holds more than ``hot_share`` of ``big``'s rows, so
-    there are at most ``1 / hot_share`` hot keys: a proven bound. Their rows
-    of ``small`` (``small`` must be unique on ``keys``) are broadcast, and
-    the hot rows of ``big`` join them where they are, without a shuffle. The
-    remaining rows take a normal shuffled join. Rows with a NULL key cannot
-    match; a left join passes them through with NULL ``small`` columns.
-    ``how`` is ``inner`` or ``left``.
+    """Equi-join on ``keys`` (same names on both sides) that spreads a heavy
+    key over many tasks.
+
+    Hot keys (see ``hot_keys``; found on ``key_source``, by default ``big``
+    itself) get a salt in ``[0, salts)`` on each big-side row, taken from a
+    hash of the row so it is repeatable; their ``small`` rows are repeated
+    once per salt. Every other key has salt 0. The join on (key, salt) then
+    sends a hot key's rows to ``salts`` partitions instead of one, while
+    ``big`` is read once and ``small`` grows by at most
+    ``salts / hot_share`` rows. ``how`` is ``inner`` or ``left``; a NULL key
+    never matches.
     """
     keys = list(keys)
-    has_null = None
-    for k in keys:
-        cond = F.col(k).isNull()
-        has_null = cond if has_null is None else (has_null | cond)
-    keyed = big.where(~has_null)
-    counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n").alias("_total"))
-    hot = counts.join(F.broadcast(total), F.col("_n") > F.col("_total") * F.lit(hot_share))
-    hot_keys = F.broadcast(hot.select(*keys))
-    hot_rows = keyed.join(hot_keys, keys, "left_semi")
-    cold_rows = keyed.join(hot_keys, keys, "left_anti")
-    hot_small = F.broadcast(small.join(hot_keys, keys, "left_semi"))
-    out = hot_rows.join(hot_small, keys, how).unionByName(cold_rows.join(small, keys, how))
-    if how == "left":
-        extra = [c for c in small.columns if c not in keys]
-        nulls = big.where(has_null).select(
-            "*", *[F.lit(None).cast(small.schema[c].dataType).alias(c) for c in extra]
-        )
-        out = out.unionByName(nulls)
-    return out
+    spark = big.sparkSession
+    hot = hot_keys(key_source if key_source is not None else big, keys, hot_share)
+    if not hot:
+        return big.join(small, keys, how)
+    n = salts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key_schema = StructType([big.schema[k] for k in keys])
+    hot_df = F.broadcast(spark.createDataFrame(hot, key_schema).withColumn("_hot", F.lit(True)))
+    salted = big.join(hot_df, keys, "left").withColumn(
+        "_salt",
+        F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(n)))
+        .otherwise(F.lit(0)),
+    ).drop("_hot")
+    hot_small = small.join(hot_df.select(*keys), keys, "left_semi").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    )
+    cold_small = small.join(hot_df.select(*keys), keys, "left_anti").withColumn(
+        "_salt", F.lit(0).cast("long")
+    )
+    return salted.join(hot_small.unionByName(cold_small), [*keys, "_salt"], how).drop("_salt")

@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType
 from starloom.catalog import table_path
 from starloom.functions.text import blank_to_null
 from starloom.functions.time import from_epoch_millis, weekday
-from starloom.operators.joins import split_hot_keys_join
+from starloom.operators.joins import salted_join
 from starloom.operators.keys import dense_keys, extend_keys
 from starloom.operators.merge import first_per_key, insert_ignore, last_per_key, upsert_columns
 from starloom.operators.quality import check_constraints, check_schema
@@ -61,22 +61,30 @@ def song_matches(catalog: DataFrame) -> DataFrame:
     ).select("title", "artist_name", "dur5", "_m.song_id", "_m.artist_id")
 
 
-def match_plays(plays: DataFrame, catalog: DataFrame, how: str = "left") -> DataFrame:
+def match_plays(
+    plays: DataFrame, catalog: DataFrame, how: str = "left", key_source: DataFrame | None = None
+) -> DataFrame:
     """Attach ``song_id`` and ``artist_id`` of the one best catalogue match
     (smallest song id); with ``how='left'`` unmatched plays keep NULL ids.
 
     The catalogue side is reduced to one row per match key first, so a play
     never multiplies. A handful of songs are played by everyone, so the
-    join splits hot match keys off to a broadcast join
-    (``split_hot_keys_join``) and shuffles only the rest.
+    join salts those hot match keys (``salted_join``) and spreads their
+    plays over many tasks. Hot keys are found on ``key_source`` (plays in
+    any cheaper form, for example before deduplication), by default on
+    ``plays`` itself.
     """
     matches = song_matches(catalog).select(
         F.col("title").alias("_song"), F.col("artist_name").alias("_artist"),
         F.col("dur5").alias("_len5"), "song_id", "artist_id",
     )
-    keyed = plays.select("*", F.col("song").alias("_song"), F.col("artist").alias("_artist"),
+
+    def keyed(df: DataFrame) -> DataFrame:
+        return df.select("*", F.col("song").alias("_song"), F.col("artist").alias("_artist"),
                          at_5("length").alias("_len5"))
-    joined = split_hot_keys_join(keyed, matches, ["_song", "_artist", "_len5"], how)
+
+    source = keyed(key_source) if key_source is not None else None
+    joined = salted_join(keyed(plays), matches, ["_song", "_artist", "_len5"], how, key_source=source)
     return joined.select(*plays.columns, "song_id", "artist_id")
 
 

@@ -6,7 +6,7 @@ import io
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import split_hot_keys_join
+from starloom.operators.joins import hot_keys, salted_join
 
 
 def _frames(spark):
@@ -20,17 +20,20 @@ def _frames(spark):
 def test_matches_plain_join(spark):
     big, small = _frames(spark)
     for how in ("inner", "left"):
-        got = split_hot_keys_join(big, small, ["k"], how, hot_share=0.1)
+        got = salted_join(big, small, ["k"], how, hot_share=0.1, salts=4)
         want = big.join(small, "k", how)
         assert got.count() == want.count()
         assert got.exceptAll(want.select(got.columns)).count() == 0, how
 
 
-def test_hot_rows_are_broadcast(spark, capsys):
+def test_hot_keys_are_spread_over_salts(spark):
     big, small = _frames(spark)
-    split_hot_keys_join(big, small, ["k"], "left", hot_share=0.1).explain()
-    plan = capsys.readouterr().out
-    assert "BroadcastHashJoin" in plan
+    assert [r.k for r in hot_keys(big, ["k"], 0.1)] == ["hot"]
+    out = salted_join(big, small, ["k"], "inner", hot_share=0.1, salts=4)
+    # The hot key's rows reach the join on four different salts.
+    salted = big.where("k = 'hot'").select(F.pmod(F.xxhash64(*big.columns), F.lit(4)).alias("s"))
+    assert salted.distinct().count() == 4
+    assert out.where("k = 'hot'").count() == 600
 
 
 def test_hot_partition_value_is_written_by_several_tasks(spark, scratch):
