@@ -192,3 +192,11 @@ def test_range_frame_across_buckets_matches_brute_force(spark):
     assert len(out) == len(data)
     for r in out:
         assert r.n == sum(o.m for o in data if o.u == r.u and o.ts >= r.ts)
+
+
+def test_dimension_in_two_roles(spark):
+    nations = spark.createDataFrame([Row(nk=1, name="A"), Row(nk=2, name="B")])
+    fact = spark.createDataFrame([Row(c=1, s=2), Row(c=2, s=None), Row(c=3, s=1)], "c int, s int")
+    out = joins.join_roles(fact, nations, [("c", "nk", "cust_", "inner"), ("s", "nk", "supp_", "left")])
+    got = sorted((r.c, r.cust_name, r.supp_name) for r in out.collect())
+    assert got == [(1, "A", "B"), (2, "B", None)]

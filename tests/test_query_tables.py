@@ -1,7 +1,6 @@
 """Query tables: contents, the CSV round trip and keyed lookups."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from starloom.plans import query_tables as qt
 from tests.conftest import assert_same_rows
