@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StructType
 
 
 def lookup_first(
@@ -84,6 +84,11 @@ def join_roles(
     return fact
 
 
+def _shuffle_partitions(spark) -> int:
+    value = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    return int(value) if str(value).isdigit() else 200
+
+
 def hot_keys(keyed: DataFrame, keys: Sequence[str], hot_share: float = 0.001) -> list:
     """Key values that hold more than ``hot_share`` of the non-NULL keys'
     rows. There are at most ``1 / hot_share`` of them, so the list is small
@@ -124,13 +129,14 @@ def salted_join(
     hot = hot_keys(key_source if key_source is not None else big, keys, hot_share)
     if not hot:
         return big.join(small, keys, how)
-    n = salts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = salts or _shuffle_partitions(spark)
     key_schema = StructType([big.schema[k] for k in keys])
     hot_df = F.broadcast(spark.createDataFrame(hot, key_schema).withColumn("_hot", F.lit(True)))
+    # Maps cannot be hashed; every other column feeds the row's salt.
+    hashed = [F.col(f.name) for f in big.schema.fields if not isinstance(f.dataType, MapType)]
     salted = big.join(hot_df, keys, "left").withColumn(
         "_salt",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(n)))
-        .otherwise(F.lit(0)),
+        F.when(F.col("_hot"), F.pmod(F.xxhash64(*hashed), F.lit(n))).otherwise(F.lit(0)),
     ).drop("_hot")
     hot_small = small.join(hot_df.select(*keys), keys, "left_semi").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
