@@ -98,11 +98,7 @@ def revenue_by_title_city_month(spark: SparkSession, root: str, require_supplier
         sup = read_table(spark, root, "supplier").select("s_suppkey")
         lines = lines.join(sup, F.col("l_suppkey") == F.col("s_suppkey"), "left_semi")
     lines = lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
-    # Summed per (part, customer, month) before the dimension joins, so a
-    # heavy part or customer reaches them as partial sums.
-    lines = lines.groupBy("l_partkey", "o_custkey", F.month("o_orderdate").alias("month")).agg(
-        F.sum("amount").alias("amount")
-    )
+    lines = lines.select("l_partkey", "o_custkey", F.month("o_orderdate").alias("month"), "amount")
     lines = lines.join(_customer_cities(spark, root), F.col("o_custkey") == F.col("c_custkey"))
     lines = lines.join(parts, F.col("l_partkey") == F.col("p_partkey"))
     return lines.groupBy("title", "city", "month").agg(_revenue())

@@ -103,12 +103,11 @@ def rental_facts(
     )
     parts = read_table(spark, root, "part").select("p_partkey", "p_type")
     lines = _lines(spark, root).join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
-    # Summed per (day, part, supplier) before the part and store joins: a
-    # part or supplier that holds many lines reaches those joins as a few
-    # partial sums, not as a hot key.
-    lines = lines.groupBy(
-        F.dayofmonth("o_orderdate").alias("day"), "l_partkey", "l_suppkey"
-    ).agg(F.sum("amount").alias("amount"))
+    lines = lines.select("l_partkey", "l_suppkey", F.dayofmonth("o_orderdate").alias("day"), "amount")
+    # Not pre-summed per (day, part, supplier): those combinations grow with
+    # the data as fast as the lines do, so it would add a shuffle without
+    # reducing rows. A heavy part or supplier is a skewed join partition,
+    # which adaptive execution splits.
     lines = lines.join(parts, F.col("l_partkey") == F.col("p_partkey"))
     if location == "district":
         stores = read_table(spark, root, "supplier").select(
