@@ -23,6 +23,7 @@ PLAY = "NextSong"
 
 
 def activity_log(spark: SparkSession, root: str) -> DataFrame:
+    """The raw activity log."""
     return read_table(spark, root, "activity_log")
 
 
@@ -39,6 +40,7 @@ def _flag(cond: Column) -> Column:
 
 
 def artist_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Plays per artist (exact text), repeats included."""
     log = activity_log(spark, root)
     plays = log.where(is_play() & F.col("artist").isNotNull())
     return plays.groupBy("artist").agg(F.count(F.lit(1)).alias("plays"))

@@ -52,16 +52,19 @@ def airport_dimension_of(airports: DataFrame) -> DataFrame:
 
 
 def airport_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """US large, medium and small airports with state code and float elevation."""
     return airport_dimension_of(read_dimension(spark, root, "airport_codes"))
 
 
 def country_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Country codes as ``cod_country`` with names unchanged."""
     return read_dimension(spark, root, "country_codes").select(
         F.col("code").alias("cod_country"), "country_name"
     )
 
 
 def visa_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Visa categories as ``cod_visa`` and ``visa``."""
     return read_dimension(spark, root, "visa_codes").select(F.col("visa_code").alias("cod_visa"), "visa")
 
 
@@ -80,6 +83,7 @@ def airline_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def demographics_states(spark: SparkSession, root: str) -> DataFrame:
+    """City demographics rows, the dimension that state codes are checked against."""
     return read_dimension(spark, root, "city_demographics")
 
 
@@ -112,10 +116,12 @@ def arrivals_fact_of(arrivals: DataFrame) -> DataFrame:
 
 
 def arrivals_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Typed, renamed arrivals with dates and arrival date parts."""
     return arrivals_fact_of(read_table(spark, root, "arrivals"))
 
 
 def dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The six dimensions of the arrivals star, by table name."""
     return {
         "dim_demographics": demographics_states(spark, root),
         "dim_airport": airport_dimension(spark, root),

@@ -100,11 +100,13 @@ def bike_ride_summary_of(trips: DataFrame) -> DataFrame:
 
 
 def bike_ride_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Materialise rides and trip duration summary per bike."""
     return materialize(bike_ride_summary_of(read_table(spark, root, "bike_trips")),
                        _out(spark, out, "bike_ride_summary"))
 
 
 def stations_per_city(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Materialise the number of stations per city."""
     stations = read_dimension(spark, root, "bike_stations")
     counts = stations.groupBy("city").agg(F.count(F.lit(1)).alias("station_count"))
     return materialize(counts, _out(spark, out, "stations_per_city"))

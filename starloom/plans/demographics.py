@@ -56,6 +56,7 @@ def demographics_dimension_of(demographics: DataFrame) -> DataFrame:
 
 
 def demographics_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Per-state population totals, race counts and their shares."""
     return demographics_dimension_of(read_dimension(spark, root, "city_demographics"))
 
 

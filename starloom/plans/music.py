@@ -299,6 +299,7 @@ def song_catalog_constraints(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_table_plain(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A raw table with its stored schema (for checks of that schema)."""
     return spark.read.parquet(table_path(root, name))
 
 

@@ -67,11 +67,13 @@ def _parsed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_hosts(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` hosts with the most parsed requests."""
     counts = _parsed(spark, root).groupBy("host").agg(F.count(F.lit(1)).alias("requests"))
     return top_k(counts, [F.col("requests").desc(), F.col("host").asc()], k)
 
 
 def top_endpoints(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` most requested endpoints."""
     counts = _parsed(spark, root).groupBy("endpoint").agg(F.count(F.lit(1)).alias("requests"))
     return top_k(counts, [F.col("requests").desc(), F.col("endpoint").asc()], k)
 
