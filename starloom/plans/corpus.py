@@ -16,9 +16,10 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from starloom.catalog import read_table
 from starloom.functions.text import ASCII_SPACE_CLASS
 
-# A capitalised word: an upper-case letter, then letters, marks, digits,
-# apostrophes or hyphens.
-CAPITALISED = r"^\p{Lu}[\p{L}\p{M}\p{N}'’-]*$"
+# A capitalised word of two or more characters: an upper-case letter, then
+# letters, marks, digits, apostrophes or hyphens (so the pronoun "I" is not
+# taken for a name).
+CAPITALISED = r"^\p{Lu}[\p{L}\p{M}\p{N}'’-]+$"
 SENTENCE_END = r"[.!?]['\"’”)]*$"
 EDGE_PUNCTUATION = r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$"
 PROPER_NOUN_TAGS = ("NNP", "NNPS")

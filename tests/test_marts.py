@@ -78,7 +78,7 @@ def test_token_edges(spark):
 
 
 def test_proper_nouns_rule_and_tagger(spark):
-    docs = spark.createDataFrame([Row(text="Alice met Bob in Paris. Then Bob left.")])
+    docs = spark.createDataFrame([Row(text="Alice met Bob in Paris. Then Bob and I left.")])
     got = {r.word: r["count"] for r in corpus.proper_noun_frequencies_of(docs).collect()}
     assert got == {"Bob": 2, "Paris": 1}
 
