@@ -37,3 +37,18 @@ def test_restart_takes_each_file_once(spark, sf_small, scratch):
     assert out.drop("event_date").exceptAll(log).count() == 0
     wrong_day = out.where(F.col("event_date") != F.to_date(F.timestamp_millis("ts")))
     assert wrong_day.count() == 0
+
+
+def test_json_files_with_a_late_file(spark, sf_small, scratch):
+    log = spark.read.parquet(f"{sf_small}/activity_log.parquet")
+    days = sorted(r.d for r in log.select(F.to_date(F.timestamp_millis("ts")).alias("d")).distinct().collect())
+    early, late = days[: len(days) // 2], days[len(days) // 2:]
+    day = F.to_date(F.timestamp_millis("ts"))
+    src, target, cp = f"{scratch}/json", f"{scratch}/out", f"{scratch}/cp"
+    log.where(day.isin(early)).write.json(f"{src}/a")
+    first = ingest.ingest_activity_files(spark, f"{src}/a", target, cp, fmt="json").count()
+    # Later deliveries land in the same folder as new files.
+    log.where(day.isin(late)).write.mode("append").json(f"{src}/a")
+    out = ingest.ingest_activity_files(spark, f"{src}/a", target, cp, fmt="json")
+    assert first < out.count() == log.count()
+    assert out.drop("event_date").exceptAll(log).count() == 0
