@@ -7,11 +7,12 @@ multiplies fact rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StructType
+from pyspark.sql.types import LongType, MapType, StructField, StructType
 
 
 def lookup_first(
@@ -89,18 +90,19 @@ def _shuffle_partitions(spark) -> int:
     return int(value) if str(value).isdigit() else 200
 
 
-def hot_keys(keyed: DataFrame, keys: Sequence[str], hot_share: float = 0.001) -> list:
+def hot_keys(keyed: DataFrame, keys: Sequence[str], hot_share: float = 0.001) -> tuple[list, int]:
     """Key values that hold more than ``hot_share`` of the non-NULL keys'
-    rows. There are at most ``1 / hot_share`` of them, so the list is small
-    by construction; it comes back to the driver. Two passes over the key
-    columns only (a count and a map-side-combined count per key)."""
+    rows, with their row counts, and the total row count. There are at most
+    ``1 / hot_share`` such keys, so the list is small by construction; it
+    comes back to the driver. Two passes over the key columns only (a count
+    and a map-side-combined count per key)."""
     keys = list(keys)
     present = keyed.select(*keys).dropna()
     total = present.count()
     if total == 0:
-        return []
+        return [], 0
     counts = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.where(F.col("_n") > F.lit(total * hot_share)).select(*keys).collect()
+    return counts.where(F.col("_n") > F.lit(total * hot_share)).collect(), total
 
 
 def salted_join(
@@ -116,31 +118,34 @@ def salted_join(
     key over many tasks.
 
     Hot keys (see ``hot_keys``; found on ``key_source``, by default ``big``
-    itself) get a salt in ``[0, salts)`` on each big-side row, taken from a
-    hash of the row so it is repeatable; their ``small`` rows are repeated
-    once per salt. Every other key has salt 0. The join on (key, salt) then
-    sends a hot key's rows to ``salts`` partitions instead of one, while
-    ``big`` is read once and ``small`` grows by at most
-    ``salts / hot_share`` rows. ``how`` is ``inner`` or ``left``; a NULL key
-    never matches.
+    itself) are split in proportion to their share: a key holding a share
+    ``s`` of the rows gets ``ceil(s * salts)`` salts, where ``salts``
+    defaults to the shuffle partition count, so each piece is about one
+    average partition. A big-side row of a hot key takes a salt from a hash
+    of the row (repeatable); the key's ``small`` rows are repeated once per
+    salt, at most about ``2 * salts`` extra rows over all hot keys. Every
+    other key has salt 0. ``big`` is read once. ``how`` is ``inner`` or
+    ``left``; a NULL key never matches.
     """
     keys = list(keys)
     spark = big.sparkSession
-    hot = hot_keys(key_source if key_source is not None else big, keys, hot_share)
+    hot, total = hot_keys(key_source if key_source is not None else big, keys, hot_share)
     if not hot:
         return big.join(small, keys, how)
     n = salts or _shuffle_partitions(spark)
-    key_schema = StructType([big.schema[k] for k in keys])
-    hot_df = F.broadcast(spark.createDataFrame(hot, key_schema).withColumn("_hot", F.lit(True)))
+    rows = [(*[r[k] for k in keys], max(1, math.ceil(r["_n"] * n / total))) for r in hot]
+    key_schema = StructType([big.schema[k] for k in keys] + [StructField("_salts", LongType())])
+    hot_df = F.broadcast(spark.createDataFrame(rows, key_schema))
     # Maps cannot be hashed; every other column feeds the row's salt.
     hashed = [F.col(f.name) for f in big.schema.fields if not isinstance(f.dataType, MapType)]
     salted = big.join(hot_df, keys, "left").withColumn(
         "_salt",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(*hashed), F.lit(n))).otherwise(F.lit(0)),
-    ).drop("_hot")
-    hot_small = small.join(hot_df.select(*keys), keys, "left_semi").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
-    )
+        F.when(F.col("_salts").isNotNull(), F.pmod(F.xxhash64(*hashed), F.col("_salts")))
+        .otherwise(F.lit(0).cast("long")),
+    ).drop("_salts")
+    hot_small = small.join(hot_df, keys, "inner").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_salts") - 1))
+    ).drop("_salts")
     cold_small = small.join(hot_df.select(*keys), keys, "left_anti").withColumn(
         "_salt", F.lit(0).cast("long")
     )

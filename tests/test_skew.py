@@ -26,14 +26,15 @@ def test_matches_plain_join(spark):
         assert got.exceptAll(want.select(got.columns)).count() == 0, how
 
 
-def test_hot_keys_are_spread_over_salts(spark):
+def test_hot_keys_get_salts_in_proportion(spark):
     big, small = _frames(spark)
-    assert [r.k for r in hot_keys(big, ["k"], 0.1)] == ["hot"]
-    out = salted_join(big, small, ["k"], "inner", hot_share=0.1, salts=4)
-    # The hot key's rows reach the join on four different salts.
-    salted = big.where("k = 'hot'").select(F.pmod(F.xxhash64(*big.columns), F.lit(4)).alias("s"))
-    assert salted.distinct().count() == 4
+    hot, total = hot_keys(big, ["k"], 0.1)
+    assert [r.k for r in hot] == ["hot"] and total == 901
+    out = salted_join(big, small, ["k"], "inner", hot_share=0.1, salts=10)
     assert out.where("k = 'hot'").count() == 600
+    # 600 of 901 rows: ceil(0.666 * 10) = 7 salts for the hot key.
+    pieces = big.where("k = 'hot'").select(F.pmod(F.xxhash64(*big.columns), F.lit(7)).alias("s"))
+    assert pieces.distinct().count() == 7
 
 
 def test_hot_partition_value_is_written_by_several_tasks(spark, scratch):
