@@ -23,7 +23,7 @@ from starloom.functions.values import whole_number
 from starloom.operators.joins import semi_join_all
 from starloom.operators.quality import check_foreign_keys, check_has_rows
 from starloom.session import scratch_path
-from starloom.sinks.files import write_parquet, write_partitioned
+from starloom.sinks.files import write_parquet_tables, write_partitioned
 
 _log = logging.getLogger(__name__)
 
@@ -153,10 +153,9 @@ def build_arrivals_star(spark: SparkSession, root: str, out: str) -> dict[str, D
     fact = semi_join_all(
         arrivals_fact(spark, root), [(fk, dim, key) for _, fk, dim, key in key_checks(dims)]
     )
-    for name, dim in dims.items():
-        write_parquet(dim, f"{out}/{name}")
+    stored = write_parquet_tables(spark, dims, out)
     write_partitioned(fact, f"{out}/fact_arrivals", ["arrival_year", "arrival_month", "arrival_day"])
-    stored = {name: spark.read.parquet(f"{out}/{name}") for name in [*dims, "fact_arrivals"]}
+    stored["fact_arrivals"] = spark.read.parquet(f"{out}/fact_arrivals")
     stored["fact_arrivals"] = stored["fact_arrivals"].select(*FACT_COLUMNS)
     rows = check_has_rows(stored).select(
         F.concat(F.lit("has_rows:"), "table_name").alias("check"), "passed"

@@ -25,7 +25,7 @@ from starloom.operators.keys import dense_keys
 from starloom.operators.quality import reconcile
 from starloom.operators.ranking import top_k
 from starloom.session import scratch_path
-from starloom.sinks.files import write_parquet
+from starloom.sinks.files import write_parquet_tables
 from starloom.sinks.tables import materialize
 
 
@@ -211,11 +211,7 @@ def build_sales_star(
         "dim_store": store_dim,
         "fact_sales": fact,
     }
-    stored = {}
-    for name, df in tables.items():
-        write_parquet(df, f"{out}/{name}")
-        stored[name] = spark.read.parquet(f"{out}/{name}")
-    return stored
+    return write_parquet_tables(spark, tables, out)
 
 
 def sales_star(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
