@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from starloom.catalog import read_dimension, read_table
 from starloom.functions.values import money
 from starloom.session import scratch_path
+from starloom.sinks.files import run_writes
 from starloom.sinks.tables import write_distributed
 
 
@@ -186,18 +187,21 @@ def store_ssb_layout(
     are small enough, which the optimizer checks from their size.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    tables = {
-        "lineorder": write_distributed(
-            lineorder(spark, root), f"{database}.lineorder", f"{out}/lineorder",
-            buckets, "l_partkey", "order_date",
-        ),
-        "part": write_distributed(
-            read_table(spark, root, "part"), f"{database}.part", f"{out}/part",
-            buckets, "p_partkey",
-        ),
-    }
-    for name in ("customer", "supplier", "nation", "region"):
-        read_table(spark, root, name).write.mode("overwrite").parquet(f"{out}/{name}")
+    tables: dict[str, DataFrame] = {}
+
+    def bucketed(name: str, df: DataFrame, key: str, sort: str | None) -> None:
+        tables[name] = write_distributed(df, f"{database}.{name}", f"{out}/{name}", buckets, key, sort)
+
+    small = ("customer", "supplier", "nation", "region")
+    run_writes(
+        [
+            lambda: bucketed("lineorder", lineorder(spark, root), "l_partkey", "order_date"),
+            lambda: bucketed("part", read_table(spark, root, "part"), "p_partkey", None),
+        ]
+        + [lambda name=name: read_table(spark, root, name).write.mode("overwrite").parquet(f"{out}/{name}")
+           for name in small]
+    )
+    for name in small:
         tables[name] = spark.read.parquet(f"{out}/{name}")
     return tables
 

@@ -88,20 +88,24 @@ def to_columnar(
     return spark.read.parquet(dst)
 
 
+def run_writes(writes: list, max_parallel: int = 4) -> None:
+    """Run independent write actions (callables) as concurrent Spark jobs.
+    Small writes then overlap instead of each waiting for the previous one;
+    the cluster schedules their tasks side by side. Errors propagate."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(writes)))) as pool:
+        for future in [pool.submit(w) for w in writes]:
+            future.result()
+
+
 def write_parquet_tables(
     spark: SparkSession, tables: dict[str, DataFrame], out: str, max_parallel: int = 4
 ) -> dict[str, DataFrame]:
     """Write independent tables to ``out/<name>`` as concurrent Spark jobs
-    and return them read back. Small dimension writes then overlap instead
-    of each waiting for the previous one; the cluster schedules their tasks
-    side by side."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    def write(item):
-        name, df = item
-        write_parquet(df, f"{out}/{name}")
-        return name
-
-    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(tables)))) as pool:
-        done = list(pool.map(write, tables.items()))
-    return {name: spark.read.parquet(f"{out}/{name}") for name in done}
+    and return them read back."""
+    run_writes(
+        [lambda df=df, name=name: write_parquet(df, f"{out}/{name}") for name, df in tables.items()],
+        max_parallel,
+    )
+    return {name: spark.read.parquet(f"{out}/{name}") for name in tables}
