@@ -124,3 +124,14 @@ def test_table_loads(spark, scratch):
     table_sinks.reset_tables(spark, "starloom_test_ns", schemas, f"{scratch}/ns")
     table_sinks.reset_tables(spark, "starloom_test_ns", schemas, f"{scratch}/ns")
     assert spark.table("starloom_test_ns.users").count() == 0
+
+
+def test_concurrent_writes_store_all_and_surface_errors(spark, scratch):
+    import pytest
+
+    good = {f"t{i}": spark.range(10 * (i + 1)) for i in range(5)}
+    stored = sinks.write_parquet_tables(spark, good, f"{scratch}/many")
+    assert {n: df.count() for n, df in stored.items()} == {f"t{i}": 10 * (i + 1) for i in range(5)}
+    bad = {"ok": spark.range(3), "bad": spark.range(3).select(F.expr("raise_error('boom')").alias("x"))}
+    with pytest.raises(Exception, match="boom"):
+        sinks.write_parquet_tables(spark, bad, f"{scratch}/bad")
