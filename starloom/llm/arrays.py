@@ -1,60 +1,39 @@
-"""Array helpers built from Spark's own higher-order functions."""
+"""SQL fragments for array work with Spark's own higher-order functions.
 
-from __future__ import annotations
-
-from collections.abc import Callable
+Nested lambdas are far quicker to build as SQL text than as Column objects.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from __future__ import annotations
 
 _BLOCK = 512
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once.
+def let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, computed once.
 
-    A column referenced inside a lambda may be inlined by the optimizer and
-    then be computed for every element; a lambda variable never is.
+    An expression referenced inside a lambda may be inlined by the optimizer
+    and then be computed for every element; a lambda variable never is.
     """
-    return F.transform(F.array(value), body)[0]
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _short_running_sum(values: Column) -> Column:
-    return F.slice(
-        F.aggregate(
-            values,
-            F.array(F.lit(0).cast("long")),
-            lambda sums, x: F.concat(sums, F.array(F.element_at(sums, -1) + x)),
-        ),
-        2,
-        F.greatest(F.size(values), F.lit(0)),
-    )
+def total(values: str, kind: str = "bigint") -> str:
+    return f"aggregate({values}, cast(0 as {kind}), (t, x) -> t + x)"
 
 
-def running_sum(values: Column) -> Column:
+def _short_running_sum(values: str) -> str:
+    sums = f"aggregate({values}, array(0L), (r, x) -> concat(r, array(element_at(r, -1) + x)))"
+    return f"slice({sums}, 2, size({values}))"
+
+
+def running_sum(values: str) -> str:
     """Running sums of an array of longs, as an array of the same size.
 
     Growing an array element by element copies it each time, so long arrays
     are summed in blocks of 512 and the blocks are then shifted.
     """
-
-    def in_blocks(v: Column) -> Column:
-        blocks = F.transform(
-            F.sequence(F.lit(1), F.greatest(F.size(v), F.lit(1)), F.lit(_BLOCK)),
-            lambda start: F.slice(v, start, _BLOCK),
-        )
-        return let(blocks, shifted)
-
-    def shifted(blocks: Column) -> Column:
-        totals = F.transform(
-            blocks, lambda b: F.aggregate(b, F.lit(0).cast("long"), lambda s, x: s + x)
-        )
-        return F.flatten(
-            F.zip_with(
-                blocks,
-                F.zip_with(_short_running_sum(totals), totals, lambda after, own: after - own),
-                lambda b, before: F.transform(_short_running_sum(b), lambda x: x + before),
-            )
-        )
-
-    return let(values, in_blocks)
+    blocks = f"transform(sequence(1, greatest(size(v), 1), {_BLOCK}), i -> slice(v, i, {_BLOCK}))"
+    before = f"zip_with({_short_running_sum('sums')}, sums, (after, own) -> after - own)"
+    shifted = f"flatten(zip_with(blocks, {before}, (b, s) -> transform({_short_running_sum('b')}, x -> x + s)))"
+    sums = f"transform(blocks, b -> {total('b')})"
+    return let("v", values, let("blocks", blocks, let("sums", sums, shifted)))

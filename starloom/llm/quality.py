@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import let
+from starloom.llm.arrays import let, total
 from starloom.session import cut_lineage
 
 SPACE = r"[\x20\x09-\x0D]"
@@ -32,7 +32,7 @@ CHARACTER_CLASSES = {
     "beyond_ascii": r"[\x00-\x7F]+",
 }
 
-#: Very common words of English, German, French and Spanish.
+#: Very common words of English, German, French and Spanish, as inside sentences.
 COMMON_WORDS = (
     "the of and to in is that for it with "
     "der die und den von zu das mit ist auf "
@@ -57,102 +57,65 @@ class QualityRules:
     max_word_distance: float = 0.80
 
 
-def split_words(text: Column) -> Column:
-    """Words between white space; NULL text has none."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), SPACE + "+"), lambda w: w != "")
+#: Words between white space; NULL text has none.
+WORDS = r"filter(split(coalesce(text, ''), '[\\x20\\x09-\\x0D]+'), w -> w <> '')"
 
 
-def count_characters(text: Column, others: str) -> Column:
+def count_characters(others: str) -> Column:
     """Code points of ``text`` left when ``others`` is removed."""
-    return F.length(F.regexp_replace(text, others, "")).cast("long")
+    return F.length(F.regexp_replace(F.coalesce("text", F.lit("")), others, "")).cast("long")
 
 
-def repeated_window_words(words: Column, size: int) -> Column:
-    """Words inside windows of ``size`` words that occur twice or more."""
+def repeated_window_words(words: str, size: int) -> Column:
+    """Words inside windows of ``size`` words that occur twice or more.
 
-    def gram_hashes(w: Column) -> Column:
-        return F.when(
-            F.size(w) >= size,
-            F.transform(
-                F.sequence(F.lit(0), F.greatest(F.size(w) - size, F.lit(0))),
-                lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(size)]),
-            ),
-        ).otherwise(F.array().cast("array<long>"))
-
-    def repeated_starts(hashes: Column) -> Column:
-        in_order = F.sort_array(
-            F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at")))
-        )
-        return let(
-            in_order,
-            lambda s: F.sort_array(
-                F.transform(
-                    F.filter(
-                        s,
-                        lambda x, i: F.coalesce(
-                            (i > 0) & (F.get(s, i - 1)["hash"] == x["hash"]), F.lit(False)
-                        )
-                        | F.coalesce(F.get(s, i + 1)["hash"] == x["hash"], F.lit(False)),
-                    ),
-                    lambda x: x["at"],
-                )
-            ),
-        )
-
-    def covered(starts: Column) -> Column:
-        return F.aggregate(
-            F.transform(
-                starts,
-                lambda x, i: F.least(F.lit(size), F.coalesce(F.get(starts, i + 1) - x, F.lit(size))),
-            ),
-            F.lit(0).cast("long"),
-            lambda total, x: total + x,
-        )
-
-    return let(
-        let(words, gram_hashes),
-        lambda hashes: F.when(
-            F.size(F.array_distinct(hashes)) < F.size(hashes),
-            let(repeated_starts(hashes), covered),
-        ).otherwise(F.lit(0).cast("long")),
+    Windows are compared by 64-bit hashes. Only texts with a repeated hash
+    are sorted to find where the repeated windows start.
+    """
+    window = ", ".join(f"w[i + {k}]" for k in range(size))
+    hashes = let(
+        "w", words,
+        f"if(size(w) < {size}, array(), transform(sequence(0, greatest(size(w) - {size}, 0)), i -> xxhash64({window})))",
     )
+    in_order = "array_sort(transform(h, (x, i) -> struct(x as hash, i as at)))"
+    repeated = "x.hash = get(s, i - 1).hash or x.hash = get(s, i + 1).hash"
+    starts = let("s", in_order, f"array_sort(transform(filter(s, (x, i) -> coalesce({repeated}, false)), x -> x.at))")
+    # A window adds its words up to the start of the next one.
+    covered = let("p", starts, total(f"transform(p, (x, i) -> bigint(least({size}, coalesce(get(p, i + 1) - x, {size}))))"))
+    return F.expr(let("h", hashes, f"if(size(array_distinct(h)) < size(h), {covered}, 0L)"))
 
 
-def duplicate_lines(text: Column) -> Column:
+def duplicate_lines() -> Column:
     """Lines with a word that equal an earlier line."""
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    return let(lines, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long"))
-
-
-def _shares(counts: Column) -> Column:
-    total = F.aggregate(counts, F.lit(0.0), lambda s, x: s + x)
-    return let(total, lambda t: F.transform(counts, lambda x: F.when(t > 0, x / t).otherwise(F.lit(0.0))))
+    lines = r"filter(split(coalesce(text, ''), '\\n'), x -> x rlike '[^\\x20\\x09-\\x0D]')"
+    return F.expr(let("x", lines, "bigint(size(x) - size(array_distinct(x)))"))
 
 
-def character_histogram(text: Column) -> Column:
-    text = F.coalesce(text, F.lit(""))
-    counts = [count_characters(text, others).cast("double") for others in CHARACTER_CLASSES.values()]
-    return let(F.array(*counts), _shares)
+def _shares(counts: str) -> Column:
+    return F.expr(let("c", counts, let("n", total("c", "double"), "transform(c, x -> if(n > 0, x / n, 0D))")))
 
 
-def common_word_histogram(words: Column) -> Column:
-    """Shares of the common words among a document's common words."""
+def common_word_histogram(words: str) -> Column:
+    """Shares of the common words among a text's common words."""
+    listed = ", ".join(map(repr, COMMON_WORDS))
+    common = f"filter({words}, w -> w in ({listed}))"
+    return _shares(let("k", common, f"transform(array({listed}), word -> double(size(filter(k, x -> x = word))))"))
 
-    def occurrences(common: Column, word: str) -> Column:
-        return F.size(F.filter(common, lambda x: x == word)).cast("double")
 
-    common = F.filter(F.transform(words, lambda w: F.lower(w)), lambda w: w.isin(COMMON_WORDS))
-    return let(let(common, lambda c: F.array(*[occurrences(c, k) for k in COMMON_WORDS])), _shares)
-
-
-def jensen_shannon(p: Column, q: Column) -> Column:
-    """Jensen-Shannon distance (base 2, 0 to 1) of two histograms."""
+def _with_histograms(docs: DataFrame, words: str) -> DataFrame:
+    """Add the histograms ``_c`` of characters and ``_w`` of common words."""
+    classes = {f"_n_{name}": count_characters(others).cast("double") for name, others in CHARACTER_CLASSES.items()}
+    return (
+        docs.withColumns(classes)
+        .withColumns({"_c": _shares(f"array({', '.join(classes)})"), "_w": common_word_histogram(words)})
+        .drop(*classes)
+    )
 
-    def part(a: Column, b: Column) -> Column:
-        return F.when(a > 0, a * F.log2(2 * a / (a + b))).otherwise(F.lit(0.0))
 
-    terms = F.zip_with(p, q, lambda a, b: 0.5 * (part(a, b) + part(b, a)))
-    return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda s, x: s + x), F.lit(0.0)))
+def jensen_shannon(p: str, q: str) -> str:
+    """Jensen-Shannon distance (base 2, 0 to 1) of two histograms, as SQL."""
+    term = "if(a > 0, a * log2(2 * a / (a + b)), 0D) + if(b > 0, b * log2(2 * b / (a + b)), 0D)"
+    return f"sqrt(greatest({total(f'zip_with({p}, {q}, (a, b) -> 0.5D * ({term}))', 'double')}, 0D))"
 
 
 def _mean_histogram(column: str, size: int) -> Column:
@@ -162,16 +125,10 @@ def _mean_histogram(column: str, size: int) -> Column:
 def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Mean histograms of all documents of each language that are long
     enough to be judged: ``_lang, _characters, _words``."""
-    words = split_words(F.col("text"))
-    measured = (
-        docs.select(F.col("lang").alias("_lang"), "text", words.alias("_split"))
-        .where(F.size("_split") >= rules.judged_words)
-        .select(
-            "_lang",
-            character_histogram(F.col("text")).alias("_c"),
-            common_word_histogram(F.col("_split")).alias("_w"),
-        )
+    judged = docs.select(F.col("lang").alias("_lang"), "text", F.expr(WORDS).alias("_split")).where(
+        F.size("_split") >= rules.judged_words
     )
+    measured = _with_histograms(judged, "_split")
     return measured.groupBy("_lang").agg(
         _mean_histogram("_c", len(CHARACTER_CLASSES)).alias("_characters"),
         _mean_histogram("_w", len(COMMON_WORDS)).alias("_words"),
@@ -191,40 +148,30 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     references = cut_lineage(language_references(docs, rules))
     if references.count() <= BROADCAST_LANGUAGES:
         references = F.broadcast(references)
-    text = F.coalesce(F.col("text"), F.lit(""))
     added = [
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "character_distance", "word_distance", "kept",
     ]
-    split = docs.drop(*added).withColumn("_split", split_words(F.col("text")))
-    measured = split.withColumns(
+    measured = _with_histograms(docs.drop(*added).withColumn("_split", F.expr(WORDS)), "_split").withColumns(
         {
             "n_words": F.size("_split").cast("long"),
-            "word_chars": count_characters(text, SPACE + "+"),
-            "n_symbols": count_characters(text, r"[^#*$%&|<>]+"),
-            "n_dup_lines": duplicate_lines(F.col("text")),
-            "n_repeat_words": repeated_window_words(F.col("_split"), rules.window),
-            "_c": character_histogram(F.col("text")),
-            "_w": common_word_histogram(F.col("_split")),
+            "word_chars": count_characters(SPACE + "+"),
+            "n_symbols": count_characters(r"[^#*$%&|<>]+"),
+            "n_dup_lines": duplicate_lines(),
+            "n_repeat_words": repeated_window_words("_split", rules.window),
         }
     ).drop("_split")
-    judged = F.col("n_words") >= rules.judged_words
-
-    def has_common(histogram: str) -> Column:
-        return F.aggregate(histogram, F.lit(0.0), lambda s, x: s + x) > 0
-
     # No common word at all is as far as can be from a language that has them.
-    word_distance = F.when(
-        has_common("_w") | ~has_common("_words"), jensen_shannon(F.col("_w"), F.col("_words"))
-    ).otherwise(F.lit(1.0))
+    word_distance = f"if({total('_w', 'double')} = 0 and {total('_words', 'double')} > 0, 1D, {jensen_shannon('_w', '_words')})"
+    judged = F.col("n_words") >= rules.judged_words
     return (
         measured.join(references, F.col("lang").eqNullSafe(F.col("_lang")), "left")
         .withColumns(
             {
                 "base_failed": (F.col("n_words") < rules.min_words)
                 | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")),
-                "character_distance": F.when(judged, jensen_shannon(F.col("_c"), F.col("_characters"))),
-                "word_distance": F.when(judged, word_distance),
+                "character_distance": F.when(judged, F.expr(jensen_shannon("_c", "_characters"))),
+                "word_distance": F.when(judged, F.expr(word_distance)),
             }
         )
         .withColumn(

@@ -48,42 +48,22 @@ PATTERNS = (
 SPAN = "array<struct<start:bigint,rank:int,end:bigint>>"
 
 
-def find_spans(text: Column, rank: int, pattern: Pattern) -> Column:
-    """Leftmost non-overlapping matches as ``SPAN``.
+def find_spans(rank: int, pattern: Pattern) -> Column:
+    """Leftmost non-overlapping matches in ``_text``, as ``SPAN``.
 
     Matches alternate with the pieces that a split at the same pattern
     leaves, so running sums of their lengths give the positions.
     """
-    regex = F.lit(pattern.regex)
-
-    def located(m: Column) -> Column:
-        lengths = F.zip_with(
-            F.transform(m["pieces"], lambda x: F.length(x).cast("long")),
-            F.transform(m["found"], lambda x: F.length(x).cast("long")),
-            lambda piece, found: piece + F.coalesce(found, F.lit(0)),
-        )
-        ends = F.slice(running_sum(lengths), 1, F.size(m["found"]))
-        spans = F.zip_with(
-            F.arrays_zip(m["found"].alias("found"), m["tested"].alias("tested")),
-            ends,
-            lambda x, end: F.struct(
-                (end - F.length(x["found"])).alias("start"),
-                F.lit(rank).alias("rank"),
-                end.alias("end"),
-                F.length(x["tested"]).alias("size"),
-            ),
-        )
-        return F.transform(
-            F.filter(spans, lambda s: s["size"] >= pattern.least),
-            lambda s: F.struct(s["start"], s["rank"], s["end"]),
-        ).cast(SPAN)
-
-    matches = F.struct(
-        F.regexp_extract_all(text, regex, F.lit(0)).alias("found"),
-        F.regexp_extract_all(text, regex, F.lit(pattern.group)).alias("tested"),
-        F.split(text, pattern.regex, -1).alias("pieces"),
+    regex = "r'" + pattern.regex.replace("'", r"\x27") + "'"
+    lengths = "zip_with(m.pieces, m.found, (a, b) -> bigint(length(a) + coalesce(length(b), 0)))"
+    span = f"struct(e - length(x.found) as start, {rank} as rank, e as end, length(x.tested) as size)"
+    spans = f"zip_with(arrays_zip(m.found, m.tested), slice({running_sum(lengths)}, 1, size(m.found)), (x, e) -> {span})"
+    long_enough = f"transform(filter({spans}, s -> s.size >= {pattern.least}), s -> struct(s.start, s.rank, s.end))"
+    matches = (
+        f"struct(regexp_extract_all(_text, {regex}, 0) as found, "
+        f"regexp_extract_all(_text, {regex}, {pattern.group}) as tested, split(_text, {regex}) as pieces)"
     )
-    return F.when(text.rlike(pattern.regex), let(matches, located)).otherwise(F.array().cast(SPAN))
+    return F.expr(f"if(_text rlike {regex}, cast({let('m', matches, long_enough)} as {SPAN}), cast(array() as {SPAN}))")
 
 
 def _role(rank: Column, weak_only: bool = False) -> Column:
@@ -134,10 +114,10 @@ def scan_secrets(docs: DataFrame, scope: int = 300) -> DataFrame:
     is the position in ``PATTERNS``. ``base`` has the strong kinds only.
     NULL text counts as empty and has no spans; repeated rows each get a row.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    found = F.sort_array(F.concat(*[find_spans(text, i, p) for i, p in enumerate(PATTERNS)]))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("_text"))
+    found = F.sort_array(F.concat(*[find_spans(i, p) for i, p in enumerate(PATTERNS)]))
     key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
-    parts = cut_lineage(docs.select("doc_id", key.alias("_doc"), F.xxhash64(text).alias("_hash"), found.alias("spans")))
+    parts = cut_lineage(texts.select("doc_id", key.alias("_doc"), F.xxhash64("_text").alias("_hash"), found.alias("spans")))
     strong = [i for i, p in enumerate(PATTERNS) if not p.weak]
     base = F.filter("spans", lambda s: s["rank"].isin(strong))
     return (
