@@ -6,11 +6,15 @@ or piece) with counts and digests that make results comparable.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.catalog import read_table
-from starloom.llm import contamination, near_duplicates, quality, secrets
+from starloom.llm import contamination, main_text, near_duplicates, packing, quality, repeated_text, secrets, suffix_tree_model
+from starloom.llm import token_files as files
+from starloom.session import scratch_path
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -55,3 +59,38 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """All documents written as token-id files and read back."""
+    out = scratch_path(spark, "token-files")
+    docs = read_table(spark, root, "documents")
+    files.write_token_files(docs, out, _tokenizer("byte_bpe_50k.json"), end=2)
+    return files.read_token_files(spark.read.parquet(out))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into sequences of 2,048 tokens."""
+    docs = read_table(spark, root, "documents")
+    return packing.pack_documents(docs, _tokenizer("word_bpe_49k.json"), end=1)
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Language-model scores of every document."""
+    return suffix_tree_model.score_texts(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the 50-byte strings of earlier documents."""
+    found = repeated_text.remove_repeats(read_table(spark, root, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_text(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    found = main_text.extract_main_text(read_table(spark, root, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
