@@ -33,10 +33,15 @@ def hash_key(*cols: Column | str, sep: str | None = "|") -> Column:
     """Lower-case hex MD5 of the parts joined by ``sep``.
 
     With ``sep=None`` the parts are concatenated without a separator, which
-    can collide ('1' + '23' = '12' + '3'); a separator avoids that.
+    can collide ('1' + '23' = '12' + '3'); a separator avoids that. With a
+    separator, NULL parts count as a NUL character, so (x, NULL) and (NULL, x)
+    get different keys.
     """
     parts = [_col(c).cast("string") for c in cols]
-    text = F.concat(*parts) if sep is None else F.concat_ws(sep, *parts)
+    if sep is None:
+        text = F.concat(*parts)
+    else:
+        text = F.concat_ws(sep, *[F.coalesce(p, F.lit("\x00")) for p in parts])
     return F.md5(text)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -41,23 +41,25 @@ def word_frequencies(spark: SparkSession, root: str) -> DataFrame:
     return word_frequencies_of(read_table(spark, root, "documents").select("text"))
 
 
+#: German articles, and prepositions joined with one.
+GERMAN_ARTICLE = r"^(?i:der|die|das|des|dem|den|ein|eine|eines|einem|einen|einer|im|am|zum|zur|vom|beim|ins|ans)$"
+
+
 def capitalisation_tags(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The default tagger: a capitalised word that does not open a sentence
-    is tagged ``NNP``; everything else ``O``. It is a rule, not a trained
-    model, evaluated with array functions in the JVM."""
+    """The default tagger: a capitalised word that neither opens a sentence
+    nor follows a German article is tagged ``NNP``; everything else ``O``.
+    German capitalises every noun, and common nouns mostly follow an article.
+    It is a rule, not a trained model, evaluated with array functions in the
+    JVM; the text is split once."""
     toks = F.filter(tokens(text), lambda t: t != "")
-    tagged = F.transform(
-        toks,
-        lambda t, i: F.struct(
-            F.regexp_replace(t, EDGE_PUNCTUATION, "").alias("word"),
-            F.when(
-                (i > 0)
-                & F.regexp_replace(t, EDGE_PUNCTUATION, "").rlike(CAPITALISED)
-                & ~F.element_at(toks, i).rlike(SENTENCE_END),
-                F.lit("NNP"),
-            ).otherwise(F.lit("O")).alias("tag"),
-        ),
-    )
+
+    def tag(words: Column, t: Column, i: Column) -> Column:
+        word, before = F.regexp_replace(t, EDGE_PUNCTUATION, ""), F.get(words, i - 1)
+        name = (i > 0) & word.rlike(CAPITALISED) & ~before.rlike(SENTENCE_END) & ~before.rlike(GERMAN_ARTICLE)
+        return F.struct(word.alias("word"), F.when(name, F.lit("NNP")).otherwise(F.lit("O")).alias("tag"))
+
+    # As a lambda variable the words are computed once, not for every word.
+    tagged = F.transform(F.array(toks), lambda words: F.transform(words, lambda t, i: tag(words, t, i)))[0]
     return docs.select(F.explode(tagged).alias("t")).select("t.word", "t.tag")
 
 

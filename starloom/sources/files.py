@@ -101,7 +101,10 @@ def stage_json_auto(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 
 def stage_json_paths(spark: SparkSession, path: str, schema: StructType, json_paths: list[str]) -> DataFrame:
-    """The i-th JSON path fills the i-th staging column."""
+    """The i-th JSON path fills the i-th staging column; there must be one
+    path for each column."""
+    if len(json_paths) != len(schema.fields):
+        raise ValueError(f"{len(json_paths)} JSON paths for {len(schema.fields)} columns")
     lines = spark.read.text(path)
     return lines.select(
         *[

@@ -77,9 +77,9 @@ def log_stream_ingest(spark: SparkSession, root: str, target: str | None = None,
     run = uuid.uuid4().hex[:12]
     target = target or f"{base}/activity_by_date-{run}"
     checkpoint = checkpoint or f"{base}/activity_stream-{run}"
-    return ingest_activity_files(
-        spark, root, target, checkpoint, file_pattern="activity_log.parquet"
-    )
+    # A pattern, since a stream takes a folder or a pattern but no single
+    # file: the table is one file or a folder of part files.
+    return ingest_activity_files(spark, f"{root.rstrip('/')}/activity_log.parque[t]", target, checkpoint)
 
 
 LOG_STREAM_INGEST_SQL = """
