@@ -275,7 +275,9 @@ def extract_main_text(pages: DataFrame, sample: int = 200) -> DataFrame:
     have empty text; repeated rows are kept.
     """
     hashed = pages.select("html", F.xxhash64("html").alias("_order")).where("html is not null")
-    chosen = hashed.orderBy("_order").limit(sample).collect()
+    orders = [row[0] for row in hashed.select("_order").distinct().orderBy("_order").limit(sample).collect()]
+    near = hashed.where(F.col("_order") <= (orders[-1] if orders else 0))
+    chosen = near.groupBy("_order").agg(F.first("html").alias("html")).collect()
     texts = [" ".join(text.split(" ")[:80]) for row in chosen for _, text in list(blocks(row["html"]))[:40]]
     model = pages.sparkSession.sparkContext.broadcast(train_labeller(sorted(texts)))
 
