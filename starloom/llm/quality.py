@@ -53,8 +53,9 @@ class QualityRules:
     window: int = 5
     #: Shortest document, in words, that the histograms judge.
     judged_words: int = 50
-    max_character_distance: float = 0.30
-    max_word_distance: float = 0.80
+    #: Wide enough that clean text with a wrong language label stays.
+    max_character_distance: float = 0.33
+    max_word_distance: float = 0.95
 
 
 #: Words between white space; NULL text has none.
