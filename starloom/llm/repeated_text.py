@@ -26,10 +26,14 @@ from pyspark.sql import functions as F
 
 from starloom.llm.word_arrays import _BASE, _INVERSE, mix, powers, slices
 
-ANCHOR = 16
+ANCHOR = 24
 #: Text bytes handled at once, and text bytes whose segments form a group.
 PIECE_BYTES = 1 << 20
 GROUP_BYTES = 6 << 20
+#: Segments sorted as one collection, unless a single anchor has more.
+COLLECTION = 4096
+#: Symbols of 9 bits that fit into a word.
+PACKED = 7
 
 
 def segments(data: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -61,6 +65,10 @@ class CollectionTransform:
     def __init__(self, texts: np.ndarray, folder: str, size: int) -> None:
         self.texts, self.folder, self.size = texts, folder, size
         count, width = texts.shape
+        packed = np.zeros((count, width + 1 + PACKED), np.uint64)
+        for k in range(PACKED):
+            packed[:, :width] = packed[:, :width] << np.uint64(9) | np.pad(texts, ((0, 0), (0, k)))[:, k : k + width].astype(np.uint64)
+        self.packed = np.ascontiguousarray(packed[:, : width + 1]).ravel()
         # The empty suffix of every text comes first; nothing precedes it.
         self._write(texts[:, -1], np.zeros(count, np.uint8), np.arange(count) * (width + 1) + width)
         latest = np.arange(count)
@@ -84,16 +92,17 @@ class CollectionTransform:
     def _shared(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Common prefix lengths of suffix pairs, up to ``size``."""
         width = self.texts.shape[1]
-        flat = self.texts.ravel()
-        shared = np.zeros(len(left), np.uint8)
+        shared = np.minimum(width - np.maximum(left % (width + 1), right % (width + 1)), self.size)
         live = np.arange(len(left))
-        for k in range(self.size):
-            a, b = left[live], right[live]
-            inside = (a % (width + 1) + k < width) & (b % (width + 1) + k < width)
-            live, a, b = live[inside], a[inside], b[inside]
-            live = live[flat[a - a // (width + 1) + k] == flat[b - b // (width + 1) + k]]
-            shared[live] += 1
-        return shared
+        lowest = np.uint64(1) << np.arange(0, 9 * PACKED, 9, dtype=np.uint64)
+        for k in range(0, self.size, PACKED):
+            live = live[shared[live] > k]
+            unlike = self.packed[left[live] + k] ^ self.packed[right[live] + k]
+            ends = unlike > 0
+            equal = k + PACKED - np.searchsorted(lowest, unlike[ends], "right")
+            shared[live[ends]] = np.minimum(shared[live[ends]], equal)
+            live = live[~ends]
+        return shared.astype(np.uint8)
 
     def _insert(self, column: int, latest: np.ndarray) -> np.ndarray:
         """Put the symbols of one column before the latest suffixes."""
@@ -122,22 +131,48 @@ class CollectionTransform:
         return place
 
 
-def repeated_windows(texts: list[bytes], owners: np.ndarray, size: int) -> list[np.ndarray]:
-    """For each text, the smallest owner of each of its ``size``-byte strings
-    anywhere in the collection. ``owners`` has one owner per text."""
-    width = max(map(len, texts))
+def repeated_windows(texts: list[bytes], owners: np.ndarray, size: int, folder: str) -> np.ndarray:
+    """The smallest owner of each ``size``-byte string of each text, anywhere
+    in the collection. ``owners`` has one owner per text. Row k, column c is
+    the string at byte c of text k."""
+    sizes = np.array([len(t) for t in texts])
+    width = int(sizes.max())
+    inside = np.arange(width) >= (width - sizes)[:, None]
     rows = np.zeros((len(texts), width), np.uint16)
-    for row, text in zip(rows, texts):
-        row[width - len(text) :] = np.frombuffer(text, np.uint8) + np.uint16(1)
-    with tempfile.TemporaryDirectory() as folder:
-        _, common, origin = CollectionTransform(rows, folder, size).read()
+    rows[inside] = np.frombuffer(b"".join(texts), np.uint8) + np.uint16(1)
+    _, common, origin = CollectionTransform(rows, folder, size).read()
     string = np.cumsum(common < size)
     text, column = origin // (width + 1), origin % (width + 1)
     first = np.full(string[-1] + 1, np.iinfo(np.int64).max)
     np.minimum.at(first, string, owners[text])
-    table = np.zeros((len(texts), width + 1), np.int64)
-    table[text, column] = first[string]
-    return [table[k, width - len(t) : width - size + 1] for k, t in enumerate(texts)]
+    table = np.full((len(texts), width + 1), np.iinfo(np.int64).max)
+    begin = column - (width - sizes[text])
+    whole = column <= width - size
+    table[text[whole], begin[whole]] = first[string[whole]]
+    return table[:, : width - size + 1]
+
+
+def earliest_owners(anchors: np.ndarray, texts: list[bytes], owners: np.ndarray, size: int) -> np.ndarray:
+    """``repeated_windows`` for distinct segments in order of their anchors.
+
+    Only segments with the same anchor can share strings, so collections are
+    cut between anchors, and a segment alone with its anchor needs no sorting.
+    """
+    table = np.full((len(texts), max(map(len, texts)) - size + 1), np.iinfo(np.int64).max)
+    edges = np.flatnonzero(np.diff(anchors, prepend=~anchors[:1], append=~anchors[-1:]))
+    alone = np.diff(edges) == 1
+    single = edges[:-1][alone]
+    lengths = np.array([len(texts[k]) for k in single], np.int64)
+    table[single] = np.where(np.arange(table.shape[1]) <= (lengths - size)[:, None], owners[single][:, None], table[single])
+    with tempfile.TemporaryDirectory() as folder:
+        held: list[int] = []
+        for begin, end, last in zip(edges[:-1][~alone], edges[1:][~alone], np.arange(np.count_nonzero(~alone))[::-1]):
+            held.extend(range(begin, end))
+            if len(held) >= COLLECTION or last == 0:
+                found = repeated_windows([texts[k] for k in held], owners[held], size, folder)
+                table[held, : found.shape[1]] = found
+                held = []
+    return table
 
 
 def _deal_segments(docs: DataFrame, size: int, groups: int) -> DataFrame:
@@ -153,7 +188,8 @@ def _deal_segments(docs: DataFrame, size: int, groups: int) -> DataFrame:
                         piece = part.data[at : min(at + PIECE_BYTES + size - 1, end)]
                         anchor, start, length = segments(piece, size)
                         owner = np.full(len(anchor), ids[part.first + k], np.int64)
-                        held.append((anchor, owner, start + (at - begin), length, [piece[s : s + n].tobytes() for s, n in zip(start, length)]))
+                        raw = piece.tobytes()
+                        held.append((anchor, owner, start + (at - begin), length, [raw[s : s + n] for s, n in zip(start.tolist(), length.tolist())]))
                         amount += len(piece)
                         if amount >= 4 * PIECE_BYTES:
                             yield pack(held)
@@ -208,18 +244,22 @@ def repeated_runs(docs: DataFrame, size: int = 50) -> DataFrame:
         np.minimum.at(low, group, owner)
         np.maximum.at(high, group, owner)
         rows = np.flatnonzero((low < high)[group])
-        found: list[tuple[int, int, int]] = []
+        found = [np.zeros((3, 0), np.int64)]
         if len(rows):
+            rows = rows[np.argsort(anchor[rows], kind="stable")]
             distinct: dict[bytes, int] = {}
             text = np.array([distinct.setdefault(texts[r], len(distinct)) for r in rows])
             owners = np.full(len(distinct), np.iinfo(np.int64).max)
             np.minimum.at(owners, text, owner[rows])
-            first = repeated_windows(list(distinct), owners, size)
-            for r, t in zip(rows, text):
-                edges = np.flatnonzero(np.diff(first[t] < owner[r], prepend=False, append=False))
-                found += [(int(owner[r]), int(start[r] + a), int(start[r] + b + size - 1)) for a, b in edges.reshape(-1, 2)]
-        columns = np.array(found, np.int64).reshape(-1, 3).T
-        return pa.table([pa.array(c) for c in columns], names=["doc_id", "start", "end"])
+            _, sample = np.unique(text, return_index=True)
+            first = earliest_owners(anchor[rows[sample]], list(distinct), owners, size)
+            for at in range(0, len(rows), 1 << 16):
+                part, own = rows[at : at + (1 << 16)], text[at : at + (1 << 16)]
+                earlier = np.pad(first[own] < owner[part][:, None], ((0, 0), (1, 1))).astype(np.int8)
+                row, column = np.nonzero(np.diff(earlier, axis=1))
+                row, begin, end = row[::2], column[::2], column[1::2]
+                found.append(np.stack([owner[part][row], start[part][row] + begin, start[part][row] + end + size - 1]))
+        return pa.table([pa.array(c) for c in np.concatenate(found, axis=1)], names=["doc_id", "start", "end"])
 
     return _deal_segments(docs, size, groups).groupBy("bucket").applyInArrow(find, "doc_id long, start long, end long")
 
