@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.word_arrays import _BASE, _INVERSE, mix, powers, slices
 
-ANCHOR = 24
+ANCHOR = 16
 #: Text bytes handled at once, and text bytes whose segments form a group.
 PIECE_BYTES = 1 << 20
 GROUP_BYTES = 6 << 20
@@ -208,8 +208,10 @@ def _deal_segments(docs: DataFrame, size: int, groups: int) -> DataFrame:
             rows = order[a:b]
             distinct: dict[bytes, int] = {}
             text = np.array([distinct.setdefault(texts[r], len(distinct)) for r in rows], "<i8")
-            columns = b"".join(x.astype("<i8").tobytes() for x in (anchor[rows].view(np.int64), owner[rows], start[rows], text))
-            sizes = np.array([len(t) for t in distinct], "<i8").tobytes()
+            # 32 bits of an anchor do: two that agree only share a collection.
+            about = np.rec.fromarrays([owner[rows], anchor[rows] >> np.uint64(32), start[rows], text], dtype=_SEGMENT)
+            columns = b"".join(about[name].tobytes() for name in about.dtype.names)
+            sizes = np.array([len(t) for t in distinct], "<u1").tobytes()
             raw = np.array([len(rows), len(distinct)], "<i8").tobytes() + columns + sizes + b"".join(distinct)
             packed.append(np.int64(len(raw)).tobytes() + pa.compress(raw, codec="zstd", asbytes=True))
         return pa.RecordBatch.from_arrays([pa.array(bucket[order[cuts[:-1]]]), pa.array(packed, pa.binary())], ["bucket", "packed"])
@@ -218,13 +220,21 @@ def _deal_segments(docs: DataFrame, size: int, groups: int) -> DataFrame:
     return rows.mapInArrow(deal, "bucket long, packed binary")
 
 
+#: What is sent with the text of a segment.
+_SEGMENT = np.dtype([("owner", "<i8"), ("anchor", "<u4"), ("start", "<i4"), ("text", "<i4")])
+
+
 def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
     raw = pa.decompress(packed[8:], int(np.frombuffer(packed[:8], "<i8")[0]), codec="zstd", asbytes=True)
-    rows, texts = np.frombuffer(raw, "<i8", 2)
-    anchor, owner, start, text = np.frombuffer(raw, "<i8", 4 * rows, 16).reshape(4, -1)
-    ends = np.cumsum(np.frombuffer(raw, "<i8", texts, 16 + 32 * rows))
-    body = 16 + 32 * int(rows) + 8 * int(texts)
-    distinct = [raw[body + e - n : body + e] for e, n in zip(ends, np.diff(ends, prepend=0))]
+    rows, texts = np.frombuffer(raw, "<i8", 2).tolist()
+    at, columns = 16, []
+    for name in _SEGMENT.names:
+        columns.append(np.frombuffer(raw, _SEGMENT[name], rows, at))
+        at += columns[-1].nbytes
+    owner, anchor, start, text = columns
+    sizes = np.frombuffer(raw, "<u1", texts, at).astype(np.int64)
+    ends = at + texts + np.cumsum(sizes)
+    distinct = [raw[end - n : end] for end, n in zip(ends.tolist(), sizes.tolist())]
     return anchor, owner, start, [distinct[t] for t in text]
 
 
@@ -272,6 +282,7 @@ def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
     document with a smaller ``doc_id``, judged on the texts as given. NULL
     text counts as empty. Rows without a ``doc_id`` are left whole. Rows that
     share one are one document to others, and lose what any of them repeats.
+    ``size`` can be 16 to 128.
     """
     runs = repeated_runs(docs, size).groupBy(F.col("doc_id").alias("_id")).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_runs"))
 
