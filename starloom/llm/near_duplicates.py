@@ -5,7 +5,9 @@ from full ones by a fixed random probing order (optimal densification).
 Signatures are cut into bands, and texts that agree in a band share a
 bucket. Within a bucket, texts are not compared pair by pair but with a few
 centres, so the number of candidates grows with the number of members. Every
-candidate is confirmed on the full shingle sets. Only members that no centre
+candidate is confirmed on the full shingle sets. A text is first compared
+with the centre it meets most often; the other centres follow only where that
+left them in different groups. Only members that no centre
 could connect are then compared with the rest of their bucket.
 """
 
@@ -141,7 +143,8 @@ def _sizes_fit(left: Column, right: Column, rule: Similarity) -> Column:
 
 
 def _star_pairs(members: DataFrame, rule: Similarity) -> DataFrame:
-    """Each member of a bucket with the bucket's centres."""
+    """``id, centre, shared``: members with the centres of their buckets, and
+    the number of buckets in which they meet."""
     ranks = [F.col("id")] + [F.xxhash64("id", F.lit(k)) for k in range(1, rule.centres)]
     node = F.struct("id", "size")
     centres = members.groupBy("bucket").agg(
@@ -153,11 +156,33 @@ def _star_pairs(members: DataFrame, rule: Similarity) -> DataFrame:
     )
     return (
         stars.where((F.col("id") != F.col("centre.id")) & _sizes_fit(F.col("size"), F.col("centre.size"), rule))
-        .select(*_pair(F.col("id"), F.col("centre.id")))
-        .distinct()
+        .groupBy("id", F.col("centre.id").alias("centre"))
+        .agg(F.count("*").alias("shared"))
     )
 
 
+def _nearest(stars: DataFrame) -> DataFrame:
+    """One pair for each member: the centre it meets in most buckets."""
+    best = stars.groupBy("id").agg(F.max_by("centre", F.struct("shared", -F.col("centre"))).alias("centre"))
+    return best.select(*_pair(F.col("id"), F.col("centre"))).distinct()
+
+
+def _still_apart(stars: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs whose ends are not in one component yet."""
+    own = components.toDF("id", "own")
+    other = components.toDF("centre", "other")
+    joined = stars.join(own, "id", "left").join(other, "centre", "left")
+    apart = F.coalesce("own", "id") != F.coalesce("other", "centre")
+    return joined.where(apart).select(*_pair(F.col("id"), F.col("centre"))).distinct()
+
+
+def _extended(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after more links."""
+    if links.isEmpty():
+        return components
+    return connected_components(components.toDF("a", "b").union(links))
+
+
 def _leftover_pairs(members: DataFrame, components: DataFrame, rule: Similarity) -> DataFrame:
     """Pairs that the centres left open: members outside their bucket's main
     component, with every member of the bucket in another component."""
@@ -202,11 +227,10 @@ def group_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> D
     crowded = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     members = stored(members.join(crowded.select("bucket"), "bucket"), "buckets")
     sets = stored(_full_sets(docs, members.select("id").distinct(), rule), "shingles")
-    links = stored(_confirmed(_star_pairs(members, rule), sets, rule), "links")
-    components = connected_components(links)
-    more = stored(_confirmed(_leftover_pairs(members, components, rule), sets, rule), "links")
-    if not more.isEmpty():
-        components = connected_components(links.union(more))
+    stars = stored(_star_pairs(members, rule), "stars")
+    components = connected_components(stored(_confirmed(_nearest(stars), sets, rule), "links"))
+    for pairs in (lambda: _still_apart(stars, components), lambda: _leftover_pairs(members, components, rule)):
+        components = _extended(components, stored(_confirmed(pairs(), sets, rule), "links"))
     groups = classes.select("digest", "id").join(components, F.col("id") == F.col("node"), "left").select(
         F.col("digest").alias("_digest"), F.coalesce("component", "id").alias("component_id")
     )
