@@ -42,6 +42,8 @@ class Similarity:
     rows: int = 4
     #: Comparisons with centres before members are compared directly.
     centres: int = 3
+    #: Texts that share a shingle of at most so many texts are compared.
+    rare: int = 8
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -183,28 +185,58 @@ def _extended(components: DataFrame, links: DataFrame) -> DataFrame:
     return connected_components(components.toDF("a", "b").union(links))
 
 
-def _leftover_pairs(members: DataFrame, components: DataFrame, rule: Similarity) -> DataFrame:
+def _rare_shingles(sets: DataFrame, ids: DataFrame, rule: Similarity) -> DataFrame:
+    """``shingle, id`` of shingles that few texts of ``ids`` have."""
+    held = sets.join(ids, "id", "left_semi").select(F.explode("shingles").alias("shingle"), "id")
+    few = held.groupBy("shingle").agg(F.count("*").alias("texts")).where(F.col("texts") <= rule.rare)
+    return held.join(few.select("shingle"), "shingle")
+
+
+def _leftover_pairs(members: DataFrame, components: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
     """Pairs that the centres left open: members outside their bucket's main
-    component, with every member of the bucket in another component."""
-    tagged = members.join(components, members["id"] == components["node"], "left").select(
+    component, with members of the bucket in other components.
+
+    Such a pair either has a rare shingle in common, and is found by it, or
+    has at most its frequent shingles in common. In a large group of edited
+    copies that bound rules out the copies with too many edits, so they are
+    not paired with the whole group.
+    """
+    placed = members.join(components, members["id"] == components["node"], "left").select(
         "bucket", "id", "size", F.coalesce("component", "id").alias("component")
     )
     main = (
-        tagged.groupBy("bucket", "component").count()
+        placed.groupBy("bucket", "component").agg(F.count("*").alias("count"), F.min("size").alias("least"))
         .groupBy("bucket")
-        .agg(F.max_by("component", "count").alias("main"), F.count("*").alias("parts"), F.sum("count").alias("members"))
+        .agg(F.max_by("component", "count").alias("main"), F.count("*").alias("parts"), F.sum("count").alias("members"), F.min("least").alias("least"))
         .where(f"parts > 1 and members > {min(2, rule.centres + 1)}")
     )
-    open_ = stored(tagged.join(main.select("bucket", "main"), "bucket"), "open-buckets")
-    outside = open_.where("component <> main").select(
-        "bucket", F.col("id").alias("other"), F.col("size").alias("other_size"), F.col("component").alias("other_component")
+    open_ = stored(placed.join(main.select("bucket", "main", "least"), "bucket"), "open-buckets")
+    rare = stored(_rare_shingles(sets, open_.select("id").distinct(), rule), "rare-shingles")
+
+    def fits(common: Column, sizes: Column) -> Column:
+        return (100 + rule.percent) * common >= rule.percent * sizes
+
+    # An id that stands for several texts has the rare shingles of all.
+    several = sets.groupBy("id").count().where("count > 1").select("id")
+    own = rare.join(several, "id", "left_anti").groupBy("id").agg(F.count("*").alias("own"))
+    open_ = open_.join(own, "id", "left").withColumn("frequent", F.col("size") - F.coalesce("own", F.lit(0)))
+    outside = open_.where((F.col("component") != F.col("main")) & fits(F.col("frequent"), F.col("size") + F.col("least")))
+    other = outside.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "frequent", "component")])
+    by_bucket = open_.join(other, "bucket").where(
+        (F.col("component") != F.col("other_component"))
+        & _sizes_fit(F.col("size"), F.col("other_size"), rule)
+        & fits(F.least("frequent", "other_frequent"), F.col("size") + F.col("other_size"))
     )
-    return (
-        open_.join(outside, "bucket")
-        .where((F.col("component") != F.col("other_component")) & _sizes_fit(F.col("size"), F.col("other_size"), rule))
-        .select(*_pair(F.col("id"), F.col("other")))
-        .distinct()
+    texts = open_.select("id", "size", "component").distinct()
+    holders = rare.join(texts, "id")
+    others = holders.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "component")])
+    by_shingle = holders.join(others, "shingle").where(
+        (F.col("id") < F.col("other_id"))
+        & (F.col("component") != F.col("other_component"))
+        & _sizes_fit(F.col("size"), F.col("other_size"), rule)
     )
+    pair = _pair(F.col("id"), F.col("other_id"))
+    return by_bucket.select(*pair).union(by_shingle.select(*pair)).distinct()
 
 
 def group_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -229,7 +261,7 @@ def group_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> D
     sets = stored(_full_sets(docs, members.select("id").distinct(), rule), "shingles")
     stars = stored(_star_pairs(members, rule), "stars")
     components = connected_components(stored(_confirmed(_nearest(stars), sets, rule), "links"))
-    for pairs in (lambda: _still_apart(stars, components), lambda: _leftover_pairs(members, components, rule)):
+    for pairs in (lambda: _still_apart(stars, components), lambda: _leftover_pairs(members, components, sets, rule)):
         components = _extended(components, stored(_confirmed(pairs(), sets, rule), "links"))
     groups = classes.select("digest", "id").join(components, F.col("id") == F.col("node"), "left").select(
         F.col("digest").alias("_digest"), F.coalesce("component", "id").alias("component_id")

@@ -55,6 +55,22 @@ def test_groups_match_all_pairs(spark):
     assert sorted(map(tuple, got)) == plain_groups(rows)
 
 
+def test_copies_of_one_text_with_many_edits(spark):
+    rng = random.Random(5)
+    base = [f"w{k}" for k in range(140)]
+    # Many copies have too many edits for a link with the text they come from;
+    # some of those have edits in common and so belong together.
+    texts = [edited(base, rng, rng.randrange(1, 9)) for _ in range(150)]
+    texts += [edited(text.split(), rng, 1) for text in texts[:40]]
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = plain_groups(rows)
+    assert 3 < len({row[2] for row in expected}) < 150
+    for rare in (1, 8):
+        got = nd.group_near_duplicates(docs, nd.Similarity(shingle=4, rare=rare)).collect()
+        assert sorted(map(tuple, got)) == expected
+
+
 def test_repeated_and_missing_ids(spark):
     rows = [(1, "a b c d e f", 0), (1, "a b c d e f", 0), (None, "x y z z y x", 0), (None, None, 0), (2, "A b c d e f", 0)]
     got = nd.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, component_id long"), RULE).collect()
