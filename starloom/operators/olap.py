@@ -71,7 +71,9 @@ def union_of_groupings(
     parts = []
     for s in sets:
         gid = sum(1 << (len(dims) - 1 - i) for i, d in enumerate(dims) if d not in s)
-        part = df.groupBy(*s).agg(*measures)
+        part = df.groupBy(*s).agg(*measures, F.count("*").alias("_rows"))
+        # A total over no rows is no group.
+        part = part.where("_rows > 0").drop("_rows")
         part = part.select(
             *[
                 F.col(d) if d in s else F.lit(None).cast(df.schema[d].dataType).alias(d)

@@ -7,14 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    """Positional union of frames with the same column types."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.union(f)
-    return out
-
-
 def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
     """Union aligned by column name; missing columns become NULL."""
     out = frames[0]

@@ -26,20 +26,6 @@ from pyspark.sql import functions as F
 HOUR_MS = 3_600_000
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Equi-join on ``cols`` where NULL matches NULL; keeps the left's columns."""
-    cols = list(cols)
-    renamed = right.select(
-        *[F.col(c).alias(f"_r_{c}") for c in cols],
-        *[F.col(c) for c in right.columns if c not in cols],
-    )
-    cond = [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in cols]
-    out = left.join(renamed, cond, how)
-    return out.drop(*[f"_r_{c}" for c in cols])
-
-
 def _running_sum(
     df: DataFrame,
     by: Sequence[str],

@@ -81,8 +81,8 @@ def event_phases(spark: SparkSession, root: str, marker: str = "Submit Downgrade
     )
 
 
-def plays_between_home_visits(spark: SparkSession, root: str) -> DataFrame:
-    """Mean number of plays per period between a user's Home visits.
+def _plays_per_period(spark: SparkSession, root: str) -> DataFrame:
+    """``userId, period, n``: plays per period between a user's Home visits.
 
     A row's period is the number of the user's Home visits at or after it;
     periods without plays are left out; the open first and last periods
@@ -93,7 +93,20 @@ def plays_between_home_visits(spark: SparkSession, root: str) -> DataFrame:
         events, ["userId"], "ts", _flag(F.col("page") == "Home"), "period"
     )
     periods = with_period.groupBy("userId", "period").agg(F.sum(_flag(is_play())).alias("n"))
-    return periods.where(F.col("n") > 0).agg(F.avg("n").cast("double").alias("mean_plays"))
+    return periods.where(F.col("n") > 0)
+
+
+def plays_between_home_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Mean number of plays per period between Home visits, over all users."""
+    return _plays_per_period(spark, root).agg(F.avg("n").cast("double").alias("mean_plays"))
+
+
+def plays_between_home_visits_by_user(spark: SparkSession, root: str) -> DataFrame:
+    """Periods with plays between Home visits, and the mean plays in them,
+    for each user who played anything."""
+    return _plays_per_period(spark, root).groupBy("userId").agg(
+        F.count("*").alias("periods"), F.avg("n").cast("double").alias("mean_plays")
+    )
 
 
 def pages_never_visited_anonymously(spark: SparkSession, root: str) -> DataFrame:
@@ -176,7 +189,7 @@ SELECT userId, sessionId, itemInSession, ts, page, level,
 FROM activity_log WHERE {_USER_SQL}
 """
 
-PLAYS_BETWEEN_HOME_VISITS_SQL = f"""
+_PLAYS_PER_PERIOD_SQL = f"""
 WITH p AS (
   SELECT userId, page, SUM(CASE WHEN page = 'Home' THEN 1 ELSE 0 END) OVER (
       PARTITION BY userId ORDER BY ts DESC
@@ -184,9 +197,17 @@ WITH p AS (
   FROM activity_log),
 g AS (SELECT userId, period, SUM(CASE WHEN {_PLAYS_SQL} THEN 1 ELSE 0 END) AS n
       FROM p GROUP BY userId, period)
+"""
+
+PLAYS_BETWEEN_HOME_VISITS_SQL = f"""{_PLAYS_PER_PERIOD_SQL}
 SELECT CAST(AVG(n) AS DOUBLE) AS mean_plays FROM g WHERE n > 0
 """
 
+PLAYS_BETWEEN_HOME_VISITS_BY_USER_SQL = f"""{_PLAYS_PER_PERIOD_SQL}
+SELECT userId, COUNT(*) AS periods, CAST(SUM(n) AS DOUBLE) / COUNT(*) AS mean_plays
+FROM g WHERE n > 0 GROUP BY userId
+"""
+
 PAGES_NEVER_VISITED_ANONYMOUSLY_SQL = """
 SELECT DISTINCT page FROM activity_log WHERE page IS NOT NULL
 EXCEPT

@@ -155,7 +155,8 @@ def build_arrivals_star(spark: SparkSession, root: str, out: str) -> dict[str, D
     )
     stored = write_parquet_tables(spark, dims, out)
     write_partitioned(fact, f"{out}/fact_arrivals", ["arrival_year", "arrival_month", "arrival_day"])
-    stored["fact_arrivals"] = spark.read.parquet(f"{out}/fact_arrivals")
+    # With the known schema an empty fact reads back as a table, and fails its check.
+    stored["fact_arrivals"] = spark.read.schema(fact.schema).parquet(f"{out}/fact_arrivals")
     stored["fact_arrivals"] = stored["fact_arrivals"].select(*FACT_COLUMNS)
     rows = check_has_rows(stored).select(
         F.concat(F.lit("has_rows:"), "table_name").alias("check"), "passed"
@@ -168,7 +169,8 @@ def build_arrivals_star(spark: SparkSession, root: str, out: str) -> dict[str, D
     # driver, where each check is logged as passed or failed.
     report = rows.unionByName(keys).collect()
     for r in report:
-        _log.info("arrivals star check %s: %s", r["check"], "passed" if r["passed"] else "FAILED")
+        level = logging.INFO if r["passed"] else logging.WARNING
+        _log.log(level, "arrivals star check %s: %s", r["check"], "passed" if r["passed"] else "FAILED")
     stored["report"] = spark.createDataFrame(report, "check string, passed boolean")
     return stored
 

@@ -4,6 +4,7 @@ month-partitioned trip table loaded by backfill."""
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from starloom.operators.quality import check_has_rows, raise_on_failure
 from starloom.session import scratch_path
 from starloom.sinks.tables import materialize
 
+_log = logging.getLogger(__name__)
+
 TRIP_COLUMNS = (
     "trip_id", "start_time", "end_time", "bikeid", "tripduration", "from_station_id",
     "from_station_name", "to_station_id", "to_station_name", "usertype", "gender", "birthyear",
@@ -70,24 +73,24 @@ def station_traffic(spark: SparkSession, root: str, out: str | None = None) -> D
                        _out(spark, out, "station_traffic"))
 
 
-def _cohort(spark: SparkSession, root: str, cond, extreme, name: str, out: str | None) -> DataFrame:
+def _cohort(spark: SparkSession, root: str, cond, extreme, name: str, table: str, out: str | None) -> DataFrame:
     trips = read_table(spark, root, "bike_trips").where(F.col("birthyear").isNotNull() & cond)
     # The cohort's extreme birth year is a one-value report; it comes back to
     # the driver and is stamped on every row.
     value = trips.agg(extreme("birthyear")).first()[0]
     rows = trips.select(*TRIP_COLUMNS, F.lit(value).cast("int").alias(name))
-    return materialize(rows, _out(spark, out, name.replace("_birthyear", "_riders")))
+    return materialize(rows, _out(spark, out, table))
 
 
 def older_riders(spark: SparkSession, root: str, born_by: int = 1945, out: str | None = None) -> DataFrame:
     """Trips by riders born in (0, ``born_by``], with the oldest birth year."""
     cond = (F.col("birthyear") > 0) & (F.col("birthyear") <= born_by)
-    return _cohort(spark, root, cond, F.min, "oldest_birthyear", out)
+    return _cohort(spark, root, cond, F.min, "oldest_birthyear", "older_riders", out)
 
 
 def younger_riders(spark: SparkSession, root: str, born_after: int = 2000, out: str | None = None) -> DataFrame:
     """Trips by riders born after ``born_after``, with the youngest birth year."""
-    return _cohort(spark, root, F.col("birthyear") > born_after, F.max, "youngest_birthyear", out)
+    return _cohort(spark, root, F.col("birthyear") > born_after, F.max, "youngest_birthyear", "younger_riders", out)
 
 
 def bike_ride_summary_of(trips: DataFrame) -> DataFrame:
@@ -169,7 +172,8 @@ def monthly_trip_backfill(
     return the loaded table (failing if it has no rows)."""
     target = target or scratch_path(spark, "trips_by_month")
     trips = read_table(spark, root, "bike_trips")
-    backfill_months(trips, target, first, last)
+    for month in backfill_months(trips, target, first, last).collect():
+        _log.log(logging.WARNING if month.cleared else logging.INFO, "backfill %s", month.asDict())
     table = spark.read.parquet(target).select(*TRIP_COLUMNS, "year", "month")
     raise_on_failure(check_has_rows({"trips_by_month": table}), "backfill row check")
     return table

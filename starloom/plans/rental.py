@@ -97,9 +97,10 @@ def revenue_by_title_city_month(spark: SparkSession, root: str, require_supplier
     if require_supplier:
         sup = read_table(spark, root, "supplier").select("s_suppkey")
         lines = lines.join(sup, F.col("l_suppkey") == F.col("s_suppkey"), "left_semi")
+    # Customers join the orders, which are fewer and narrower than the lines.
+    orders = orders.join(_customer_cities(spark, root), F.col("o_custkey") == F.col("c_custkey"))
     lines = lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
-    lines = lines.select("l_partkey", "o_custkey", F.month("o_orderdate").alias("month"), "amount")
-    lines = lines.join(_customer_cities(spark, root), F.col("o_custkey") == F.col("c_custkey"))
+    lines = lines.select("l_partkey", "city", F.month("o_orderdate").alias("month"), "amount")
     lines = lines.join(parts, F.col("l_partkey") == F.col("p_partkey"))
     return lines.groupBy("title", "city", "month").agg(_revenue())
 
@@ -177,8 +178,7 @@ def build_sales_star(
     fact = (
         read_table(spark, root, "lineitem")
         .select("l_orderkey", "l_partkey", "l_suppkey", "l_extendedprice")
-        .join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
-        .join(cust_keys, F.col("o_custkey") == F.col("c_custkey"))
+        .join(orders.join(cust_keys, F.col("o_custkey") == F.col("c_custkey")), F.col("l_orderkey") == F.col("o_orderkey"))
         .join(item_keys, F.col("l_partkey") == F.col("p_partkey"))
         .join(store_keys, F.col("l_suppkey") == F.col("s_suppkey"))
         .select(
@@ -258,11 +258,13 @@ def denormalized_order_lines(spark: SparkSession, root: str) -> DataFrame:
     regions = read_dimension(spark, root, "region")
     parts = read_table(spark, root, "part").select("p_partkey", "p_name")
     lines = read_table(spark, root, "lineitem").select("l_orderkey", "l_partkey", "l_extendedprice")
-    return (
-        lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
-        .join(cust, F.col("o_custkey") == F.col("c_custkey"))
+    placed = (
+        orders.join(cust, F.col("o_custkey") == F.col("c_custkey"))
         .join(nations, F.col("c_nationkey") == F.col("n_nationkey"))
         .join(regions, F.col("n_regionkey") == F.col("r_regionkey"))
+    )
+    return (
+        lines.join(placed, F.col("l_orderkey") == F.col("o_orderkey"))
         .join(parts, F.col("l_partkey") == F.col("p_partkey"))
         .select(
             F.col("l_orderkey").alias("order_key"),

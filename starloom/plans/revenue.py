@@ -41,9 +41,10 @@ def _supplier_nations(spark: SparkSession, root: str, with_region: bool = False)
     return out
 
 
-def revenue_cube_facts(spark: SparkSession, root: str) -> DataFrame:
+def revenue_cube_facts(spark: SparkSession, root: str, with_region: bool = False) -> DataFrame:
     """Revenue per (order month, supplier nation), one row per (month,
-    supplier) summed before the supplier join.
+    supplier) summed before the supplier join; ``with_region`` adds the
+    nation's region.
 
     Summing lines per (month, supplier) first means the join to suppliers
     (which grow with the data and are shuffled when too large to broadcast)
@@ -56,9 +57,10 @@ def revenue_cube_facts(spark: SparkSession, root: str) -> DataFrame:
         F.sum("amount").alias("amount")
     )
     joined = per_supplier.join(
-        _supplier_nations(spark, root), F.col("l_suppkey") == F.col("s_suppkey")
+        _supplier_nations(spark, root, with_region), F.col("l_suppkey") == F.col("s_suppkey")
     )
-    return joined.select("month", F.col("n_name").alias("nation"), "amount")
+    region = [F.col("r_name").alias("region")] if with_region else []
+    return joined.select("month", F.col("n_name").alias("nation"), *region, "amount")
 
 
 def revenue_cube(spark: SparkSession, root: str) -> DataFrame:
@@ -71,6 +73,19 @@ def revenue_cube(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def revenue_cube_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue by order month and supplier region and nation, with every
+    subtotal that keeps a nation under its region; ``grouping_id`` = 4 x
+    (region summed away) + 2 x (nation) + (month)."""
+    facts = revenue_cube_facts(spark, root, with_region=True)
+    places = [[], ["region"], ["region", "nation"]]
+    sets = [place + month for place in places for month in ([], ["month"])]
+    revenue = F.sum("amount").cast("decimal(38,2)").alias("revenue")
+    return olap.grouping_sets(facts, sets, ["region", "nation", "month"], [revenue]).select(
+        "region", "nation", "month", "grouping_id", "revenue"
+    )
+
+
 def revenue_grouping_sets(spark: SparkSession, root: str) -> DataFrame:
     """Total, by month, by nation and by both, in one pass."""
     facts = revenue_cube_facts(spark, root)
@@ -239,3 +254,14 @@ SELECT day, rating, district, CAST(SUM(amount) AS DECIMAL(18,2)) AS revenue
 FROM ({_rental_facts_sql("s.s_name AS district", "")}) f
 GROUP BY day, rating, district
 """
+
+REVENUE_CUBE_BY_REGION_SQL = """
+SELECT r_name AS region, n_name AS nation, CAST(month(o_orderdate) AS INTEGER) AS month,
+       CAST(GROUPING(r_name, n_name, month(o_orderdate)) AS INTEGER) AS grouping_id,
+       CAST(SUM(CAST(l_extendedprice AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS revenue
+FROM lineitem JOIN orders ON l_orderkey = o_orderkey JOIN supplier ON l_suppkey = s_suppkey
+JOIN nation ON s_nationkey = n_nationkey JOIN region ON n_regionkey = r_regionkey
+GROUP BY GROUPING SETS ((), (month(o_orderdate)), (r_name), (r_name, month(o_orderdate)),
+                        (r_name, n_name), (r_name, n_name, month(o_orderdate)))
+HAVING COUNT(*) > 0
+"""

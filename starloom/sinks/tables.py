@@ -65,8 +65,3 @@ def write_database(df: DataFrame, url: str, table: str, mode: str = "append",
                    properties: Mapping[str, str] | None = None) -> None:
     """Write rows to a relational table over JDBC, one connection per task."""
     df.write.jdbc(url, table, mode=mode, properties=dict(properties or {}))
-
-
-def select_in_order(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Project to a target's column order, for positional inserts."""
-    return df.select(*columns)

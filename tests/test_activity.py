@@ -13,6 +13,7 @@ CASES = [
     (activity.running_play_count, activity.RUNNING_PLAY_COUNT_SQL),
     (activity.event_phases, activity.EVENT_PHASES_SQL),
     (activity.plays_between_home_visits, activity.PLAYS_BETWEEN_HOME_VISITS_SQL),
+    (activity.plays_between_home_visits_by_user, activity.PLAYS_BETWEEN_HOME_VISITS_BY_USER_SQL),
     (activity.pages_never_visited_anonymously, activity.PAGES_NEVER_VISITED_ANONYMOUSLY_SQL),
     (activity.activity_log_profile, activity.ACTIVITY_LOG_PROFILE_SQL),
     (activity.plays_per_hour, activity.PLAYS_PER_HOUR_SQL),

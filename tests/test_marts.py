@@ -112,3 +112,12 @@ def test_arrivals_star_report(spark, sf_small, scratch):
     star = arrivals.build_arrivals_star(spark, sf_small, f"{scratch}/star")
     report = {r.check: r.passed for r in star["report"].collect()}
     assert len(report) == 13 and all(report.values())
+
+
+def test_arrivals_star_reports_an_empty_fact(spark, sf_small, scratch, monkeypatch, caplog):
+    none = arrivals.arrivals_fact(spark, sf_small).limit(0)
+    monkeypatch.setattr(arrivals, "arrivals_fact", lambda *_: none)
+    star = arrivals.build_arrivals_star(spark, sf_small, f"{scratch}/star")
+    failed = [r.check for r in star["report"].collect() if not r.passed]
+    assert failed == ["has_rows:fact_arrivals"]
+    assert "has_rows:fact_arrivals: FAILED" in caplog.text

@@ -8,6 +8,7 @@ from tests.conftest import assert_same_rows
 CASES = [
     (revenue.revenue_cube, revenue.REVENUE_CUBE_SQL),
     (revenue.revenue_grouping_sets, revenue.REVENUE_GROUPING_SETS_SQL),
+    (revenue.revenue_cube_by_region, revenue.REVENUE_CUBE_BY_REGION_SQL),
     (revenue.revenue_cells, revenue.REVENUE_CELLS_SQL),
     (revenue.revenue_slice, revenue.REVENUE_SLICE_SQL),
     (revenue.revenue_dice, revenue.REVENUE_DICE_SQL),
