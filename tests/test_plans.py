@@ -1,6 +1,8 @@
 """Plan shapes: filters reach the scan, scans read only needed columns,
 fixed tables are broadcast, and no job evaluates Python per row."""
 
+import re
+
 import pytest
 
 from starloom.plans import activity, arrivals, music, query_tables, rental, revenue, ssb, weblogs
@@ -34,8 +36,10 @@ def test_user_running_counts_use_time_buckets(spark, sf_small, capsys):
     windows = [line for line in plan.splitlines() if "Window [" in line]
     row_level = [w for w in windows if "_w" in w and "_tot" not in w]
     assert row_level and all("_bucket" in w for w in row_level)
-    # The log's rows are shuffled once, on (user, bucket).
-    assert plan.count("Exchange hashpartitioning(userId") <= 3
+    # The log's rows are shuffled once, on (user, bucket); the other two
+    # shuffles move counts per bucket.
+    shuffles = re.findall(r"hashpartitioning\((_k0#[^)]*)", plan)
+    assert sorted("_bucket" in keys for keys in shuffles) == [False, True, True]
 
 
 JOBS = [
