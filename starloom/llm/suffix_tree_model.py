@@ -3,12 +3,15 @@
 The tree predicts each character from the ones before it. It keeps contexts
 of different lengths: those that are frequent enough and whose next-character
 distribution diverges from that of the shorter context. A character is
-predicted by the longest kept context, smoothed with the shorter ones. At
-most ``max_depth / least_share`` contexts can be frequent enough, so the tree
-stays small at any size of the corpus, and it travels to the workers whole.
-
-Word counts grow with the corpus. The most frequent words travel with the
-tree; all others are counted and looked up by a shuffled join.
+predicted by the longest kept context, smoothed with the shorter ones. Both
+limits are absolute, so a context that a corpus keeps stays when the corpus
+grows, and new ones join it.
+
+Tree and word counts grow with the corpus. The levels of short contexts travel
+to the workers. Longer ones are grown where the codes that share their last
+characters lie, and give a table with the prediction of every code. The most
+frequent codes and words travel to the workers that score; all others are
+looked up by a shuffled join.
 """
 
 from __future__ import annotations
@@ -30,22 +33,30 @@ from starloom.llm.word_arrays import LOWER, NOT_SPACE, Texts, Words, slices, spl
 END = 10
 #: Hash that stands for the end of a text among the words.
 END_WORD = -1
+#: Longest contexts of the levels that travel to the workers.
+SHORT = 3
+#: Codes whose longer contexts are grown at once; a larger group is grown alone.
+GROWN_CODES = 1_000_000
+#: What a counted or looked-up key is.
+CODE, WORD, HELD_OUT_CODE, WHOLE_TEXT = range(4)
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """Limits of the tree.
 
-    ``least_share`` is the share of all characters a context must precede,
-    ``least_gain`` the information, in bits per character of the corpus, that
-    it must add to the shorter context. ``carried_words`` words travel with
-    the tree.
+    ``least_count`` is the number of characters a context must precede,
+    ``least_gain`` the information, in bits over all of them, that it must add
+    to the shorter context. A code of 8 bytes holds contexts of up to 7.
+    ``carried_words`` words and at most ``carried_codes`` codes travel to the
+    workers that score.
     """
 
-    max_depth: int = 6
-    least_share: float = 1e-5
-    least_gain: float = 2e-7
+    max_depth: int = 7
+    least_count: int = 8
+    least_gain: float = 8.0
     carried_words: int = 1 << 17
+    carried_codes: int = 1 << 22
 
 
 class Level(NamedTuple):
@@ -92,32 +103,37 @@ def _merge(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _count(docs: DataFrame, depth: int) -> DataFrame:
-    """``kind, key, n``: counts of character codes (0) and words (1) in the
-    documents that are not held out."""
+    """``kind, key, n``: counts of character codes and words in the documents
+    that are not held out, and of codes in those that are."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[list[tuple[np.ndarray, np.ndarray]]] = [[], []]
+        held: list[list[tuple[np.ndarray, np.ndarray]]] = [[], [], []]
 
         def emit(kind: int) -> pa.RecordBatch:
             keys, counts = _merge(*(np.concatenate(x) for x in zip(*held[kind])))
             held[kind] = []
             return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)), pa.array(counts)], ["kind", "key", "n"])
 
+        def shrink() -> Iterator[pa.RecordBatch]:
+            for kind in (CODE, WORD, HELD_OUT_CODE):
+                if sum(len(k) for k, _ in held[kind]) > 4_000_000:
+                    keys, counts = _merge(*(np.concatenate(x) for x in zip(*held[kind])))
+                    held[kind] = [(keys, counts)]
+                    if len(keys) > 2_000_000:
+                        yield emit(kind)
+
+        ends = np.array([END_WORD], np.int64).view(np.uint64)
         for batch in batches:
-            chosen = pa.array([not is_held_out(i) for i in batch.column(0).to_pylist()])
-            for part in slices(batch.column(1).filter(chosen)):
-                words = split_words(part, NOT_SPACE)
-                ends = np.array([END_WORD], np.int64).view(np.uint64)
-                held[0].append(np.unique(contexts(part, words, depth)[0], return_counts=True))
-                held[1].append(np.unique(words.hash, return_counts=True))
-                held[1].append((ends, np.array([len(part.offsets) - 1])))
-                for kind in (0, 1):
-                    if sum(len(k) for k, _ in held[kind]) > 4_000_000:
-                        keys, counts = _merge(*(np.concatenate(x) for x in zip(*held[kind])))
-                        held[kind] = [(keys, counts)]
-                        if len(keys) > 2_000_000:
-                            yield emit(kind)
-        for kind in (0, 1):
+            held_out = np.array([is_held_out(i) for i in batch.column(0).to_pylist()], bool)
+            for kind, chosen in ((CODE, ~held_out), (HELD_OUT_CODE, held_out)):
+                for part in slices(batch.column(1).filter(pa.array(chosen))):
+                    words = split_words(part, NOT_SPACE)
+                    held[kind].append(np.unique(contexts(part, words, depth)[0], return_counts=True))
+                    if kind == CODE:
+                        held[WORD].append(np.unique(words.hash, return_counts=True))
+                        held[WORD].append((ends, np.array([len(part.offsets) - 1])))
+                    yield from shrink()
+        for kind in (CODE, WORD, HELD_OUT_CODE):
             if held[kind]:
                 yield emit(kind)
 
@@ -126,15 +142,15 @@ def _count(docs: DataFrame, depth: int) -> DataFrame:
 
 
 def grow_tree(codes: DataFrame, settings: TreeSettings) -> list[Level]:
-    """Levels of kept contexts, shortest first, from counted codes."""
-    total = codes.agg(F.sum("n")).first()[0] or 0
+    """Levels of kept contexts of up to ``SHORT`` characters, shortest first,
+    from counted codes."""
     levels: list[Level] = []
-    for length in range(settings.max_depth + 1):
+    for length in range(min(settings.max_depth, SHORT) + 1):
         mask = (1 << 8 * (length + 1)) - 1
         grams = codes.groupBy(F.col("key").bitwiseAND(F.lit(mask).cast("long")).alias("key")).agg(F.sum("n").alias("n"))
         if length:
             context = F.shiftright("key", 8).alias("context")
-            frequent = grams.groupBy(context).agg(F.sum("n").alias("all")).where(F.col("all") >= settings.least_share * total)
+            frequent = grams.groupBy(context).agg(F.sum("n").alias("all")).where(F.col("all") >= settings.least_count)
             grams = grams.withColumn("context", context).join(frequent.select("context"), "context").select("key", "n")
         rows = grams.toArrow()
         order = np.argsort(rows.column("key").to_numpy())
@@ -142,11 +158,71 @@ def grow_tree(codes: DataFrame, settings: TreeSettings) -> list[Level]:
         counts = rows.column("n").to_numpy()[order].astype(float)
         if length and not len(keys):
             break
-        levels.append(_level(keys, counts, levels, total, settings))
+        levels.append(_level(keys, counts, levels, settings))
+    return levels
+
+
+def extend_tree(codes: np.ndarray, counts: np.ndarray, levels: list[Level], settings: TreeSettings) -> list[Level]:
+    """``levels`` and those of longer contexts, from all codes that share the
+    ``SHORT`` characters before the last one."""
+    levels = list(levels)
+    for length in range(len(levels), settings.max_depth + 1):
+        keys, sums = _merge(codes & np.uint64((1 << 8 * (length + 1)) - 1), counts)
+        _, group = np.unique(keys >> np.uint64(8), return_inverse=True)
+        frequent = (np.bincount(group, sums) >= settings.least_count)[group]
+        if not frequent.any():
+            break
+        levels.append(_level(keys[frequent], sums[frequent], levels, settings))
     return levels
 
 
-def _level(keys: np.ndarray, counts: np.ndarray, shorter: list[Level], total: int, settings: TreeSettings) -> Level:
+def predict_codes(counted: DataFrame, levels: list[Level], settings: TreeSettings) -> DataFrame:
+    """``key, seen, log10`` of every code in the texts: how often it occurs and
+    the probability of its character after its longest kept context."""
+    short = counted.sparkSession.sparkContext.broadcast(levels)
+
+    def grown(keys: np.ndarray, kinds: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        codes, place = np.unique(keys, return_inverse=True)
+        learned = np.bincount(place, counts * (kinds == CODE), len(codes))
+        own = extend_tree(codes[learned > 0], learned[learned > 0], short.value, settings)
+        seen = np.bincount(place, counts, len(codes)).astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(seen), pa.array(predict(codes, own))], ["key", "seen", "log10"])
+
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[list[np.ndarray]] = []
+        size, enough = 0, GROWN_CODES
+        for batch in batches:
+            held.append([batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy(), batch.column(2).to_numpy()])
+            size += len(batch)
+            if size >= enough:
+                columns = [np.concatenate(x) for x in zip(*held)]
+                group = columns[0] >> np.uint64(8) & np.uint64((1 << 8 * SHORT) - 1)
+                cut = int(np.argmax(group == group[-1]))  # the last group may go on
+                if cut:
+                    yield grown(*(x[:cut] for x in columns))
+                held, size = [[x[cut:] for x in columns]], size - cut
+                enough = max(GROWN_CODES, 2 * size)
+        if size:
+            yield grown(*(np.concatenate(x) for x in zip(*held)))
+
+    group = F.shiftrightunsigned("key", 8).bitwiseAND(F.lit((1 << 8 * SHORT) - 1).cast("long"))
+    codes = counted.where(F.col("kind") != WORD).select("key", "kind", "n", group.alias("group"))
+    return codes.repartition("group").sortWithinPartitions("group").drop("group").mapInArrow(grow, "key long, seen long, log10 double")
+
+
+def _split_frequent(predicted: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """The most frequent codes, at most ``most``, and all others."""
+    size = F.floor(8 * F.log2("seen"))
+    least, count = 1 << 30, 0
+    for row in sorted(predicted.groupBy(size.alias("size")).count().collect(), reverse=True):
+        count += row["count"]
+        if count > most:
+            break
+        least = row["size"]
+    return predicted.where(size >= least), predicted.where(size < least)
+
+
+def _level(keys: np.ndarray, counts: np.ndarray, shorter: list[Level], settings: TreeSettings) -> Level:
     if not shorter:  # every byte, also the unseen ones
         all_counts = np.full(256, 0.5)
         all_counts[keys.astype(np.int64)] += counts
@@ -156,7 +232,7 @@ def _level(keys: np.ndarray, counts: np.ndarray, shorter: list[Level], total: in
     sums, kinds = np.bincount(group, counts), np.bincount(group)
     before = 10 ** predict(keys, shorter)
     gain = np.bincount(group, counts * np.log2(counts / sums[group] / before))
-    kept = gain >= settings.least_gain * total
+    kept = gain >= settings.least_gain
     chosen = kept[group]
     smoothed = (counts + kinds[group] * before) / (sums + kinds)[group]
     return Level(keys[chosen], np.log10(smoothed[chosen]), context[kept], np.log10(kinds / (sums + kinds))[kept])
@@ -196,17 +272,21 @@ def score_texts(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> Dat
     text are learned each time but reported once.
     """
     counted = stored(_count(docs, settings.max_depth), "counts")
-    levels = grow_tree(counted.where("kind = 0").select("key", "n"), settings)
-    word_counts = counted.where("kind = 1").select("key", "n")
+    levels = grow_tree(counted.where(F.col("kind") == CODE).select("key", "n"), settings)
+    frequent_codes, other_codes = _split_frequent(stored(predict_codes(counted, levels, settings), "predictions"), settings.carried_codes)
+    word_counts = counted.where(F.col("kind") == WORD).select("key", "n")
     tokens, distinct = word_counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     carried = word_counts.orderBy(F.desc("n"), "key").limit(settings.carried_words).toArrow()
     order = np.argsort(carried.column("key").to_numpy().view(np.uint64))
     known = carried.column("key").to_numpy().view(np.uint64)[order], carried.column("n").to_numpy()[order]
     floor = tokens + 0.5 * (distinct + 1)
-    model = docs.sparkSession.sparkContext.broadcast((levels, known))
+    carried = frequent_codes.select("key", "log10").toArrow()
+    codes = carried.column("key").to_numpy().view(np.uint64)
+    order = np.argsort(codes)
+    model = docs.sparkSession.sparkContext.broadcast(((codes[order], carried.column("log10").to_numpy()[order]), known))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels, (frequent, times) = model.value
+        (predicted, log10), (frequent, times) = model.value
         ends = int(times[frequent == np.uint64((1 << 64) - 1)].sum()) if len(times) else 0
         for batch in batches:
             ids, texts = batch.column(0), batch.column(1)
@@ -215,35 +295,42 @@ def score_texts(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> Dat
                 count = len(part.offsets) - 1
                 codes, row = contexts(part, words, settings.max_depth)
                 unique, inverse = np.unique(codes, return_inverse=True)
-                scores = np.bincount(row, predict(unique, levels)[inverse], count)
+                at, found = _find(predicted, unique) if len(predicted) else (inverse[:0], np.zeros(len(unique), bool))
+                value = np.zeros(len(unique))
+                value[found] = log10[at[found]] if len(predicted) else 0
+                scores = np.bincount(row, value[inverse], count)
+                open_ = ~found[inverse]
                 at, here = _find(frequent, words.hash) if len(frequent) else (words.row, np.zeros(len(words.row), bool))
                 base = np.bincount(words.row[here], np.log10((times[at[here]] + 0.5) / floor), count) + np.log10((ends + 0.5) / floor)
                 n_known = np.bincount(words.row[here], minlength=count) + (ends > 0)
                 own = pa.array([zlib.crc32(part.data[a:b]) for a, b in zip(part.offsets[:-1], part.offsets[1:])], pa.int64())
                 doc = ids.slice(part.first, count)
                 n = np.diff(words.bounds) + 1
-                empty = pa.nulls(count, pa.int64())
-                yield pa.RecordBatch.from_arrays([doc, own, empty, pa.array(n), pa.array(n_known), pa.array(base), pa.array(scores)], names)
-                rest = pa.array(words.row[~here])
-                nothing = pa.nulls(len(rest), pa.float64())
-                word = pa.array(words.hash[~here].view(np.int64))
-                yield pa.RecordBatch.from_arrays([doc.take(rest), own.take(rest), word, pa.nulls(len(rest), pa.int64()), pa.nulls(len(rest), pa.int64()), nothing, nothing], names)
-
-    names = ["doc_id", "text_sum", "word", "n", "known", "base", "score"]
+                whole = pa.array(np.full(count, WHOLE_TEXT, np.int32))
+                # Whole texts are looked up, too; a key of their own spreads them.
+                spread = pa.array(own.to_numpy() + np.arange(count))
+                yield pa.RecordBatch.from_arrays([doc, own, whole, spread, pa.array(n), pa.array(n_known), pa.array(base), pa.array(scores)], names)
+                for kind, rows, keys in ((WORD, words.row[~here], words.hash[~here]), (CODE, row[open_], codes[open_])):
+                    rest = pa.array(rows)
+                    kinds, none, nothing = pa.array(np.full(len(rows), kind, np.int32)), pa.nulls(len(rows), pa.int64()), pa.nulls(len(rows), pa.float64())
+                    yield pa.RecordBatch.from_arrays([doc.take(rest), own.take(rest), kinds, pa.array(keys.view(np.int64)), none, none, nothing, nothing], names)
+
+    names = ["doc_id", "text_sum", "kind", "key", "n", "known", "base", "score"]
     parts = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        score, "doc_id long, text_sum long, word long, n long, known long, base double, score double"
+        score, "doc_id long, text_sum long, kind int, key long, n long, known long, base double, score double"
+    )
+    values = word_counts.select(F.lit(WORD).alias("kind"), "key", F.col("n").cast("double").alias("value")).union(
+        other_codes.select(F.lit(CODE), "key", "log10")
     )
-    # Rows of whole texts have no word; a key of their own spreads them.
-    lookup = F.coalesce("word", F.xxhash64("doc_id", "text_sum"))
-    is_word = F.col("word").isNotNull()
-    found = parts.withColumn("_key", lookup).join(word_counts.toDF("_key", "_n"), "_key", "left")
-    rare = F.when(is_word, F.log10((F.coalesce("_n", F.lit(0)) + 0.5) / F.lit(float(floor))))
+    found = parts.join(values, ["kind", "key"], "left")
+    is_word, is_code = F.col("kind") == WORD, F.col("kind") == CODE
+    rare = F.when(is_word, F.log10((F.coalesce("value", F.lit(0.0)) + 0.5) / F.lit(float(floor))))
     copies = F.count("n")
     summed = found.groupBy("doc_id", "text_sum").agg(
         (F.sum("n") / copies).cast("long").alias("n_tokens"),
-        ((F.sum("known") + F.count(F.when(is_word, F.col("_n")))) / copies).cast("long").alias("n_known"),
+        ((F.sum("known") + F.count(F.when(is_word, F.col("value")))) / copies).cast("long").alias("n_known"),
         ((F.sum("base") + F.coalesce(F.sum(rare), F.lit(0.0))) / copies).alias("base_score"),
-        (F.sum("score") / copies).alias("score"),
+        ((F.sum("score") + F.coalesce(F.sum(F.when(is_code, F.col("value"))), F.lit(0.0))) / copies).alias("score"),
     )
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
     return summed.select(

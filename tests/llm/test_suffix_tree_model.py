@@ -62,3 +62,31 @@ def test_next_characters_sum_to_one(spark):
     for before in (b"ab ab", b"zzzz", b"\n\n\n"):
         code = np.uint64(int.from_bytes(before, "big") << 8)
         assert abs((10 ** model.predict(code | np.arange(256, dtype=np.uint64), levels)).sum() - 1) < 1e-6
+
+
+def test_a_growing_corpus_keeps_its_contexts(spark):
+    import numpy as np
+
+    def kept(docs):
+        settings = model.TreeSettings()
+        counted = model._count(docs, settings.max_depth).where("kind = 0").select("key", "n")
+        levels = model.grow_tree(counted, settings)
+        rows = counted.toArrow()
+        last = rows["key"].to_numpy().view(np.uint64)
+        own = last >> np.uint64(8) & np.uint64(0xFFFFFF) == int.from_bytes(b"qua", "big")
+        return {int(c) for x in model.extend_tree(last[own], rows["n"].to_numpy()[own], levels, settings)[4:] for c in x.contexts}
+
+    rng = random.Random(3)
+    own = [(i, "aqua equal quartz squad quarrel aquatic " * 3) for i in range(20)]
+    others = [(i, " ".join("".join(rng.choices("bcdefghi", k=6)) for _ in range(4000))) for i in range(100, 200)]
+    small = kept(spark.createDataFrame(own, "doc_id long, text string"))
+    assert small and small <= kept(spark.createDataFrame(own + others, "doc_id long, text string"))
+
+
+def test_looked_up_codes_score_like_carried_ones(spark):
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.choices(["one", "two", "three's", "\u00e9t\u00e9", f"w{i}"], k=60))) for i in range(80)] + [(None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = [{r.doc_id: r.score for r in model.score_texts(docs, model.TreeSettings(carried_codes=n)).collect()} for n in (1 << 22, 100, 0)]
+    for other in scores[1:]:
+        assert other.keys() == scores[0].keys() and all(math.isclose(other[k], v, rel_tol=1e-9) for k, v in scores[0].items())
