@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.catalog import read_table
 from starloom.llm.contamination import find_contamination
@@ -25,9 +26,15 @@ def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each near-duplicate group."""
-    kept = group_near_duplicates(docs).where("kept and component_id is not null").select("doc_id")
-    return docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each near-duplicate group, that with the smallest id.
+
+    Rows are told apart by their place in the order of ids, so rows without
+    an id, or with that of another text, are lost only as near-duplicates.
+    """
+    ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    rows = stored(ordered.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    kept = group_near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).where("kept")
+    return rows.join(kept.select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
