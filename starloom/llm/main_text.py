@@ -25,13 +25,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr img".split()
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr img "
+    "math semantics mrow mi mn mo ms mtext mspace mfrac msqrt mroot msub msup msubsup munder mover munderover mmultiscripts mprescripts "
+    "mstyle merror mpadded mphantom mfenced menclose maction mtable mtr mlabeledtr mtd".split()
 )
+#: Inline elements that part the words around them.
+SPACED = frozenset("br mtr mtd".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never text of the page.
-SILENT = frozenset("script style noscript template svg math iframe object head title textarea select option button canvas video audio".split())
+SILENT = frozenset("script style noscript template svg iframe object head title textarea select button canvas video audio annotation annotation-xml".split())
 #: A new one of these ends an open one of the same name.
-SIBLINGS = frozenset("p li dt dd tr td th option".split())
+SIBLINGS = frozenset("p li dt dd tr td th".split())
+#: Suggestions of form fields; their text is form content.
+SUGGESTIONS = frozenset("datalist option optgroup".split())
 
 #: Containers of page furniture and of articles, as tags and class words.
 FURNITURE = (
@@ -54,6 +60,8 @@ WIDTH = PATH_SIZE + WORD_SIZE
 @lru_cache(maxsize=4096)
 def _names(tag: str, attributes: str) -> tuple[str, ...]:
     """An element's tag and the words of its class, id and role."""
+    if tag in SUGGESTIONS:
+        return ("form",)
     if _HIDDEN.search(attributes):
         return (tag, "#hidden")
     words = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
@@ -89,7 +97,7 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
                 at = end.end() if end else length
             continue
         if name in INLINE:
-            if name == "br":
+            if name in SPACED:
                 parts.append(" ")
             continue
         yield from close()
@@ -98,7 +106,8 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
             if depth is not None:
                 del stack[depth:]
         elif name not in VOID and not tag[3].endswith("/"):
-            if name in SIBLINGS and stack and stack[-1][0] == name:
+            # An option holds text only, so any new block ends it.
+            if stack and (stack[-1][0] == "option" or name in SIBLINGS and stack[-1][0] == name):
                 stack.pop()
             stack.append((name, _names(name, tag[3])))
         path = tuple(word for _, names in stack for word in names)

@@ -56,6 +56,13 @@ def test_pages(spark):
     assert main_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_suggestions_and_formulas(spark):
+    page = """<body><div class="search"><input list="s"><datalist id="s"><option value="a">Apples<option>Pears</datalist></div>
+<article><h1>Squares</h1><p>We know that <math><mi>x</mi><mo>=</mo><msup><mi>y</mi><mn>2</mn></msup></math> holds here.</p><p>It ends.</p></article></body>"""
+    pages = spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")
+    assert [r.text for r in main_text.extract_main_text(pages).collect()] == ["Squares\nWe know that x=y2 holds here.\nIt ends."]
+
+
 def test_articles_of_the_tables_pages(spark, sf_small):
     pages = spark.read.parquet(f"{sf_small}/pages.parquet")
     inside = {r.page_id: re.search(r"<article>(.*?)</article>", r.html, re.S)[1] for r in pages.collect()}
