@@ -78,22 +78,29 @@ def _complementary_parts(parts: DataFrame, scope: int) -> DataFrame:
     """Weak spans with a part of another role at most ``scope`` code points
     away: ``_doc, _hash, linked``.
 
-    Documents are divided into cells as wide as the scope. For each cell and
-    role only the first start and last end are kept, which is all that a
-    neighbouring cell needs, so a weak span meets at most a few rows however
+    Documents are divided into cells as wide as the scope, and a part lies in
+    every cell from its start to its end. For each cell and role only the
+    first start and last end are kept, which is all that a neighbouring cell
+    needs, so a weak span meets a few rows for each of its own cells however
     many parts its document has.
     """
+
+    def cell(position: str) -> Column:
+        return F.floor(F.col(position) / scope)
+
     rows = (
         parts.where(F.exists("spans", lambda s: s["rank"].isin([i for i, p in enumerate(PATTERNS) if p.weak])))
         .select("_doc", "_hash", F.explode("spans").alias("span"))
-        .withColumns({"cell": F.floor(F.col("span.start") / scope), "role": _role(F.col("span.rank"))})
+        .withColumn("role", _role(F.col("span.rank")))
     )
-    extents = rows.groupBy("_doc", "_hash", "cell", "role").agg(
-        F.min("span.start").alias("first"), F.max("span.end").alias("last")
+    extents = (
+        rows.withColumn("cell", F.explode(F.sequence(cell("span.start"), cell("span.end"))))
+        .groupBy("_doc", "_hash", "cell", "role")
+        .agg(F.min("span.start").alias("first"), F.max("span.end").alias("last"))
     )
     weak = (
         rows.where(_role(F.col("span.rank"), weak_only=True).isNotNull())
-        .withColumn("near", F.explode(F.array(*[F.col("cell") + d for d in (-1, 0, 1)])))
+        .withColumn("near", F.explode(F.sequence(cell("span.start") - 1, cell("span.end") + 1)))
         .select("_doc", "_hash", "span", F.col("role").alias("own"), F.col("near").alias("cell"))
     )
     complements = ((F.col("own") == "secret") | (F.col("role") == "secret")) & (F.col("own") != F.col("role"))

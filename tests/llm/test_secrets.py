@@ -49,6 +49,21 @@ def test_weak_parts_need_a_complement_in_scope(spark):
     assert found == [(0, []), (1, ["account", "opaque"]), (1, ["account", "opaque"]), (2, []), (3, []), (4, ["endpoint", "assign"])]
 
 
+def test_parts_next_to_long_ones_are_linked(spark):
+    long = "x" * 700
+    texts = [
+        f"token={long}\nhost: db.example.org",
+        f"host: {long}\npassword: hunter22",
+        f"token={long}{'. ' * 151}host: db.example.org",
+        f"login: {long}\n{'Qw3+' * 10}",
+    ]
+    texts += [" " * k + t for t in texts for k in (100, 200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [secrets.PATTERNS[s.rank].kind for s in r.spans] for r in secrets.scan_secrets(docs).collect()}
+    want = [["assign", "endpoint"], ["endpoint", "assign"], ["assign"], ["account", "opaque"]]
+    assert found == dict(enumerate(want + [w for w in want for _ in range(2)]))
+
+
 def test_redaction_masks_findings_only(spark):
     rows = [(1, "é token=abcdef123 end", 21), (2, "clean", 5), (3, None, None)]
     out = secrets.redact_secrets(spark.createDataFrame(rows, "doc_id long, text string, n_chars long")).collect()
