@@ -28,8 +28,8 @@ class WordCachingEncoder:
     """Encodes texts with a tokenizer file of the ``tokenizers`` library.
 
     ``spaces`` tells whether the vocabulary keeps white space (a word's ids
-    then include the space before it) or drops it. Strings that look like
-    special tokens are encoded as ordinary text.
+    then include the space before it) or drops it. The names of
+    special tokens get the ids of these tokens, as the library does.
     """
 
     def __init__(self, path: str, spaces: bool) -> None:
@@ -37,7 +37,6 @@ class WordCachingEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.spaces = spaces
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}

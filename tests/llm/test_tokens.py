@@ -17,15 +17,13 @@ BYTES, WORDS = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe
 
 def odd_texts(count=400):
     rng = random.Random(2)
-    bits = [" ", "  ", "\n", "\t", "\x1c", "\x85", " ", "it's", "Word", "word", "42", "é", "é", "😀", "...", "<|endoftext|>", "Σ", "ΑΣ"]
+    bits = [" ", "  ", "\n", "\t", "\x1c", "\x85", " ", "it's", "Word", "word", "42", "é", "é", "😀", "...", "<|endoftext|>", "<|startoftext|>", "Σ", "ΑΣ"]
     return ["", " ", "a", " a b ", *("".join(rng.choices(bits, k=rng.randint(1, 25))) for _ in range(count))]
 
 
 @lru_cache
 def plain_tokenizer(path):
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(path)
 
 
 def plain_ids(path, text):
@@ -40,6 +38,12 @@ def test_word_by_word_ids_equal_whole_text_ids(path, spaces):
     assert [np.frombuffer(x, own.dtype).tolist() for x in own.encode(texts)] == want
 
 
+def test_names_of_special_tokens_get_their_ids():
+    own = WordCachingEncoder(BYTES, True)
+    (ids,) = own.encode(["a <|endoftext|> b"])
+    assert np.frombuffer(ids, own.dtype).tolist() == [64, 220, 50256, 275]
+
+
 def test_elias_fano_selects_every_value():
     rng = np.random.default_rng(4)
     for size in (1, 2, 700, 20_000):
