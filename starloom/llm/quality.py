@@ -1,7 +1,8 @@
 """Quality rules: repetition counts and divergence from language references.
 
 Every document gets two histograms: the classes of its characters and the
-occurrences of very common words. The same histograms, averaged over all
+occurrences of its language's common words, which are those that most
+documents of the language hold. The same histograms, averaged over all
 documents of a language, are that language's references. A document whose
 Jensen-Shannon distance to its language's reference is large (tables of
 symbols, shouted text, boilerplate joined by bars) is rejected; a document
@@ -32,14 +33,6 @@ CHARACTER_CLASSES = {
     "beyond_ascii": r"[\x00-\x7F]+",
 }
 
-#: Very common words of English, German, French and Spanish, as inside sentences.
-COMMON_WORDS = (
-    "the of and to in is that for it with "
-    "der die und den von zu das mit ist auf "
-    "de la le et les des un une que est "
-    "el en los las y por con para del se"
-).split()
-
 #: Reference tables up to this many languages are broadcast.
 BROADCAST_LANGUAGES = 10_000
 
@@ -56,6 +49,16 @@ class QualityRules:
     #: Wide enough that clean text with a wrong language label stays.
     max_character_distance: float = 0.33
     max_word_distance: float = 0.95
+    #: Common words of a language: at most so many, each in at least this
+    #: percentage of its judged documents.
+    common_words: int = 10
+    common_percent: int = 50
+    #: Words judge a language only with so many judged documents, of which
+    #: at least this percentage holds a common word.
+    reference_documents: int = 30
+    reference_percent: int = 80
+    #: Share of common words, of any language, that shows running text.
+    prose_percent: int = 5
 
 
 #: Words between white space; NULL text has none.
@@ -96,21 +99,33 @@ def _shares(counts: str) -> Column:
     return F.expr(let("c", counts, let("n", total("c", "double"), "transform(c, x -> if(n > 0, x / n, 0D))")))
 
 
-def common_word_histogram(words: str) -> Column:
-    """Shares of the common words among a text's common words."""
-    listed = ", ".join(map(repr, COMMON_WORDS))
-    common = f"filter({words}, w -> w in ({listed}))"
-    return _shares(let("k", common, f"transform(array({listed}), word -> double(size(filter(k, x -> x = word))))"))
+def common_words(judged: DataFrame, rules: QualityRules) -> DataFrame:
+    """``_lang, _common``: the words that most documents of a language hold,
+    most frequent first. ``judged`` has ``_lang`` and the words ``_split``."""
+    held = judged.select("_lang", F.explode(F.array_distinct("_split")).alias("word")).groupBy("_lang", "word").agg(F.count("*").alias("n"))
+    sizes = judged.groupBy("_lang").agg(F.count("*").alias("documents")).where(F.col("documents") >= rules.reference_documents)
+    frequent = held.join(F.broadcast(sizes.withColumnRenamed("_lang", "_own")), F.col("_lang").eqNullSafe(F.col("_own"))).where(
+        100 * F.col("n") >= rules.common_percent * F.col("documents")
+    )
+    ranked = F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("n"), "word")))
+    return frequent.groupBy("_lang").agg(F.slice(ranked, 1, rules.common_words)["word"].alias("_common"))
+
+
+def _listed(words: list[str]) -> Column:
+    """The words of ``_split`` that are in ``words``."""
+    return F.filter("_split", lambda w: w.isin(words)) if words else F.array().cast("array<string>")
 
 
-def _with_histograms(docs: DataFrame, words: str) -> DataFrame:
-    """Add the histograms ``_c`` of characters and ``_w`` of common words."""
+def _word_histogram() -> Column:
+    """Shares of the language's common words among those of a text."""
+    return _shares("transform(coalesce(_common, array()), c -> double(size(filter(_k, x -> x = c))))")
+
+
+def _with_measures(docs: DataFrame, listed: list[str]) -> DataFrame:
+    """Add the histogram ``_c`` of characters and the common words ``_k`` of
+    any language."""
     classes = {f"_n_{name}": count_characters(others).cast("double") for name, others in CHARACTER_CLASSES.items()}
-    return (
-        docs.withColumns(classes)
-        .withColumns({"_c": _shares(f"array({', '.join(classes)})"), "_w": common_word_histogram(words)})
-        .drop(*classes)
-    )
+    return docs.withColumns(classes).withColumns({"_c": _shares(f"array({', '.join(classes)})"), "_k": _listed(listed)}).drop(*classes)
 
 
 def jensen_shannon(p: str, q: str) -> str:
@@ -123,17 +138,26 @@ def _mean_histogram(column: str, size: int) -> Column:
     return F.array(*[F.avg(F.get(F.col(column), F.lit(i))) for i in range(size)])
 
 
-def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Mean histograms of all documents of each language that are long
-    enough to be judged: ``_lang, _characters, _words``."""
+def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> tuple[DataFrame, list[str]]:
+    """Mean histograms of all documents of each language that are long enough
+    to be judged, ``_lang, _characters, _words, _common``, and the common
+    words of all languages. ``_words`` is NULL where too few documents, or too
+    few with a common word, stand behind it."""
     judged = docs.select(F.col("lang").alias("_lang"), "text", F.expr(WORDS).alias("_split")).where(
         F.size("_split") >= rules.judged_words
     )
-    measured = _with_histograms(judged, "_split")
-    return measured.groupBy("_lang").agg(
+    common = cut_lineage(common_words(judged, rules))
+    listed = sorted(row[0] for row in common.select(F.explode("_common")).distinct().collect())
+    own = F.broadcast(common.withColumnRenamed("_lang", "_own"))
+    measured = _with_measures(judged, listed).join(own, F.col("_lang").eqNullSafe(F.col("_own")), "left").withColumn("_w", _word_histogram())
+    means = F.array(*[F.avg(F.coalesce(F.get("_w", F.lit(i)), F.lit(0.0))) for i in range(rules.common_words)])
+    holds = F.avg(F.expr(f"if({total('_w', 'double')} > 0, 100, 0)"))
+    references = measured.groupBy("_lang").agg(
         _mean_histogram("_c", len(CHARACTER_CLASSES)).alias("_characters"),
-        _mean_histogram("_w", len(COMMON_WORDS)).alias("_words"),
+        means.alias("_means"), holds.alias("_holds"), F.first("_common").alias("_common"),
     )
+    words = F.when(F.col("_holds") >= rules.reference_percent, F.slice("_means", F.lit(1), F.size("_common")))
+    return references.select("_lang", "_characters", words.alias("_words"), "_common"), listed
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -144,16 +168,19 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     those names are replaced. Rows are judged one by one, so repeated rows
     give repeated verdicts. NULL and empty texts have no words and fail. A
     NULL language is a language of its own. Distances are NULL for documents
-    with fewer than ``judged_words`` words, which only the base rules judge.
+    with fewer than ``judged_words`` words, which only the base rules judge;
+    the word distance also for languages without a sound reference. Text with
+    many common words of another language has a wrong label, and stays.
     """
-    references = cut_lineage(language_references(docs, rules))
+    references, listed = language_references(docs, rules)
+    references = cut_lineage(references)
     if references.count() <= BROADCAST_LANGUAGES:
         references = F.broadcast(references)
     added = [
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "character_distance", "word_distance", "kept",
     ]
-    measured = _with_histograms(docs.drop(*added).withColumn("_split", F.expr(WORDS)), "_split").withColumns(
+    measured = _with_measures(docs.drop(*added).withColumn("_split", F.expr(WORDS)), listed).withColumns(
         {
             "n_words": F.size("_split").cast("long"),
             "word_chars": count_characters(SPACE + "+"),
@@ -163,10 +190,12 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
         }
     ).drop("_split")
     # No common word at all is as far as can be from a language that has them.
-    word_distance = f"if({total('_w', 'double')} = 0 and {total('_words', 'double')} > 0, 1D, {jensen_shannon('_w', '_words')})"
+    word_distance = f"if(_words is null, null, if({total('_w', 'double')} = 0, 1D, {jensen_shannon('_w', '_words')}))"
+    prose = 100 * F.size("_k") >= rules.prose_percent * F.col("n_words")
     judged = F.col("n_words") >= rules.judged_words
     return (
         measured.join(references, F.col("lang").eqNullSafe(F.col("_lang")), "left")
+        .withColumn("_w", _word_histogram())
         .withColumns(
             {
                 "base_failed": (F.col("n_words") < rules.min_words)
@@ -179,7 +208,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
             "kept",
             ~F.col("base_failed")
             & F.coalesce(F.col("character_distance") <= rules.max_character_distance, F.lit(True))
-            & F.coalesce(F.col("word_distance") <= rules.max_word_distance, F.lit(True)),
+            & (prose | F.coalesce(F.col("word_distance") <= rules.max_word_distance, F.lit(True))),
         )
-        .drop("_c", "_w", "_lang", "_characters", "_words")
+        .drop("_c", "_k", "_w", "_lang", "_characters", "_words", "_common")
     )

@@ -42,3 +42,16 @@ def test_divergent_text_is_rejected(spark):
     noise = [(99, " ".join(f"w{k}$$$ ###{k}***" for k in range(80)), "en")]
     got = quality.judge_quality(spark.createDataFrame(clean + noise, "doc_id long, text string, lang string"))
     assert [r.doc_id for r in got.where("not kept").collect()] == [99]
+
+
+def test_clean_text_of_any_language_stays(spark):
+    def page(i, common):
+        return " ".join(f"{common[k % len(common)]} \u0441\u043b\u043e\u0432\u043e{i}x{k}" for k in range(40))
+
+    russian = [(i, page(i, ["\u0438", "\u0432", "\u043d\u0430", "\u043d\u0435"]), "ru") for i in range(60)]
+    quoting = [(100, page(100, ["\u0438", "\u0432", "the"]), "ru")]
+    # Without spaces between words, no word is common.
+    unspaced = [(200 + i, " ".join(f"\u6587{i}x{k}" for k in range(60)) + (" the" if i % 10 == 0 else ""), "zh") for i in range(60)]
+    listing = [(300, " ".join(f"\u0441\u043b\u043e\u0432\u043e{k}" for k in range(80)), "ru")]
+    docs = spark.createDataFrame(russian + quoting + unspaced + listing, "doc_id long, text string, lang string")
+    assert [r.doc_id for r in quality.judge_quality(docs).where("not kept").collect()] == [300]
