@@ -32,9 +32,13 @@ def pivot_sum(
 ) -> DataFrame:
     """Long to wide: one column per listed value, missing cells ``fill``.
 
-    The value list is given, so Spark needs no extra job to discover it.
+    The value list is given, so Spark needs no extra job to discover it. A
+    value outside the list is an error; rows without a value add to no column.
     """
-    wide = df.groupBy(*keys).pivot(pivot_col, list(values)).sum(measure)
+    value = F.col(pivot_col)
+    unknown = F.raise_error(F.concat(F.lit(f"{pivot_col} has a value without a column: "), value.cast("string")))
+    checked = df.withColumn(pivot_col, F.when(value.isNull() | value.isin(list(values)), value).otherwise(unknown))
+    wide = checked.groupBy(*keys).pivot(pivot_col, list(values)).sum(measure)
     return wide.fillna({v: fill for v in values})
 
 

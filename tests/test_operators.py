@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -200,3 +201,11 @@ def test_dimension_in_two_roles(spark):
     out = joins.join_roles(fact, nations, [("c", "nk", "cust_", "inner"), ("s", "nk", "supp_", "left")])
     got = sorted((r.c, r.cust_name, r.supp_name) for r in out.collect())
     assert got == [(1, "A", "B"), (2, "B", None)]
+
+
+def test_pivot_rejects_values_without_a_column(spark):
+    df = spark.createDataFrame([("x", "a", 1), ("x", "b", 2), ("y", None, 3)], "k string, g string, n long")
+    got = aggregates.pivot_sum(df, ["k"], "g", ["a", "b"], "n").collect()
+    assert sorted(map(tuple, got)) == [("x", 1, 2), ("y", 0, 0)]
+    with pytest.raises(Exception, match="without a column: b"):
+        aggregates.pivot_sum(df, ["k"], "g", ["a"], "n").collect()
