@@ -36,7 +36,9 @@ END_WORD = -1
 #: Longest contexts of the levels that travel to the workers.
 SHORT = 3
 #: Codes whose longer contexts are grown at once; a larger group is grown alone.
-GROWN_CODES = 1_000_000
+GROWN_CODES = 250_000
+#: Keys of one kind that a counting task holds, and rows it sends at once.
+HELD_KEYS, SENT_ROWS = 800_000, 1 << 16
 #: What a counted or looked-up key is.
 CODE, WORD, HELD_OUT_CODE, WHOLE_TEXT = range(4)
 
@@ -56,7 +58,7 @@ class TreeSettings:
     least_count: int = 8
     least_gain: float = 8.0
     carried_words: int = 1 << 17
-    carried_codes: int = 1 << 22
+    carried_codes: int = 1 << 21
 
 
 class Level(NamedTuple):
@@ -109,18 +111,21 @@ def _count(docs: DataFrame, depth: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[list[tuple[np.ndarray, np.ndarray]]] = [[], [], []]
 
-        def emit(kind: int) -> pa.RecordBatch:
+        def emit(kind: int) -> Iterator[pa.RecordBatch]:
             keys, counts = _merge(*(np.concatenate(x) for x in zip(*held[kind])))
             held[kind] = []
-            return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)), pa.array(counts)], ["kind", "key", "n"])
+            for at in range(0, len(keys), SENT_ROWS):
+                key, n = keys[at : at + SENT_ROWS].view(np.int64), counts[at : at + SENT_ROWS]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), kind, np.int32)), pa.array(key), pa.array(n)], ["kind", "key", "n"])
 
         def shrink() -> Iterator[pa.RecordBatch]:
             for kind in (CODE, WORD, HELD_OUT_CODE):
-                if sum(len(k) for k, _ in held[kind]) > 4_000_000:
+                if sum(len(k) for k, _ in held[kind]) > 2 * HELD_KEYS:
                     keys, counts = _merge(*(np.concatenate(x) for x in zip(*held[kind])))
                     held[kind] = [(keys, counts)]
-                    if len(keys) > 2_000_000:
-                        yield emit(kind)
+                    if len(keys) > HELD_KEYS:
+                        del keys, counts
+                        yield from emit(kind)
 
         ends = np.array([END_WORD], np.int64).view(np.uint64)
         for batch in batches:
@@ -135,7 +140,7 @@ def _count(docs: DataFrame, depth: int) -> DataFrame:
                     yield from shrink()
         for kind in (CODE, WORD, HELD_OUT_CODE):
             if held[kind]:
-                yield emit(kind)
+                yield from emit(kind)
 
     rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(count, "kind int, key long, n long")
     return rows.groupBy("kind", "key").agg(F.sum("n").alias("n"))
