@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.catalog import read_table
-from starloom.llm import contamination, main_text, near_duplicates, packing, quality, repeated_text, secrets, suffix_tree_model
+from starloom.llm import contamination, main_text, near_duplicates, packing, quality, repeated_text, secrets, suffix_tree_model, trie_encoding
 from starloom.llm import token_files as files
 from starloom.session import scratch_path
 
@@ -94,3 +94,15 @@ def page_text(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     found = main_text.extract_main_text(read_table(spark, root, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def word_encodings(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of the token ids of every document and of their decoded text."""
+    path = _tokenizer("word_bpe_49k.json")
+    found = trie_encoding.decode_ids(trie_encoding.encode_words(read_table(spark, root, "documents"), path), path)
+    return found.select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
