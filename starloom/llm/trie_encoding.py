@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,7 +31,7 @@ from starloom.llm.word_arrays import slices
 #: Text bytes whose words are gathered for one walk of the trie.
 SLICE_BYTES = 8 << 20
 #: Words whose ids a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 _CONTROL = re.compile(r"[\x1c-\x1f]")
 _SPACE = re.compile(r"(?:(?![\x1c-\x1f])\s)+")
@@ -61,7 +62,10 @@ class TrieEncoder:
         for name, i in model["vocab"].items():
             ends = name.endswith(suffix) and name != suffix
             (self.final if ends else self.inner)[name.removesuffix(suffix) if ends else name] = i
-        self.longest = max(map(len, [*self.inner, *self.final]))
+        # Beginnings of tokens that are no tokens themselves count as -1.
+        for name in [*self.inner, *self.final]:
+            for end in range(1, len(name)):
+                self.inner.setdefault(name[:end], -1)
         self.rank: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}
         for rank, pair in enumerate(model["merges"]):
@@ -90,30 +94,40 @@ class TrieEncoder:
                     return False
         return True
 
-    def _last(self, text: str, end: int, tokens: dict[str, int], states: list[tuple[int, int]]) -> tuple[int, int]:
-        """Last token of ``text[:end]`` and where it starts."""
-        for start in range(max(0, end - self.longest), end):
-            token = tokens.get(text[start:end])
-            if token is not None and (start == 0 or self.neighbours(states[start - 1][0], token)):
+    def _last(self, text: str, end: int, tokens: dict[str, int], starts: list[int], states: list[tuple]) -> tuple[int, int]:
+        """Last token of ``text[:end]`` and where it starts; ``starts`` are
+        the places at which it can."""
+        for start in starts:
+            token = tokens.get(text[start:end], -1)
+            if token >= 0 and (start == 0 or self.neighbours(states[start - 1][0], token)):
                 return token, start
         raise ValueError(f"no encoding of {text[:end]!r}")
 
-    def walk(self, units: list[str]) -> Iterator[list[int]]:
-        """Ids of each unit; ``units`` are sorted and not empty."""
-        path, states = "", []
+    def walk(self, units: list[str]) -> Iterator[bytes]:
+        """Ids of each unit; ``units`` are sorted and not empty.
+
+        The state of a node is its last token, the start of that token, and
+        all places from which a longer token could still reach further down.
+        """
+        path, states, inner = "", [], self.inner
         for unit in units:
             most = min(len(path), len(unit) - 1)
-            shared = next((k for k in range(most) if path[k] != unit[k]), most)
+            shared = 0
+            while shared < most and path[shared] == unit[shared]:
+                shared += 1
             del states[shared:]
             path = unit[:-1]
+            starts = [*states[-1][2], shared] if shared else [0]
             for end in range(shared + 1, len(unit)):
-                states.append(self._last(unit, end, self.inner, states))
-            token, start = self._last(unit, len(unit), self.final, states)
+                starts = [s for s in starts if unit[s:end] in inner]
+                states.append((*self._last(unit, end, inner, starts, states), starts))
+                starts = [*starts, end]
+            token, start = self._last(unit, len(unit), self.final, starts, states)
             ids = [token]
             while start:
-                token, start = states[start - 1]
+                token, start, _ = states[start - 1]
                 ids.append(token)
-            yield ids[::-1]
+            yield _packed(ids[::-1])
 
     def _units(self, word: str) -> list[str]:
         """The parts of a word that are merged on their own, as the
@@ -125,28 +139,25 @@ class TrieEncoder:
         """Remember the ids of new words."""
         if len(self.known) > REMEMBERED:
             self.known = {}
-        parts: dict[str, list[str | int]] = {}
+        whole: dict[str, str] = {}
+        parts: dict[str, list[str]] = {}
         for word in words - self.known.keys():
             if word.isascii() and word.isalpha():
-                parts[word] = [word.lower()]
+                whole[word] = word.lower()
             elif _LETTERS.fullmatch(word):
-                parts[word] = [self._spell(word.lower())]
+                whole[word] = word.lower().encode().decode("latin-1").translate(_byte_names())
             elif self.by_special and self.by_special.search(word):
-                cut = [p for p in self.by_special.split(word) if p]
-                parts[word] = [x for p in cut for x in ([self.special[p]] if p in self.special else self._units(p))]
+                cut = self.by_special.split(word)
+                parts[word] = [x for p in cut if p for x in ([p] if p in self.special else self._units(p))]
             elif _VISIBLE.fullmatch(word):
                 parts[word] = self.cut.findall(word.lower())
             else:
                 parts[word] = self._units(word)
-        units = sorted({u for p in parts.values() for u in p if isinstance(u, str)})
-        ids: dict[str | int, bytes] = {u: np.array(x, "<u4").tobytes() for u, x in zip(units, self.walk(units))}
-        for i in self.special.values():
-            ids[i] = np.array([i], "<u4").tobytes()
+        units = sorted({*whole.values(), *(u for p in parts.values() for u in p)} - self.special.keys())
+        ids = dict(zip(units, self.walk(units))) | {name: _packed([i]) for name, i in self.special.items()}
+        self.known.update(zip(whole, map(ids.__getitem__, whole.values())))
         for word, p in parts.items():
-            self.known[word] = ids[p[0]] if len(p) == 1 else b"".join(map(ids.__getitem__, p))
-
-    def _spell(self, letters: str) -> str:
-        return letters.encode().decode("latin-1").translate(_byte_names())
+            self.known[word] = b"".join(map(ids.__getitem__, p))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -155,6 +166,10 @@ class TrieEncoder:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 @lru_cache(1)
 def _byte_names() -> dict[int, int]:
     """The character that stands for each byte in byte-level vocabularies:

@@ -38,7 +38,7 @@ def test_ids_equal_those_of_the_library():
 def test_every_token_is_its_own_encoding():
     own = TrieEncoder(PATH)
     words = sorted(own.final)
-    assert list(own.walk(words)) == [[own.final[w]] for w in words]
+    assert [np.frombuffer(x, "<u4").tolist() for x in own.walk(words)] == [[own.final[w]] for w in words]
 
 
 def test_prefixes_are_encoded_once(monkeypatch):
