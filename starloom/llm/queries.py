@@ -12,7 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.catalog import read_table
-from starloom.llm import contamination, main_text, near_duplicates, packing, quality, repeated_text, secrets, suffix_tree_model, trie_encoding
+from starloom.llm import (
+    contamination,
+    main_text,
+    near_duplicates,
+    packing,
+    phrases,
+    quality,
+    repeated_text,
+    secrets,
+    suffix_tree_model,
+    trie_encoding,
+)
 from starloom.llm import token_files as files
 from starloom.session import scratch_path
 
@@ -96,6 +107,11 @@ def page_text(spark: SparkSession, root: str) -> DataFrame:
     return found.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.find_collocations(read_table(spark, root, "documents"))
+
+
 def word_encodings(spark: SparkSession, root: str) -> DataFrame:
     """Digests of the token ids of every document and of their decoded text."""
     path = _tokenizer("word_bpe_49k.json")
