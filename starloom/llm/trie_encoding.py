@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 from starloom.llm.word_arrays import slices
 
 #: Text bytes whose words are gathered for one walk of the trie.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 #: Words whose ids a worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 _CONTROL = re.compile(r"[\x1c-\x1f]")
 _SPACE = re.compile(r"(?:(?![\x1c-\x1f])\s)+")
@@ -72,7 +72,7 @@ class TrieEncoder:
             left, right = (model["vocab"][x] for x in (pair if isinstance(pair, list) else pair.split(" ")))
             self.rank[left, right] = rank
             self.parts[model["vocab"]["".join(pair) if isinstance(pair, list) else pair.replace(" ", "")]] = left, right, rank
-        self.neighbours = lru_cache(1 << 20)(self._neighbours)
+        self.neighbours = lru_cache(1 << 18)(self._neighbours)
         self.known: dict[str, bytes] = {}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
@@ -136,9 +136,9 @@ class TrieEncoder:
         return [unit for unit, _ in spelled]
 
     def learn(self, words: set[str]) -> None:
-        """Remember the ids of new words."""
+        """Remember the ids of new words, and forget some that are absent."""
         if len(self.known) > REMEMBERED:
-            self.known = {}
+            self.known = {w: self.known[w] for w in words & self.known.keys()}
         whole: dict[str, str] = {}
         parts: dict[str, list[str]] = {}
         for word in words - self.known.keys():
