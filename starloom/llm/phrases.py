@@ -1,11 +1,11 @@
 """Collocations by dynamic itemset counting.
 
 The texts are dealt over shards, which are scanned in a circle. At first only
-single words are counted. After each shard, a phrase whose two subphrases
-(all but its last word and all but its first) have both reached the threshold
-starts to be counted with the next shard, and stops when the circle is
-closed. So phrases of several lengths are counted in the same scan, and every
-count is exact.
+single words are counted. Once its two subphrases (all but its last word and
+all but its first) have both reached their share of the threshold in a shard,
+a phrase is counted from the next shard on, until the circle is closed. So
+phrases of several lengths are counted in the same scan, and every count is
+exact.
 
 What a scan needs to know is when the subphrases reached the threshold. That
 lies in a table of fixed size, one byte for each hash. A hash that two phrases
@@ -33,7 +33,10 @@ BREAKS = np.isin(np.arange(256), [*b".,;:!?", *range(10, 14)])
 WORDS = ~BREAKS & ~np.isin(np.arange(256), [9, 32])
 #: Text bytes whose phrases are counted together before they are passed on.
 SLICE_BYTES = 4 << 20
+#: Likely phrases that are sent to every task; more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 _NEVER = 255
+_COUNTS = "length int, lang string, phrase string, n long"
 
 
 @dataclass(frozen=True)
@@ -43,7 +46,7 @@ class Collocations:
     words: int = 4
     count: int = 30
     #: Parts of the texts that are scanned in a circle (at most 60).
-    shards: int = 4
+    shards: int = 3
     #: A phrase is dropped if a longer one has this share of its occurrences.
     percent: int = 80
     #: Collocations per language.
@@ -97,28 +100,41 @@ def count_slice(texts: pa.Array, lang: str, since: np.ndarray, step: int, rule:
 
 def _scan(shard: DataFrame, since: np.ndarray, step: int, rule: Collocations) -> DataFrame:
     """``length, lang, phrase, n`` of one shard."""
-    shared = shard.sparkSession.sparkContext.broadcast(since)
+    # Most cells are alike, so the table is small when it is compressed.
+    shared = shard.sparkSession.sparkContext.broadcast(pa.compress(since.tobytes(), "zstd", asbytes=True))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        since = np.frombuffer(pa.decompress(shared.value, rule.cells, "zstd", asbytes=True), np.uint8)
         for batch in batches:
             for lang in pc.unique(batch.column(0)).to_pylist():
                 texts = batch.filter(pc.equal(batch.column(0), lang)).column(1)
-                for length, phrases, n in count_slice(texts, lang, shared.value, step, rule):
+                for length, phrases, n in count_slice(texts, lang, since, step, rule):
                     columns = [pa.array(np.full(len(n), length, np.int32)), pa.array([lang] * len(n), pa.string()), phrases.cast(pa.string()), pa.array(n)]
                     yield pa.RecordBatch.from_arrays(columns, ["length", "lang", "phrase", "n"])
 
-    counted = shard.select("lang", "text").mapInArrow(count, "length int, lang string, phrase string, n long")
+    counted = shard.select("lang", "text").mapInArrow(count, _COUNTS)
     return counted.groupBy("length", "lang", "phrase").agg(F.sum("n").alias("n"))
 
 
+def _likely(counts: DataFrame, rule: Collocations) -> DataFrame:
+    """The counts that reach their shard's share of the threshold.
+
+    A phrase that reaches the threshold does so in one shard at least, and no
+    later than it reaches the threshold itself.
+    """
+    return counts.where(F.col("n") * rule.shards >= rule.count)
+
+
 def _frequent(counts: DataFrame, rule: Collocations) -> DataFrame:
     """``length, lang, phrase, n`` of phrases that reached the threshold.
 
-    Such a phrase has its share of the threshold in at least one shard, so
-    only those phrases are added up.
+    Only those that did so by their share are added up. As long as these are
+    few, they are sent to the counts and not the counts to them.
     """
     keys = ["length", "lang", "phrase"]
-    likely = counts.where(F.col("n") * rule.shards >= rule.count).select(keys).distinct()
+    likely = stored(_likely(counts, rule).select(keys).distinct(), "likely-phrases")
+    if likely.count() <= BROADCAST_ROWS:
+        likely = F.broadcast(likely)
     total = counts.join(likely, keys, "left_semi").groupBy(keys).agg(F.sum("n").alias("n"))
     return total.where(F.col("n") >= rule.count)
 
@@ -154,19 +170,19 @@ def count_phrases(docs: DataFrame, rule: Collocations = Collocations()) -> tuple
     and ``lang, words``: the number of all words in each language."""
     spark = docs.sparkSession
     shard = F.pmod(F.xxhash64("text"), F.lit(rule.shards))
-    shards = scratch_path(spark, "phrase-shards")
+    shards, counted = scratch_path(spark, "phrase-shards"), scratch_path(spark, "phrase-counts")
     texts = docs.where("text is not null").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text", shard.alias("shard"))
     texts.write.partitionBy("shard").parquet(shards)
-    schema = "lang string, text string, shard int"
     since = np.full(rule.cells, _NEVER, np.uint8)
-    counts, words, last, step = None, None, 0, 0
+    last = step = 0
     while step < last + rule.shards:
-        part = spark.read.schema(schema).parquet(shards).where(F.col("shard") == step % rule.shards)
-        found = stored(_scan(part, since, step, rule), "phrase-counts")
-        counts = found if counts is None else counts.union(found)
+        part = spark.read.schema("lang string, text string, shard int").parquet(shards).where(F.col("shard") == step % rule.shards)
+        _scan(part, since, step, rule).write.parquet(f"{counted}/step={step}")
+        found = spark.read.schema(_COUNTS).parquet(f"{counted}/step={step}")
         step += 1
-        if _mark(since, _frequent(counts, rule).where(F.col("length") < rule.words), step):
+        if _mark(since, _likely(found, rule).where(F.col("length") < rule.words), step):
             last = step
+    counts = spark.read.schema(_COUNTS).parquet(counted)
     return _frequent(counts, rule), counts.where("length = 1").groupBy("lang").agg(F.sum("n").alias("words"))
 
 

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from starloom.llm import phrases
 from starloom.llm.phrases import Collocations, count_phrases, find_collocations
 
 
@@ -46,17 +47,18 @@ def brute_force(rows, rule):
 
 def made_up_rows():
     rng = random.Random(8)
+    common = ["in New  York City", "north\tsea wind", "of the of the of", "the the the the the"]
     words = ["New", "York", "city", "of", "the", "north", "sea", "États-Unis", "wind", "a\x0bb", "x y", "😀", *(f"w{k}" for k in range(40))]
-    phrases = ["in New  York City", "north\tsea wind", "of the of the of", "the the the the the"]
     rows = [(None, None), ("en", ""), ("en", None), ("", "the north"), ("fr", "a" * 4000)]
     for k in range(700):
-        bits = rng.choices(words + phrases * 2, k=rng.randint(1, 14))
+        bits = rng.choices(words + common * 2, k=rng.randint(1, 14))
         rows.append((rng.choice(["en", "en", "fr", None]), "".join(b + rng.choice([" ", " ", " ", ", ", ".", "\n", "\t"]) for b in bits)))
     return rows + rows[-60:]
 
 
-@pytest.mark.parametrize("shards", [1, 3, 4])
-def test_collocations_equal_those_of_all_phrases(spark, shards):
+@pytest.mark.parametrize("shards,broadcast", [(1, 0), (3, 1000)])
+def test_collocations_equal_those_of_all_phrases(spark, monkeypatch, shards, broadcast):
+    monkeypatch.setattr(phrases, "BROADCAST_ROWS", broadcast)
     rule = Collocations(count=12, shards=shards, best=25, cells=1 << 12)
     rows = made_up_rows()
     docs = spark.createDataFrame([(*r, 0) for r in rows], "lang string, text string, n int").repartition(3)
