@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 from starloom.llm.word_arrays import slices
 
 #: Text bytes whose words are gathered for one walk of the trie.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 #: Words whose ids a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 _CONTROL = re.compile(r"[\x1c-\x1f]")
 _SPACE = re.compile(r"(?:(?![\x1c-\x1f])\s)+")
@@ -51,7 +51,6 @@ class TrieEncoder:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         model, self.special = spec["model"], {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.names = {i: name for name, i in [*model["vocab"].items(), *self.special.items()]}
         self.by_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         suffix = model["end_of_word_suffix"]
         steps = spec["pre_tokenizer"].get("pretokenizers", [spec["pre_tokenizer"]])
@@ -185,6 +184,16 @@ def trie_encoder(path: str) -> TrieEncoder:
     return TrieEncoder(path)
 
 
+@lru_cache(4)
+def token_names(path: str) -> pa.Array:
+    """The name of each id of a ``tokenizers`` file."""
+    from tokenizers import Tokenizer
+
+    vocabulary = Tokenizer.from_file(path).get_vocab()
+    names = dict(zip(vocabulary.values(), vocabulary))
+    return pa.array([names.get(i, "") for i in range(max(names) + 1)], pa.large_string())
+
+
 def encode_words(docs: DataFrame, path: str) -> DataFrame:
     """``doc_id, ids`` of every row of ``docs``.
 
@@ -210,8 +219,7 @@ def decode_ids(encoded: DataFrame, path: str) -> DataFrame:
     ones included, with a space between each two. No ids give an empty text."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = trie_encoder(path).names
-        names = pa.array([known.get(i, "") for i in range(max(known) + 1)], pa.large_string())
+        names = token_names(path)
         for batch in batches:
             column = pc.fill_null(batch.column(1), b"")
             ends = np.cumsum([0, *(len(x.as_py()) // 4 for x in column)])
