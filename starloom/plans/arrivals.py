@@ -22,7 +22,7 @@ from starloom.functions.time import from_day_offset
 from starloom.functions.values import whole_number
 from starloom.operators.joins import semi_join_all
 from starloom.operators.quality import check_foreign_keys, check_has_rows
-from starloom.session import scratch_path
+from starloom.session import scratch_path, table_location
 from starloom.sinks.files import write_parquet_tables, write_partitioned
 
 _log = logging.getLogger(__name__)
@@ -177,7 +177,7 @@ def build_arrivals_star(spark: SparkSession, root: str, out: str) -> dict[str, D
 
 def arrivals_star(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build and validate the arrivals star; returns the stored fact."""
-    out = out or scratch_path(spark, "arrivals_star")
+    out = out or table_location(spark, "arrivals_star")
     return build_arrivals_star(spark, root, out)["fact_arrivals"]
 
 

@@ -13,7 +13,7 @@ from starloom.catalog import read_dimension, read_table
 from starloom.operators.aggregates import fact_summary
 from starloom.operators.quality import check_has_rows, raise_on_failure
 from starloom.session import scratch_path
-from starloom.sinks.tables import materialize
+from starloom.sinks.tables import replace_table
 
 _log = logging.getLogger(__name__)
 
@@ -23,10 +23,6 @@ TRIP_COLUMNS = (
 )
 
 
-def _out(spark: SparkSession, out: str | None, name: str) -> str:
-    return out or scratch_path(spark, name)
-
-
 def station_traffic_of(trips: DataFrame) -> DataFrame:
     """Departures and arrivals per (origin id, origin name) pair, for
     station ids that have both."""
@@ -69,8 +65,7 @@ def station_traffic_outer(spark: SparkSession, root: str) -> DataFrame:
 
 def station_traffic(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Materialise station traffic (replacing the previous table)."""
-    return materialize(station_traffic_of(read_table(spark, root, "bike_trips")),
-                       _out(spark, out, "station_traffic"))
+    return replace_table(station_traffic_of(read_table(spark, root, "bike_trips")), "station_traffic", out)
 
 
 def _cohort(spark: SparkSession, root: str, cond, extreme, name: str, table: str, out: str | None) -> DataFrame:
@@ -79,7 +74,7 @@ def _cohort(spark: SparkSession, root: str, cond, extreme, name: str, table: str
     # the driver and is stamped on every row.
     value = trips.agg(extreme("birthyear")).first()[0]
     rows = trips.select(*TRIP_COLUMNS, F.lit(value).cast("int").alias(name))
-    return materialize(rows, _out(spark, out, table))
+    return replace_table(rows, table, out)
 
 
 def older_riders(spark: SparkSession, root: str, born_by: int = 1945, out: str | None = None) -> DataFrame:
@@ -104,15 +99,14 @@ def bike_ride_summary_of(trips: DataFrame) -> DataFrame:
 
 def bike_ride_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Materialise rides and trip duration summary per bike."""
-    return materialize(bike_ride_summary_of(read_table(spark, root, "bike_trips")),
-                       _out(spark, out, "bike_ride_summary"))
+    return replace_table(bike_ride_summary_of(read_table(spark, root, "bike_trips")), "bike_ride_summary", out)
 
 
 def stations_per_city(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Materialise the number of stations per city."""
     stations = read_dimension(spark, root, "bike_stations")
     counts = stations.groupBy("city").agg(F.count(F.lit(1)).alias("station_count"))
-    return materialize(counts, _out(spark, out, "stations_per_city"))
+    return replace_table(counts, "stations_per_city", out)
 
 
 def month_starts(first: str, last: str) -> list[_dt.date]:

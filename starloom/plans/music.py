@@ -20,7 +20,7 @@ from starloom.operators.joins import salted_join
 from starloom.operators.keys import dense_keys, extend_keys
 from starloom.operators.merge import first_per_key, insert_ignore, last_per_key, upsert_columns
 from starloom.operators.quality import check_constraints, check_schema
-from starloom.session import scratch_path
+from starloom.sinks.tables import replace_table
 from starloom.sources.schemas import ACTIVITY_LOG_SCHEMA, SONG_CATALOG_SCHEMA
 
 PLAY = "NextSong"
@@ -185,12 +185,9 @@ def stage_events(log: DataFrame) -> DataFrame:
 
 
 def stage_log_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Stage the raw log into a typed, cleansed table. The staging table at
-    ``out`` is replaced, and the stored rows are returned."""
-    out = out or scratch_path(spark, "staging_events")
-    staged = stage_events(read_log(spark, root))
-    staged.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """Stage the raw log into a typed, cleansed table. The previous
+    staging table is replaced, and the stored rows are returned."""
+    return replace_table(stage_events(read_log(spark, root)), "staging_events", out)
 
 
 def play_rankings_by_user(spark: SparkSession, root: str) -> DataFrame:

@@ -26,7 +26,7 @@ from starloom.operators.quality import reconcile
 from starloom.operators.ranking import top_k
 from starloom.session import scratch_path
 from starloom.sinks.files import write_parquet_tables
-from starloom.sinks.tables import materialize
+from starloom.sinks.tables import replace_table
 
 
 def _revenue():
@@ -281,8 +281,7 @@ def denormalized_order_lines(spark: SparkSession, root: str) -> DataFrame:
 def denormalized_order_view(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Materialise the wide order-line table (replacing any previous one) so
     order-line questions need no joins; returns the stored table."""
-    out = out or scratch_path(spark, "denormalized_order_view")
-    return materialize(denormalized_order_lines(spark, root), out)
+    return replace_table(denormalized_order_lines(spark, root), "denormalized_order_view", out)
 
 
 _REVENUE_LINES_SQL = "CAST(l.l_extendedprice AS DECIMAL(18,2))"

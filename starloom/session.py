@@ -78,6 +78,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """The fixed folder of a named table in the session's warehouse, which
+    later runs find and replace."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint folder for job outputs."""
     import uuid

@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starloom.session import table_location
+
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``df`` (drop, then create as
@@ -19,6 +21,18 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def replace_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Store ``df`` as the catalogue table ``name`` in place of the previous
+    one, and return the stored table.
+
+    The files lie at ``path``, by default in the warehouse under the table's
+    name. ``df`` must not read the table that it replaces.
+    """
+    path = path or table_location(df.sparkSession, name)
+    df.write.mode("overwrite").option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def load_append(df: DataFrame, path: str) -> None:
     """``INSERT ... SELECT`` semantics: add rows, no deduplication."""
     df.write.mode("append").parquet(path)
