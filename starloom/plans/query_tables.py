@@ -27,8 +27,14 @@ from pyspark.sql.types import (
 
 from starloom.catalog import read_table
 from starloom.operators.merge import last_per_key
-from starloom.session import scratch_path
-from starloom.sinks.files import write_csv
+from starloom.session import scratch_path, table_location
+from starloom.sinks.files import write_text_table
+from starloom.sources.files import read_text_table
+from starloom.sources.schemas import ACTIVITY_LOG_SCHEMA
+
+ANSWER_COLUMNS = (
+    "question", "session_id", "item_in_session", "user_id", "artist", "song", "length", "first_name", "last_name",
+)
 
 HISTORY_SCHEMA = StructType(
     [
@@ -53,35 +59,36 @@ def listening_history_of(log: DataFrame) -> DataFrame:
     return named.select(*[f.name for f in HISTORY_SCHEMA.fields])
 
 
-def listening_history_table(spark: SparkSession, root: str) -> DataFrame:
-    """The flattened listening history (events that name an artist)."""
-    return listening_history_of(read_table(spark, root, "activity_log"))
+def listening_history_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Flatten the log to the history file and build the three query tables;
+    returns the history as read from its file."""
+    out = out or table_location(spark, "listening_history")
+    return build_query_tables(read_table(spark, root, "activity_log"), out)["history"]
 
 
 def write_history_csv(history: DataFrame, path: str) -> None:
     """Write the history as UTF-8 CSV with a header, quotes doubled inside
     quoted fields; NULL and empty text stay distinguishable."""
-    write_csv(history, path)
+    write_text_table(history, path)
 
 
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the history CSV back under its declared schema."""
-    return (
-        spark.read.schema(HISTORY_SCHEMA)
-        .option("header", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .csv(path)
-    )
+    return read_text_table(spark, path, HISTORY_SCHEMA)
 
 
 def store_query_table(
     df: DataFrame, path: str, partition_key: Sequence[str], clustering: Sequence[str]
 ) -> DataFrame:
     """Write a query table clustered on ``partition_key`` and sorted on
-    ``clustering`` within it; returns the stored table."""
+    ``clustering`` within it; returns the stored table.
+
+    The files are ranges of both together. A key with very many rows is spread
+    over several files, and a lookup still skips all others by their
+    statistics.
+    """
     (
-        df.repartitionByRange(*partition_key)
+        df.repartitionByRange(*partition_key, *clustering)
         .sortWithinPartitions(*partition_key, *clustering)
         .write.mode("overwrite")
         .parquet(path)
@@ -142,12 +149,11 @@ def song_listeners_of(log: DataFrame) -> DataFrame:
     )
 
 
-def build_query_tables(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
+def build_query_tables(log: DataFrame, out: str) -> dict[str, DataFrame]:
     """Flatten the log to the history CSV, then build and store the three
     query tables from it."""
-    log = read_table(spark, root, "activity_log")
     write_history_csv(listening_history_of(log), f"{out}/event_datafile")
-    history = read_history_csv(spark, f"{out}/event_datafile")
+    history = read_history_csv(log.sparkSession, f"{out}/event_datafile")
     return {
         "history": history,
         "session_items": store_query_table(
@@ -163,6 +169,46 @@ def build_query_tables(spark: SparkSession, root: str, out: str) -> dict[str, Da
     }
 
 
+def first_listener(log: DataFrame) -> dict[str, object]:
+    """Session, item, user and song of the first event that names an artist,
+    a user and a song; empty if there is none."""
+    named = log
+    for c in ("artist", "userId", "song"):
+        named = named.where(F.col(c) != "")
+    row = F.struct("sessionId", "itemInSession", "userId", "song")
+    found = named.agg(F.min(row).alias("row")).first()["row"]
+    return dict(zip(("session_id", "item_in_session", "user_id", "song"), found)) if found else {}
+
+
+def answer_questions(tables: Mapping[str, DataFrame], session_id: int, item_in_session: int, user_id: str, song: str) -> DataFrame:
+    """What was played as this item of the session? What did the user play in
+    the session? Who listened to the song? Each is a lookup by key in the
+    table made for it; ``question`` numbers the answers."""
+    lookups = [
+        ("session_items", {"session_id": session_id, "item_in_session": item_in_session}, ["item_in_session"]),
+        ("user_session_playlist", {"user_id": user_id, "session_id": session_id}, ["item_in_session"]),
+        ("song_listeners", {"song": song}, ["user_id"]),
+    ]
+    answers = None
+    for number, (name, key, clustering) in enumerate(lookups, 1):
+        found = key_lookup(tables[name], key, clustering).withColumn("question", F.lit(number))
+        answers = found if answers is None else answers.unionByName(found, allowMissingColumns=True)
+    return answers.select(*ANSWER_COLUMNS).orderBy("question", "item_in_session", "user_id")
+
+
+def listening_history_answers(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Gather daily event files (delimited text with a header, at any depth
+    below ``folder``) into one event table, build the query tables from it,
+    and answer the three questions for its first listener."""
+    out = out or table_location(spark, "listening_answers")
+    daily = read_text_table(spark, folder, ACTIVITY_LOG_SCHEMA).select(ACTIVITY_LOG_SCHEMA.names)
+    daily.write.mode("overwrite").parquet(f"{out}/events")
+    events = spark.read.schema(ACTIVITY_LOG_SCHEMA).parquet(f"{out}/events")
+    tables = build_query_tables(events, out)
+    asked = first_listener(events) or {"session_id": None, "item_in_session": None, "user_id": None, "song": None}
+    return answer_questions(tables, **asked)
+
+
 def _stored(spark: SparkSession, name: str, df: DataFrame, key, clustering, out: str | None) -> DataFrame:
     out = out or scratch_path(spark, name)
     return store_query_table(df, out, key, clustering)
@@ -218,3 +264,19 @@ FROM activity_log
 WHERE page = 'NextSong' AND song IS NOT NULL AND userId IS NOT NULL AND userId <> ''
 GROUP BY song, userId
 """
+
+LISTENING_HISTORY_ANSWERS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM activity_log),
+k AS (SELECT sessionId AS s, itemInSession AS i, userId AS u, song AS t FROM l
+      WHERE artist <> '' AND userId <> '' AND song <> '' ORDER BY sessionId, itemInSession LIMIT 1)
+SELECT 1 AS question, sessionId AS session_id, itemInSession AS item_in_session, NULL AS user_id, artist, song, length,
+       NULL AS first_name, NULL AS last_name
+FROM l, k WHERE sessionId = s AND itemInSession = i AND artist <> ''
+UNION ALL
+SELECT 2, sessionId, itemInSession, userId, artist, song, NULL, firstName, lastName
+FROM l, k WHERE userId = u AND sessionId = s AND artist <> ''
+UNION ALL
+SELECT 3, NULL, NULL, userId, NULL, song, NULL, firstName, lastName
+FROM (SELECT * FROM l, k WHERE page = 'NextSong' AND song = t AND userId <> ''
+      QUALIFY row_number() OVER (PARTITION BY userId ORDER BY ts DESC, sessionId DESC, itemInSession DESC) = 1)
+"""

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starloom.sources.files import TEXT_TABLE, read_text_table
+
 
 def write_csv(df: DataFrame, path: str, quote_all: bool = False, single_file: bool = False,
               mode: str = "overwrite", null_value: str = "") -> None:
@@ -34,6 +36,22 @@ def write_csv(df: DataFrame, path: str, quote_all: bool = False, single_file: bo
     )
 
 
+def write_text_table(df: DataFrame, path: str, sep: str = ",", header: bool = True, by: Sequence[str] = ()) -> None:
+    """Delimited text from which ``sources.files.read_text_table`` restores
+    every value.
+
+    NULL is written as nothing and empty text as two quotes. Quotes are
+    doubled, and fields with quotes, separators or line breaks are quoted.
+    Each value of the columns ``by`` gets a folder of its own. A table with a
+    single column can't be told from blank lines and is refused.
+    """
+    if len(df.columns) < 2:
+        raise ValueError("a text table needs two columns at least")
+    options = dict(TEXT_TABLE, sep=sep, header=header, nullValue="", emptyValue='""')
+    rows = df.hint("rebalance", *by) if by else df
+    rows.write.mode("overwrite").options(**options).partitionBy(*by).csv(path)
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
                   compression: str | None = None) -> None:
     """Parquet; ``mode`` is ``overwrite`` or ``error`` (fail if present).
@@ -75,16 +93,9 @@ def to_columnar(
     codec: str = "zstd",
 ) -> DataFrame:
     """Copy delimited text to compressed Parquet, binding columns to a
-    declared schema by position; returns the Parquet table read back."""
-    rows = (
-        spark.read.schema(schema)
-        .option("header", header)
-        .option("sep", sep)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(src)
-    )
-    write_parquet(rows, dst, compression=codec)
+    declared schema by position; returns the Parquet table read back. Empty
+    text, NULL and line breaks inside quotes are kept apart."""
+    write_parquet(read_text_table(spark, src, schema, sep, header), dst, compression=codec)
     return spark.read.parquet(dst)
 
 

@@ -7,6 +7,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
+#: How delimited text keeps spaces, quotes and line breaks as they are.
+TEXT_TABLE = {
+    "escape": '"', "encoding": "UTF-8", "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
+def read_text_table(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, sep: str = ",", header: bool = True
+) -> DataFrame:
+    """Delimited text under a declared schema, or all as text without one.
+
+    A field without anything in it is NULL, and one of two quotes is empty
+    text. Quoted fields can hold line breaks, so a file is read by one task;
+    large tables should come in several files.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    # No text equals this mark for NULL, which stands for fields without anything.
+    options = dict(TEXT_TABLE, sep=sep, header=header, multiLine=True, nullValue="\0NULL\0", emptyValue="")
+    return reader.options(**options).csv(path)
+
+
 def scan_json(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """JSON lines; the schema is inferred only when none is given."""
     reader = spark.read

@@ -1,8 +1,11 @@
 """Query tables: contents, the CSV round trip and keyed lookups."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from starloom.catalog import read_table
 from starloom.plans import query_tables as qt
+from starloom.sinks.files import write_text_table
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -24,8 +27,9 @@ def test_matches_sql_on_odd_rows(spark, odd_root, job, sql):
 
 
 def test_csv_round_trip_and_lookups(spark, sf_small, scratch):
-    tables = qt.build_query_tables(spark, sf_small, scratch)
-    direct = qt.listening_history_table(spark, sf_small)
+    log = read_table(spark, sf_small, "activity_log")
+    tables = qt.build_query_tables(log, scratch)
+    direct = qt.listening_history_of(log)
     history = tables["history"]
     assert history.exceptAll(direct).count() == 0 and direct.exceptAll(history).count() == 0
     items = tables["session_items"]
@@ -44,3 +48,23 @@ def test_lookup_filter_is_pushed(spark, sf_small, scratch, capsys):
     items = qt.session_items(spark, sf_small, out=f"{scratch}/items")
     qt.key_lookup(items, {"session_id": 5}, ["item_in_session"]).explain()
     assert "PushedFilters: [IsNotNull(session_id), EqualTo(session_id,5)]" in capsys.readouterr().out
+
+
+def test_answers_from_daily_files(spark, odd_root, scratch):
+    log = read_table(spark, odd_root, "activity_log").withColumn("day", F.to_date(F.timestamp_millis("ts")))
+    write_text_table(log, f"{scratch}/daily", by=["day"])
+    got = qt.listening_history_answers(spark, f"{scratch}/daily", f"{scratch}/tables")
+    assert_same_rows(got, odd_root, qt.LISTENING_HISTORY_ANSWERS_SQL)
+    assert {r.question for r in got.collect()} == {1, 2, 3}
+
+
+def test_listeners_of_one_song_lie_in_several_files(spark, scratch):
+    rows = spark.range(30_000).selectExpr("'hit' as song", "cast(id as string) as user_id").unionByName(
+        spark.range(9).selectExpr("concat('song', id) as song", "'1' as user_id")
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        stored = qt.store_query_table(rows, f"{scratch}/listeners", ["song"], ["user_id"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert stored.where("song = 'hit'").select(F.input_file_name()).distinct().count() > 3
