@@ -20,11 +20,16 @@ from pyspark.sql import functions as F
 
 from starloom.catalog import read_dimension, read_table
 from starloom.functions.values import money
-from starloom.session import scratch_path
+from starloom.session import scratch_path, table_location
 from starloom.sinks.files import run_writes
 from starloom.sinks.tables import write_distributed
 
 
+#: Lines in a bucket of the stored fact, and buckets it has at least.
+BUCKET_LINES = 4_000_000
+LEAST_BUCKETS = 16
+
+
 def _discount() -> Column:
     return F.round(F.col("l_discount") * 100).cast("int")
 
@@ -140,14 +145,14 @@ def ssb_drill(
     )
 
 
-def lineorder(spark: SparkSession, root: str) -> DataFrame:
+def lineorder(spark: SparkSession, root: str, how: str = "left") -> DataFrame:
     """Every line with its order's date and customer (NULL when the order
-    is missing)."""
+    is missing; with ``how='inner'`` such lines are left out)."""
     orders = read_table(spark, root, "orders").select(
         "o_orderkey", F.to_date("o_orderdate").alias("order_date"), F.col("o_custkey").alias("custkey")
     )
     lines = read_table(spark, root, "lineitem")
-    return lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"), "left").select(
+    return lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"), how).select(
         *lines.columns, "order_date", "custkey"
     )
 
@@ -176,7 +181,7 @@ def ssb_colocated(spark: SparkSession, root: str) -> DataFrame:
 
 
 def store_ssb_layout(
-    spark: SparkSession, root: str, out: str, buckets: int = 16, database: str = "ssb_layout"
+    spark: SparkSession, root: str, out: str, buckets: int | None = None, database: str = "ssb_layout", how: str = "left"
 ) -> dict[str, DataFrame]:
     """Store the benchmark star for joins without data movement.
 
@@ -184,8 +189,11 @@ def store_ssb_layout(
     number of buckets (``lineorder`` sorted by order date within each), so
     their join reads matching buckets side by side. Customer, supplier,
     nation and region stay plain Parquet; queries broadcast them when they
-    are small enough, which the optimizer checks from their size.
+    are small enough, which the optimizer checks from their size. The number
+    of buckets follows the number of lines, so that a bucket stays small
+    enough for one task. ``how`` is that of ``lineorder``.
     """
+    buckets = buckets or max(LEAST_BUCKETS, -(-read_table(spark, root, "lineitem").count() // BUCKET_LINES))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     tables: dict[str, DataFrame] = {}
 
@@ -195,7 +203,7 @@ def store_ssb_layout(
     small = ("customer", "supplier", "nation", "region")
     run_writes(
         [
-            lambda: bucketed("lineorder", lineorder(spark, root), "l_partkey", "order_date"),
+            lambda: bucketed("lineorder", lineorder(spark, root, how), "l_partkey", "order_date"),
             lambda: bucketed("part", read_table(spark, root, "part"), "p_partkey", None),
         ]
         + [lambda name=name: read_table(spark, root, name).write.mode("overwrite").parquet(f"{out}/{name}")
@@ -213,6 +221,74 @@ def ssb_colocated_on_layout(tables: dict[str, DataFrame]) -> DataFrame:
     return _colocated(lines, tables["part"].select("p_partkey"))
 
 
+def ssb_one_dim_on_layout(tables: dict[str, DataFrame], year: int = 1997) -> DataFrame:
+    """``ssb_one_dim`` over the stored layout: one scan, no join."""
+    lines = tables["lineorder"].where((F.col("l_quantity") < 24) & _in_days(f"{year}-01-01", f"{year + 1}-01-01"))
+    lines = lines.withColumn("discount", _discount()).where(F.col("discount").between(1, 3))
+    return lines.agg(F.sum(_discount_revenue()).cast("decimal(38,2)").alias("revenue"))
+
+
+def ssb_two_dim_on_layout(tables: dict[str, DataFrame], category: str = "PROMO", region: str = "AMERICA") -> DataFrame:
+    """``ssb_two_dim`` over the stored layout: parts join bucket by bucket."""
+    parts = tables["part"].where(F.col("p_type") == category).select("p_partkey", "p_brand")
+    regions = tables["region"].where(F.col("r_name") == region)
+    nations = tables["nation"].join(regions, F.col("n_regionkey") == F.col("r_regionkey"), "left_semi")
+    suppliers = tables["supplier"].join(nations, F.col("s_nationkey") == F.col("n_nationkey"), "left_semi")
+    lines = tables["lineorder"].join(parts, F.col("l_partkey") == F.col("p_partkey"))
+    lines = lines.join(suppliers, F.col("l_suppkey") == F.col("s_suppkey"), "left_semi").withColumn("discount", _discount())
+    return lines.groupBy(F.year("order_date").alias("year"), F.col("p_brand").alias("brand")).agg(
+        F.sum(_net_revenue()).cast("decimal(38,2)").alias("revenue")
+    )
+
+
+def ssb_drill_on_layout(tables: dict[str, DataFrame], month: str = "1997-12", region_keys: tuple[int, ...] = (1, 2)) -> DataFrame:
+    """``ssb_drill`` over the stored layout: the orders need no join."""
+    start = _dt.date.fromisoformat(f"{month}-01")
+    end = (start + _dt.timedelta(days=32)).replace(day=1)
+    lines = tables["lineorder"].where(_in_days(start.isoformat(), end.isoformat())).withColumn("discount", _discount())
+    nations = tables["nation"].where(F.col("n_regionkey").isin(list(region_keys)))
+    for table, key, nation, own, city in (
+        ("customer", "c_custkey", "c_nationkey", "custkey", "c_city"), ("supplier", "s_suppkey", "s_nationkey", "l_suppkey", "s_city"),
+    ):
+        named = tables[table].select(key, nation).join(nations, F.col(nation) == F.col("n_nationkey"))
+        lines = lines.join(named.select(F.col(key).alias("_key"), F.col("n_name").alias(city)), F.col(own) == F.col("_key")).drop("_key")
+    return lines.groupBy("c_city", "s_city", F.year("order_date").alias("year")).agg(
+        F.sum(_net_revenue()).cast("decimal(38,2)").alias("revenue")
+    )
+
+
+def _in_days(start: str, end: str) -> Column:
+    return (F.col("order_date") >= F.lit(start).cast("date")) & (F.col("order_date") < F.lit(end).cast("date"))
+
+
+def compare_results(name: str, plain: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row on two results with a ``revenue`` column: rows and revenue of
+    the first, and the rows that only one of them has (repeats counted)."""
+    sides = [df.select(*plain.columns, F.lit(one).alias("_plain"), F.lit(1 - one).alias("_stored")) for df, one in ((plain, 1), (stored, 0))]
+    rows = sides[0].union(sides[1]).groupBy(*plain.columns).agg(F.sum("_plain").alias("_plain"), F.sum("_stored").alias("_stored"))
+    return rows.agg(
+        F.lit(name).alias("query"),
+        F.coalesce(F.sum("_plain"), F.lit(0)).alias("result_rows"),
+        F.sum(F.when(F.col("_plain") > 0, F.col("revenue") * F.col("_plain"))).cast("decimal(38,2)").alias("revenue"),
+        F.coalesce(F.sum(F.abs(F.col("_plain") - F.col("_stored"))), F.lit(0)).alias("differing_rows"),
+    )
+
+
+def ssb_layout_comparison(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The four benchmark queries on the plain tables and on the stored
+    layout, one row each. Lines without an order take no part."""
+    out = out or table_location(spark, "ssb_layout_compared")
+    tables = store_ssb_layout(spark, root, out, database="ssb_layout_compared", how="inner")
+    pairs = {
+        "ssb_one_dim": (ssb_one_dim(spark, root), ssb_one_dim_on_layout(tables)),
+        "ssb_two_dim": (ssb_two_dim(spark, root), ssb_two_dim_on_layout(tables)),
+        "ssb_drill": (ssb_drill(spark, root), ssb_drill_on_layout(tables)),
+        "ssb_colocated": (ssb_colocated(spark, root), ssb_colocated_on_layout(tables)),
+    }
+    compared = [compare_results(name, *both) for name, both in pairs.items()]
+    return compared[0].union(compared[1]).union(compared[2]).union(compared[3])
+
+
 def ssb_distributed_layout(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Store the layout and return the stored lineorder rows."""
     out = out or scratch_path(spark, "ssb_layout")
@@ -272,3 +348,20 @@ SSB_DISTRIBUTED_LAYOUT_SQL = """
 SELECT l.*, CAST(o.o_orderdate AS DATE) AS order_date, o.o_custkey AS custkey
 FROM lineitem l LEFT JOIN orders o ON l.l_orderkey = o.o_orderkey
 """
+
+
+def _compared_sql(name: str, sql: str) -> str:
+    return (
+        f"SELECT '{name}' AS query, COUNT(*) AS result_rows, CAST(SUM(revenue) AS DECIMAL(38,2)) AS revenue, 0 AS differing_rows"
+        f" FROM ({sql})"
+    )
+
+
+SSB_LAYOUT_COMPARISON_SQL = " UNION ALL ".join(
+    [
+        _compared_sql("ssb_one_dim", SSB_ONE_DIM_SQL),
+        _compared_sql("ssb_two_dim", SSB_TWO_DIM_SQL),
+        _compared_sql("ssb_drill", SSB_DRILL_SQL),
+        _compared_sql("ssb_colocated", SSB_COLOCATED_SQL),
+    ]
+)

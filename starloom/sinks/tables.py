@@ -56,7 +56,9 @@ def write_distributed(
     Two tables bucketed the same way on the join key join without a
     shuffle. The table is external at ``path``; returns it from the catalog.
     """
-    writer = df.write.mode("overwrite").option("path", path).bucketBy(buckets, dist_key)
+    # Rows meet in the partition of their bucket first, so a bucket is one file.
+    rows = df.repartition(buckets, dist_key)
+    writer = rows.write.mode("overwrite").option("path", path).bucketBy(buckets, dist_key)
     if sort_key:
         writer = writer.sortBy(sort_key)
     writer.saveAsTable(table)
