@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starloom.catalog import read_dimension, read_table
 from starloom.functions.time import from_day_offset
-from starloom.functions.values import whole_number
+from starloom.functions.values import safe_divide, whole_number
 from starloom.operators.joins import semi_join_all
 from starloom.operators.quality import check_foreign_keys, check_has_rows
 from starloom.session import scratch_path, table_location
@@ -194,6 +194,38 @@ def arrivals_integrity_report(spark: SparkSession, root: str) -> DataFrame:
     return check_foreign_keys(arrivals_fact(spark, root), key_checks(dims))
 
 
+def arrivals_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per destination state and month beside the state's people.
+
+    Arrivals are counted before they meet the states. A city has a row for
+    each race with its own figures repeated, so it is counted once.
+    """
+    month = F.trunc(from_day_offset("arrdate"), "month")
+    arrivals = read_table(spark, root, "arrivals").groupBy(F.col("i94addr").alias("state_code"), month.alias("arrival_month"))
+    cities = read_dimension(spark, root, "city_demographics").groupBy("city", "state_code").agg(
+        F.max(F.col("total_population").try_cast("bigint")).alias("population"),
+        F.max(F.col("foreign_born").try_cast("bigint")).alias("foreign_born"),
+    )
+    states = cities.groupBy("state_code").agg(F.sum("population").alias("population"), F.sum("foreign_born").alias("foreign_born"))
+    return arrivals.agg(F.count("*").alias("arrivals")).join(F.broadcast(states), "state_code").withColumn(
+        "arrivals_per_1000", safe_divide(1000 * F.col("arrivals"), F.col("population")).cast("double")
+    )
+
+
+ARRIVALS_BY_STATE_SQL = """
+WITH c AS (
+  SELECT city, state_code, MAX(TRY_CAST(total_population AS BIGINT)) AS p, MAX(TRY_CAST(foreign_born AS BIGINT)) AS f
+  FROM city_demographics GROUP BY 1, 2),
+s AS (SELECT state_code, CAST(SUM(p) AS BIGINT) AS population, CAST(SUM(f) AS BIGINT) AS foreign_born FROM c GROUP BY 1),
+a AS (
+  SELECT i94addr AS state_code, CAST(date_trunc('month', DATE '1960-01-01' + CAST(arrdate AS INTEGER)) AS DATE) AS arrival_month,
+         COUNT(*) AS arrivals
+  FROM arrivals GROUP BY 1, 2)
+SELECT state_code, arrival_month, arrivals, population, foreign_born,
+       1000 * arrivals / CAST(NULLIF(population, 0) AS DOUBLE) AS arrivals_per_1000
+FROM a JOIN s USING (state_code)
+"""
+
 AIRPORT_DIMENSION_SQL = """
 SELECT ident, type, name, TRY_CAST(elevation_ft AS FLOAT) AS elevation_ft, continent, iso_country,
        substring(iso_region, 4, 2) AS iso_region, municipality, gps_code, iata_code, local_code,

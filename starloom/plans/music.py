@@ -21,9 +21,15 @@ from starloom.operators.keys import dense_keys, extend_keys
 from starloom.operators.merge import first_per_key, insert_ignore, last_per_key, upsert_columns
 from starloom.operators.quality import check_constraints, check_schema
 from starloom.sinks.tables import replace_table
+from starloom.sources.files import scan_json_tree
+from starloom.sources.staging import stage_cleanse
 from starloom.sources.schemas import ACTIVITY_LOG_SCHEMA, SONG_CATALOG_SCHEMA
 
 PLAY = "NextSong"
+SONG_STAGING_COLUMNS = (
+    "num_songs", "artist_id", "artist_latitude", "artist_longitude", "artist_location", "artist_name", "song_id",
+    "title", "duration", "year",
+)
 ARRIVAL_ORDER = ("ts", "sessionId", "itemInSession")
 
 
@@ -190,6 +196,16 @@ def stage_log_events(spark: SparkSession, root: str, out: str | None = None) ->
     return replace_table(stage_events(read_log(spark, root)), "staging_events", out)
 
 
+def stage_song_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Stage the song documents found at any depth below ``folder``: blanks
+    to NULL, text cut to 256 characters, durations as decimals. The previous
+    staging table is replaced, and the stored rows are returned."""
+    songs = scan_json_tree(spark, folder, schema=SONG_CATALOG_SCHEMA)
+    texts = [f.name for f in SONG_CATALOG_SCHEMA.fields if f.dataType == StringType()]
+    clean = stage_cleanse(songs, dict.fromkeys(texts, 256)).withColumn("duration", F.col("duration").cast("decimal(12,5)"))
+    return replace_table(clean.select(*SONG_STAGING_COLUMNS), "staging_songs", out)
+
+
 def play_rankings_by_user(spark: SparkSession, root: str) -> DataFrame:
     """Plays per listener name (names from each user's latest play), most
     plays first. Each user is combined map-side before the shuffle."""
