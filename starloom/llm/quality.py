@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import let, total
+from starloom.llm.stored import stored
 from starloom.session import cut_lineage
 
 SPACE = r"[\x20\x09-\x0D]"
@@ -99,12 +100,18 @@ def _shares(counts: str) -> Column:
     return F.expr(let("c", counts, let("n", total("c", "double"), "transform(c, x -> if(n > 0, x / n, 0D))")))
 
 
+def _by_language(rows: DataFrame) -> DataFrame:
+    """One row per language, broadcast as long as there are not too many."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_LANGUAGES else rows
+
+
 def common_words(judged: DataFrame, rules: QualityRules) -> DataFrame:
     """``_lang, _common``: the words that most documents of a language hold,
     most frequent first. ``judged`` has ``_lang`` and the words ``_split``."""
     held = judged.select("_lang", F.explode(F.array_distinct("_split")).alias("word")).groupBy("_lang", "word").agg(F.count("*").alias("n"))
     sizes = judged.groupBy("_lang").agg(F.count("*").alias("documents")).where(F.col("documents") >= rules.reference_documents)
-    frequent = held.join(F.broadcast(sizes.withColumnRenamed("_lang", "_own")), F.col("_lang").eqNullSafe(F.col("_own"))).where(
+    sizes = _by_language(cut_lineage(sizes.withColumnRenamed("_lang", "_own")))
+    frequent = held.join(sizes, F.col("_lang").eqNullSafe(F.col("_own"))).where(
         100 * F.col("n") >= rules.common_percent * F.col("documents")
     )
     ranked = F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("n"), "word")))
@@ -138,26 +145,50 @@ def _mean_histogram(column: str, size: int) -> Column:
     return F.array(*[F.avg(F.get(F.col(column), F.lit(i))) for i in range(size)])
 
 
-def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> tuple[DataFrame, list[str]]:
-    """Mean histograms of all documents of each language that are long enough
-    to be judged, ``_lang, _characters, _words, _common``, and the common
-    words of all languages. ``_words`` is NULL where too few documents, or too
-    few with a common word, stand behind it."""
-    judged = docs.select(F.col("lang").alias("_lang"), "text", F.expr(WORDS).alias("_split")).where(
-        F.size("_split") >= rules.judged_words
-    )
+#: What ``measure_quality`` adds for users, and for ``judge_measured`` alone.
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+_HISTOGRAMS = ["_c", "_w", "_n_common", "_n_listed"]
+VERDICTS = ["base_failed", "character_distance", "word_distance", "kept"]
+
+
+def measure_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """``docs`` plus the counts in ``MEASURES`` and its histograms.
+
+    The texts are no longer needed then. Callers store the result, so that
+    each text is measured once for the references and the verdicts.
+    """
+    split = docs.drop(*MEASURES, *VERDICTS).withColumn("_split", F.expr(WORDS))
+    judged = split.select(F.col("lang").alias("_lang"), "_split").where(F.size("_split") >= rules.judged_words)
     common = cut_lineage(common_words(judged, rules))
     listed = sorted(row[0] for row in common.select(F.explode("_common")).distinct().collect())
-    own = F.broadcast(common.withColumnRenamed("_lang", "_own"))
-    measured = _with_measures(judged, listed).join(own, F.col("_lang").eqNullSafe(F.col("_own")), "left").withColumn("_w", _word_histogram())
+    measured = _with_measures(split, listed).withColumns(
+        {
+            "n_words": F.size("_split").cast("long"),
+            "word_chars": count_characters(SPACE + "+"),
+            "n_symbols": count_characters(r"[^#*$%&|<>]+"),
+            "n_dup_lines": duplicate_lines(),
+            "n_repeat_words": repeated_window_words("_split", rules.window),
+        }
+    ).drop("_split")
+    own = measured.join(_by_language(common), F.col("lang").eqNullSafe(F.col("_lang")), "left")
+    return own.withColumns(
+        {"_w": _word_histogram(), "_n_common": F.size(F.coalesce("_common", F.array())), "_n_listed": F.size("_k").cast("long")}
+    ).drop("_k", "_lang", "_common")
+
+
+def language_references(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """Mean histograms of all documents of each language that are long enough
+    to be judged: ``_lang, _characters, _words``. ``_words`` is NULL where too
+    few documents, or too few with a common word, stand behind it."""
+    judged = measured.where(F.col("n_words") >= rules.judged_words)
     means = F.array(*[F.avg(F.coalesce(F.get("_w", F.lit(i)), F.lit(0.0))) for i in range(rules.common_words)])
     holds = F.avg(F.expr(f"if({total('_w', 'double')} > 0, 100, 0)"))
-    references = measured.groupBy("_lang").agg(
+    references = judged.groupBy(F.col("lang").alias("_lang")).agg(
         _mean_histogram("_c", len(CHARACTER_CLASSES)).alias("_characters"),
-        means.alias("_means"), holds.alias("_holds"), F.first("_common").alias("_common"),
+        means.alias("_means"), holds.alias("_holds"), F.max("_n_common").alias("_size"),
     )
-    words = F.when(F.col("_holds") >= rules.reference_percent, F.slice("_means", F.lit(1), F.size("_common")))
-    return references.select("_lang", "_characters", words.alias("_words"), "_common"), listed
+    sound = (F.col("_size") > 0) & (F.col("_holds") >= rules.reference_percent)
+    return references.select("_lang", "_characters", F.when(sound, F.slice("_means", F.lit(1), F.col("_size"))).alias("_words"))
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -172,30 +203,18 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     the word distance also for languages without a sound reference. Text with
     many common words of another language has a wrong label, and stays.
     """
-    references, listed = language_references(docs, rules)
-    references = cut_lineage(references)
-    if references.count() <= BROADCAST_LANGUAGES:
-        references = F.broadcast(references)
-    added = [
-        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        "base_failed", "character_distance", "word_distance", "kept",
-    ]
-    measured = _with_measures(docs.drop(*added).withColumn("_split", F.expr(WORDS)), listed).withColumns(
-        {
-            "n_words": F.size("_split").cast("long"),
-            "word_chars": count_characters(SPACE + "+"),
-            "n_symbols": count_characters(r"[^#*$%&|<>]+"),
-            "n_dup_lines": duplicate_lines(),
-            "n_repeat_words": repeated_window_words("_split", rules.window),
-        }
-    ).drop("_split")
+    return judge_measured(stored(measure_quality(docs, rules), "quality-measures"), rules)
+
+
+def judge_measured(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The verdicts on stored rows of ``measure_quality``."""
+    references = _by_language(cut_lineage(language_references(measured, rules)))
     # No common word at all is as far as can be from a language that has them.
     word_distance = f"if(_words is null, null, if({total('_w', 'double')} = 0, 1D, {jensen_shannon('_w', '_words')}))"
-    prose = 100 * F.size("_k") >= rules.prose_percent * F.col("n_words")
+    prose = 100 * F.col("_n_listed") >= rules.prose_percent * F.col("n_words")
     judged = F.col("n_words") >= rules.judged_words
     return (
         measured.join(references, F.col("lang").eqNullSafe(F.col("_lang")), "left")
-        .withColumn("_w", _word_histogram())
         .withColumns(
             {
                 "base_failed": (F.col("n_words") < rules.min_words)
@@ -210,5 +229,5 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
             & F.coalesce(F.col("character_distance") <= rules.max_character_distance, F.lit(True))
             & (prose | F.coalesce(F.col("word_distance") <= rules.max_word_distance, F.lit(True))),
         )
-        .drop("_c", "_k", "_w", "_lang", "_characters", "_words", "_common")
+        .drop(*_HISTOGRAMS, "_lang", "_characters", "_words")
     )

@@ -25,12 +25,14 @@ from starloom.llm import (
     trie_encoding,
 )
 from starloom.llm import token_files as files
+from starloom.llm.stored import stored
 from starloom.session import scratch_path
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality measures and verdict of every document."""
-    judged = quality.judge_quality(read_table(spark, root, "documents").select("doc_id", "text", "lang"))
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    judged = quality.judge_measured(stored(quality.measure_quality(docs).drop("text"), "quality-measures"))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "character_distance", "word_distance",
