@@ -8,6 +8,7 @@ from pyspark.sql.types import DateType, IntegerType, StringType, StructField, St
 
 from starloom.operators.ranking import top_k
 from starloom.sinks.files import to_columnar
+from starloom.sources.files import read_text_table
 
 REVIEW_SCHEMA = StructType(
     [
@@ -41,7 +42,7 @@ def reviews_to_columnar(spark: SparkSession, src: str, dst: str, codec: str = "z
     """Copy review text files (CSV with a header) to compressed Parquet under
     the declared review schema; the row counts of both must agree."""
     copied = to_columnar(spark, src, dst, REVIEW_SCHEMA, header=True, codec=codec)
-    text_rows = spark.read.option("header", True).csv(src).count()
+    text_rows = read_text_table(spark, src).count()
     if copied.count() != text_rows:
         raise RuntimeError(f"columnar copy has {copied.count()} rows, text has {text_rows}")
     return copied
