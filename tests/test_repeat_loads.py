@@ -43,3 +43,13 @@ def test_german_common_nouns_are_not_names(spark):
     docs = spark.createDataFrame([("Gestern sah Maria den Hund im Garten.",), ("Word " * 20_000,)], "text string")
     names = corpus.capitalisation_tags(docs).where("tag = 'NNP' and word <> 'Word'")
     assert [r.word for r in names.select(F.col("word")).collect()] == ["Maria"]
+
+
+def test_users_of_earlier_loads_stay(spark, sf_small, scratch):
+    catalog, log = play_star.read_catalog(spark, sf_small), play_star.read_log(spark, sf_small)
+    early = F.pmod(F.xxhash64("userId"), F.lit(2)) == 0
+    play_star.build_play_star_checked(spark, catalog, log.where(early), f"{scratch}/one")
+    star = play_star.build_play_star_checked(spark, catalog, log.where(~early), f"{scratch}/two", previous=f"{scratch}/one")
+    listeners = star["songplays"].where("userid <> ''").select("userid").distinct()
+    assert star["users"].count() == star["users"].select("user_id").distinct().count() == listeners.count()
+    assert listeners.join(star["users"], F.col("userid") == F.col("user_id"), "left_anti").count() == 0
