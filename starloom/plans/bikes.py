@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.catalog import read_dimension, read_table
@@ -14,6 +14,7 @@ from starloom.operators.aggregates import fact_summary
 from starloom.operators.quality import check_has_rows, raise_on_failure
 from starloom.session import scratch_path
 from starloom.sinks.tables import replace_table
+from starloom.sources.files import lines_after, parse_lines
 
 _log = logging.getLogger(__name__)
 
@@ -22,6 +23,12 @@ TRIP_COLUMNS = (
     "from_station_name", "to_station_id", "to_station_name", "usertype", "gender", "birthyear",
 )
 
+# Types of the columns that are not text.
+TRIP_TYPES = {
+    "trip_id": "bigint", "start_time": "timestamp", "end_time": "timestamp", "bikeid": "int",
+    "tripduration": "decimal(16,2)", "from_station_id": "int", "to_station_id": "int", "birthyear": "int",
+}
+
 
 def station_traffic_of(trips: DataFrame) -> DataFrame:
     """Departures and arrivals per (origin id, origin name) pair, for
@@ -173,6 +180,60 @@ def monthly_trip_backfill(
     return table
 
 
+def stage_trip_files(spark: SparkSession, folder: str, leading_lines: int = 3, out: str | None = None) -> DataFrame:
+    """Stage the delimited trip files found at any depth below ``folder``
+    into a typed table that replaces the previous one.
+
+    Each file opens with ``leading_lines`` lines without a trip. Every other
+    line is one trip as ``sinks.files.delimited_lines`` writes it. The run
+    fails when the staged table has no rows.
+    """
+    trips = parse_lines(lines_after(spark, folder, leading_lines), {c: TRIP_TYPES.get(c, "string") for c in TRIP_COLUMNS})
+    table = replace_table(trips, "staging_trips", out)
+    raise_on_failure(check_has_rows({"staging_trips": table}), "trip staging row check")
+    return table
+
+
+def relocations_of(trips: DataFrame) -> DataFrame:
+    """Per station id: rides that start and end there, and bikes moved away
+    and brought in between rides.
+
+    A bike was moved when its next ride starts at another station than the
+    one where its last ride ended. Repeated deliveries of a trip count once.
+    The trips are shuffled once, by bike; one bike's rides follow one another
+    in time, so no bike has more than a small share of them.
+    """
+    rides = trips.select("trip_id", "bikeid", "start_time", "end_time", "from_station_id", "to_station_id")
+    rides = rides.repartition("bikeid").dropDuplicates(["bikeid", "trip_id"])
+    in_order = Window.partitionBy("bikeid").orderBy("start_time", "end_time", "trip_id")
+    left_at = F.lag("to_station_id").over(in_order)
+    rides = rides.select("from_station_id", "to_station_id", left_at.alias("left_at"))
+    moved = F.coalesce(F.col("left_at") != F.col("from_station_id"), F.lit(False)).cast("long")
+
+    def entry(station: str, **counts) -> Column:
+        names = ("rides_out", "rides_in", "moved_out", "moved_in")
+        found = [counts.get(n, F.lit(0)).cast("long").alias(n) for n in names]
+        return F.struct(F.col(station).alias("station_id"), *found)
+
+    entries = F.array(
+        entry("from_station_id", rides_out=F.lit(1), moved_in=moved),
+        entry("to_station_id", rides_in=F.lit(1)),
+        entry("left_at", moved_out=moved),
+    )
+    per_station = rides.select(F.inline(entries)).where(F.col("station_id").isNotNull())
+    return per_station.groupBy("station_id").agg(*[F.sum(n).alias(n) for n in per_station.columns[1:]])
+
+
+def bike_relocations(spark: SparkSession, root: str) -> DataFrame:
+    """Rides and relocated bikes per station, to see which stations run full
+    or empty. Ids that the station list lacks have no name."""
+    stations = read_dimension(spark, root, "bike_stations").select(
+        F.col("id").alias("station_id"), F.col("name").alias("station_name")
+    )
+    moves = relocations_of(read_table(spark, root, "bike_trips")).join(stations, "station_id", "left")
+    return moves.select("station_id", "station_name", "rides_out", "rides_in", "moved_out", "moved_in")
+
+
 STATION_TRAFFIC_SQL = """
 WITH d AS (SELECT from_station_id AS id, COUNT(*) AS n FROM bike_trips GROUP BY 1),
 a AS (SELECT to_station_id AS id, COUNT(*) AS n FROM bike_trips GROUP BY 1),
@@ -223,3 +284,26 @@ SELECT COALESCE(d.id, a.id) AS station_id, s.name AS station_name,
 FROM d FULL OUTER JOIN a ON d.id = a.id
 LEFT JOIN bike_stations s ON s.id = COALESCE(d.id, a.id)
 """
+
+BIKE_RELOCATIONS_SQL = """
+WITH trips AS (
+    SELECT DISTINCT ON (trip_id) trip_id, bikeid, start_time, end_time, from_station_id, to_station_id FROM bike_trips
+),
+rides AS (
+    SELECT from_station_id, to_station_id,
+           LAG(to_station_id) OVER (PARTITION BY bikeid ORDER BY start_time, end_time, trip_id) AS left_at
+    FROM trips
+),
+entries AS (
+    SELECT from_station_id AS id, 1 AS o, 0 AS i, 0 AS mo, 0 AS mi FROM rides
+    UNION ALL SELECT to_station_id, 0, 1, 0, 0 FROM rides
+    UNION ALL SELECT left_at, 0, 0, 1, 0 FROM rides WHERE left_at <> from_station_id
+    UNION ALL SELECT from_station_id, 0, 0, 0, 1 FROM rides WHERE left_at <> from_station_id
+)
+SELECT e.id AS station_id, ANY_VALUE(s.name) AS station_name,
+       SUM(o)::BIGINT AS rides_out, SUM(i)::BIGINT AS rides_in, SUM(mo)::BIGINT AS moved_out, SUM(mi)::BIGINT AS moved_in
+FROM entries e LEFT JOIN bike_stations s ON s.id = e.id
+WHERE e.id IS NOT NULL GROUP BY e.id
+"""
+
+STAGED_TRIPS_SQL = f"SELECT {_TRIP_COLUMNS_SQL} FROM bike_trips"

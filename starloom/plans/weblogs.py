@@ -98,6 +98,28 @@ def approx_distinct_hosts_per_day(spark: SparkSession, root: str, rsd: float = 0
     )
 
 
+def visits_of(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Visits per host in a parsed access log: requests of which none comes
+    more than ``gap_minutes`` after the one before it.
+
+    Requests of one host at the same time are combined before the shuffle,
+    so a crawler sends a row for each second at most.
+    """
+    # A request exactly at the end of a session window still belongs to it.
+    window = F.session_window("date_time", f"{gap_minutes} minutes")
+    return requests.groupBy("host", window.alias("visit")).agg(
+        F.min("date_time").alias("visit_start"),
+        F.max("date_time").alias("visit_end"),
+        F.count(F.lit(1)).alias("requests"),
+        F.coalesce(F.sum("content_size"), F.lit(0).cast("long")).alias("bytes"),
+    ).drop("visit")
+
+
+def web_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Visits of each host: when they began and ended, and what they requested."""
+    return visits_of(_parsed(spark, root).where(F.col("date_time").isNotNull()))
+
+
 _PATTERN_SQL = LOG_PATTERN.replace("'", "''")
 
 
@@ -148,3 +170,19 @@ FROM ({ACCESS_LOG_TABLE_SQL}) t WHERE parsed GROUP BY 1
 ACCESS_LOG_UNPARSED_LINES_SQL = f"""
 SELECT COUNT(*) FILTER (WHERE NOT {_PARSED_SQL}) AS unparsed_lines FROM access_log
 """
+
+WEB_VISITS_SQL = f"""
+WITH requests AS (
+    SELECT host, date_time, content_size,
+           date_time - LAG(date_time) OVER (PARTITION BY host ORDER BY date_time) AS pause
+    FROM ({ACCESS_LOG_TABLE_SQL}) t WHERE parsed AND date_time IS NOT NULL
+),
+numbered AS (
+    SELECT *, COUNT(*) FILTER (WHERE pause IS NULL OR pause > INTERVAL 30 MINUTE)
+              OVER (PARTITION BY host ORDER BY date_time) AS visit
+    FROM requests
+)
+SELECT host, MIN(date_time) AS visit_start, MAX(date_time) AS visit_end, COUNT(*) AS requests,
+       COALESCE(SUM(content_size), 0)::BIGINT AS bytes
+FROM numbered GROUP BY host, visit
+"""

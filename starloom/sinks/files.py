@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.sources.files import TEXT_TABLE, read_text_table
@@ -52,6 +53,27 @@ def write_text_table(df: DataFrame, path: str, sep: str = ",", header: bool = Tr
     rows.write.mode("overwrite").options(**options).partitionBy(*by).csv(path)
 
 
+def delimited_lines(df: DataFrame, sep: str = ",") -> Column:
+    r"""Each row of ``df`` as one line of delimited text, from which
+    ``sources.files.parse_lines`` restores every value.
+
+    NULL is nothing and empty text two quotes. Line breaks are written as
+    ``\n`` and ``\r`` and a backslash as two, so a row never spans lines and
+    large files can be read in parts.
+    """
+    if len(df.columns) < 2:
+        raise ValueError("delimited lines need two columns at least")
+    fields = []
+    for name in df.columns:
+        text = F.col(name).cast("string")
+        for mark, escaped in (("\\", r"\\"), ("\n", r"\n"), ("\r", r"\r")):
+            text = F.replace(text, F.lit(mark), F.lit(escaped))
+        fields.append(text.alias(name))
+    options = {"sep": sep, "escape": '"', "nullValue": "", "emptyValue": '""'}
+    spaces = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    return F.to_csv(F.struct(*fields), options | spaces)
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
                   compression: str | None = None) -> None:
     """Parquet; ``mode`` is ``overwrite`` or ``error`` (fail if present).

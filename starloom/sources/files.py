@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator, Mapping
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -139,20 +143,68 @@ def stage_json_paths(spark: SparkSession, path: str, schema: StructType, json_pa
 def stage_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",", skip: int = 1) -> DataFrame:
     """Delimited load that skips ``skip`` leading lines of every file.
 
-    For 0 or 1 the reader's header option does it. For more, each file is
-    read whole (``wholetext``) and its lines numbered, so every file must fit
-    in one task.
+    For 0 or 1 the reader's header option does it, for more ``lines_after``.
     """
     if skip in (0, 1):
         return spark.read.schema(schema).options(sep=sep, header=bool(skip), escape='"').csv(path)
-    files = spark.read.text(path, wholetext=True)
-    lines = files.select(F.posexplode(F.split("value", "\r?\n")).alias("n", "line"))
-    kept = lines.where((F.col("n") >= skip) & (F.col("line") != ""))
+    kept = lines_after(spark, path, skip).where(F.col("value") != "")
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    parsed = kept.select(F.from_csv("line", ddl, {"sep": sep, "escape": '"'}).alias("r"))
+    parsed = kept.select(F.from_csv("value", ddl, {"sep": sep, "escape": '"'}).alias("r"))
     return parsed.select("r.*")
 
 
+def lines_after(spark: SparkSession, path: str, skip: int) -> DataFrame:
+    """The lines (``value``) of all text files at ``path``, at any depth,
+    without the first ``skip`` lines of each file.
+
+    A large file is read by several tasks. Only the one that reads its
+    beginning skips lines, so these must lie within the first
+    ``spark.sql.files.maxPartitionBytes`` of the file.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).text(path)
+    if not skip:
+        return lines
+    begins = F.col("_metadata.file_block_start") == 0
+    # 0 stands for lines of later stretches, which are all kept.
+    file = F.when(begins, F.xxhash64("_metadata.file_path")).otherwise(F.lit(0).cast("long"))
+
+    def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, seen = None, 0
+        for batch in batches:
+            files = batch.column(0).to_numpy()
+            if not len(files):
+                continue
+            starts = np.flatnonzero(np.concatenate([[True], files[1:] != files[:-1]]))
+            sizes = np.diff(starts, append=len(files))
+            place = np.arange(len(files)) - np.repeat(starts, sizes)
+            if files[0] == last:
+                place[: sizes[0]] += seen
+            last, seen = files[-1], int(place[-1]) + 1
+            kept = pa.array((files == 0) | (place >= skip))
+            yield pa.RecordBatch.from_arrays([batch.column(1).filter(kept)], ["value"])
+
+    return lines.select(file.alias("file"), "value").mapInArrow(drop, "value string")
+
+
+def parse_lines(lines: DataFrame, types: Mapping[str, str], sep: str = ",") -> DataFrame:
+    """The rows that ``sinks.files.delimited_lines`` wrote as lines, with
+    every value as it was. ``types`` names the columns in order. A line with a wrong number of fields or a value
+    that its column can't hold is an error; lines without anything are
+    skipped."""
+    texts = ", ".join(f"`{name}` string" for name in types)
+    options = {"sep": sep, "escape": '"', "nullValue": "\0NULL\0", "emptyValue": "", "mode": "FAILFAST"}
+    rows = lines.where(F.col("value") != "").select(F.from_csv("value", texts, options).alias("r"))
+    return rows.select(*[_unescaped(F.col("r")[name]).cast(kind).alias(name) for name, kind in types.items()])
+
+
+def _unescaped(text: Column) -> Column:
+    r"""``\n``, ``\r`` and ``\\`` back to line breaks and a backslash."""
+    parts = F.transform(
+        F.split(text, r"\\\\"), lambda p: F.replace(F.replace(p, F.lit(r"\n"), F.lit("\n")), F.lit(r"\r"), F.lit("\r"))
+    )
+    return F.when(F.contains(text, F.lit("\\")), F.array_join(parts, "\\")).otherwise(text)
+
+
 def from_rows(spark: SparkSession, rows: list[tuple], schema: StructType | str) -> DataFrame:
     """A small table from literal rows (lookup data, test fixtures)."""
     return spark.createDataFrame(rows, schema)
