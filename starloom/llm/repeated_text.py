@@ -4,7 +4,8 @@ Every string of ``size`` bytes contains an anchor: the shorter string in it
 with the smallest hash. Equal strings have equal anchors, so documents are
 cut into segments of consecutive strings with one anchor, and segments are
 dealt out by anchor. Segments are at most a few dozen bytes longer than the
-strings themselves, however long the documents are.
+strings themselves, however long the documents are. Anchors that only one document
+has are found first, from hashes alone, and their segments are never sent.
 
 Each group then builds the Burrows-Wheeler transform of its segments column
 by column: every round puts one more symbol in front of the suffix of every
@@ -30,6 +31,8 @@ ANCHOR = 16
 #: Text bytes handled at once, and text bytes whose segments form a group.
 PIECE_BYTES = 1 << 20
 GROUP_BYTES = 6 << 20
+#: Text bytes whose anchors are sent at once, and that form a group of anchors.
+ANCHOR_BYTES = 32 << 20
 #: Segments sorted as one collection, unless a single anchor has more.
 COLLECTION = 4096
 #: Symbols of 9 bits that fit into a word.
@@ -175,28 +178,96 @@ def earliest_owners(anchors: np.ndarray, texts: list[bytes], owners: np.ndarray,
     return table
 
 
-def _deal_segments(docs: DataFrame, size: int, groups: int) -> DataFrame:
-    """Segments of all texts, packed by group: ``bucket, packed``."""
+def _pieces(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """``row, offset, bytes`` of all texts; a long one comes in pieces that
+    overlap, so that each string of ``size`` bytes lies in one of them."""
+    for part in slices(batch.column(1), PIECE_BYTES):
+        for k, (begin, end) in enumerate(zip(part.offsets[:-1], part.offsets[1:])):
+            for at in range(begin, end - size + 1, PIECE_BYTES):
+                yield part.first + k, at - begin, part.data[at : min(at + PIECE_BYTES + size - 1, end)]
+
+
+def _shared_anchors(texts: DataFrame, size: int, groups: int) -> DataFrame:
+    """``doc_id, shared``: for each document, parts of the list of its anchors
+    that another document has, too. An anchor is named by its upper 32 bits."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, amount = [], 0
         for batch in batches:
             ids = batch.column(0).to_pylist()
-            for part in slices(batch.column(1), PIECE_BYTES):
-                for k, (begin, end) in enumerate(zip(part.offsets[:-1], part.offsets[1:])):
-                    for at in range(begin, max(end - size + 1, begin), PIECE_BYTES):
-                        piece = part.data[at : min(at + PIECE_BYTES + size - 1, end)]
-                        anchor, start, length = segments(piece, size)
-                        owner = np.full(len(anchor), ids[part.first + k], np.int64)
-                        raw = piece.tobytes()
-                        held.append((anchor, owner, start + (at - begin), length, [raw[s : s + n] for s, n in zip(start.tolist(), length.tolist())]))
-                        amount += len(piece)
-                        if amount >= 4 * PIECE_BYTES:
-                            yield pack(held)
-                            held, amount = [], 0
+            for row, _, piece in _pieces(batch, size):
+                anchor = np.unique(segments(piece, size)[0])
+                held.append((anchor, np.full(len(anchor), ids[row], np.int64)))
+                amount += len(piece)
+                if amount >= ANCHOR_BYTES:
+                    yield pack(held)
+                    held, amount = [], 0
         if held:
             yield pack(held)
 
+    def pack(held: list) -> pa.RecordBatch:
+        anchor, owner = (np.concatenate(c) for c in zip(*held))
+        group = (anchor % np.uint64(groups)).astype(np.int64)
+        order = np.lexsort((anchor, group))
+        cuts = np.flatnonzero(np.diff(group[order], prepend=-1, append=-1))
+        packed = []
+        for rows in np.split(order, cuts[1:-1]):
+            owners, index = np.unique(owner[rows], return_inverse=True)
+            raw = np.array([len(rows)], "<i8").tobytes() + (anchor[rows] >> np.uint64(32)).astype("<u4").tobytes()
+            raw += index.astype("<u4").tobytes() + owners.astype("<i8").tobytes()
+            packed.append(np.int64(len(raw)).tobytes() + pa.compress(raw, codec="zstd", asbytes=True))
+        return pa.RecordBatch.from_arrays([pa.array(group[order[cuts[:-1]]]), pa.array(packed, pa.binary())], ["bucket", "packed"])
+
+    def meet(table: pa.Table) -> pa.Table:
+        anchors, owners = [], []
+        for packed in table.column("packed").to_pylist():
+            raw = pa.decompress(packed[8:], int(np.frombuffer(packed[:8], "<i8")[0]), codec="zstd", asbytes=True)
+            count = int(np.frombuffer(raw, "<i8", 1)[0])
+            anchors.append(np.frombuffer(raw, "<u4", count, 8))
+            owners.append(np.frombuffer(raw, "<i8", -1, 8 + 8 * count)[np.frombuffer(raw, "<u4", count, 8 + 4 * count)])
+        anchor, owner = np.concatenate(anchors), np.concatenate(owners)
+        order = np.lexsort((owner, anchor))
+        anchor, owner = anchor[order], owner[order]
+        first = np.flatnonzero(np.diff(anchor.astype(np.int64), prepend=-1))
+        last = np.append(first[1:], len(anchor)) - 1
+        several = np.repeat(owner[first] != owner[last], last - first + 1)
+        anchor, owner = anchor[several], owner[several]
+        order = np.argsort(owner, kind="stable")
+        anchor, owner = anchor[order], owner[order]
+        owners, begin = np.unique(owner, return_index=True)
+        found = [anchor[b:e].tobytes() for b, e in zip(begin.tolist(), [*begin[1:].tolist(), len(owner)])]
+        return pa.table([pa.array(owners), pa.array(found, pa.binary())], names=["doc_id", "shared"])
+
+    dealt = texts.where("doc_id is not null").mapInArrow(deal, "bucket long, packed binary")
+    return dealt.groupBy("bucket").applyInArrow(meet, "doc_id long, shared binary")
+
+
+def _deal_segments(docs: DataFrame, size: int, groups: int) -> DataFrame:
+    """Segments with the anchors ``shared`` by other documents, packed by
+    group: ``bucket, packed``. ``docs`` has ``doc_id, text, shared``, which is
+    NULL for documents without such anchors."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, amount = [], 0
+        for batch in batches:
+            ids, shared = batch.column(0).to_pylist(), batch.column(2)
+            for row, at, piece in _pieces(batch, size):
+                if not shared[row].is_valid:
+                    continue
+                anchor, start, length = segments(piece, size)
+                wanted = np.frombuffer(b"".join(shared[row].as_py()), "<u4")
+                kept = np.isin((anchor >> np.uint64(32)).astype("<u4"), wanted)
+                anchor, start, length = anchor[kept], start[kept], length[kept]
+                owner = np.full(len(anchor), ids[row], np.int64)
+                raw = piece.tobytes()
+                held.append((anchor, owner, start + at, length, [raw[s : s + n] for s, n in zip(start.tolist(), length.tolist())]))
+                amount += int(length.sum())
+                if amount >= 16 * PIECE_BYTES:
+                    yield pack(held)
+                    held, amount = [], 0
+        if amount:
+            yield pack(held)
+
     def pack(held: list) -> pa.RecordBatch:
         anchor, owner, start, length = (np.concatenate([h[k] for h in held]) for k in range(4))
         texts = [t for h in held for t in h[4]]
@@ -216,8 +287,7 @@ def _deal_segments(docs: DataFrame, size: int, groups: int) -> DataFrame:
             packed.append(np.int64(len(raw)).tobytes() + pa.compress(raw, codec="zstd", asbytes=True))
         return pa.RecordBatch.from_arrays([pa.array(bucket[order[cuts[:-1]]]), pa.array(packed, pa.binary())], ["bucket", "packed"])
 
-    rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(deal, "bucket long, packed binary")
+    return docs.mapInArrow(deal, "bucket long, packed binary")
 
 
 #: What is sent with the text of a segment.
@@ -271,7 +341,12 @@ def repeated_runs(docs: DataFrame, size: int = 50) -> DataFrame:
                 found.append(np.stack([owner[part][row], start[part][row] + begin, start[part][row] + end + size - 1]))
         return pa.table([pa.array(c) for c in np.concatenate(found, axis=1)], names=["doc_id", "start", "end"])
 
-    return _deal_segments(docs, size, groups).groupBy("bucket").applyInArrow(find, "doc_id long, start long, end long")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    anchors = _shared_anchors(texts, size, int(1 + total // ANCHOR_BYTES))
+    shared = anchors.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("shared").alias("shared"))
+    # A left join, as in remove_repeats, so that both read one shuffle of the texts.
+    wanted = texts.join(shared, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "shared")
+    return _deal_segments(wanted, size, groups).groupBy("bucket").applyInArrow(find, "doc_id long, start long, end long")
 
 
 def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
