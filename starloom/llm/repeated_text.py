@@ -33,16 +33,19 @@ PIECE_BYTES = 1 << 20
 GROUP_BYTES = 6 << 20
 #: Text bytes whose anchors are sent at once, and that form a group of anchors.
 ANCHOR_BYTES = 32 << 20
+#: Most tasks over which the groups are spread.
+TASKS = 50_000
 #: Segments sorted as one collection, unless a single anchor has more.
 COLLECTION = 4096
 #: Symbols of 9 bits that fit into a word.
 PACKED = 7
 
 
-def segments(data: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``anchor hash, start, length`` of the segments of one text piece."""
+def segments(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``anchor hash, start, length, text`` of the segments of the texts in
+    ``data``, which begin and end at ``offsets``."""
     if len(data) < size:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(data)), out=sums[1:])
     hashes = mix((sums[ANCHOR:] - sums[:-ANCHOR]) * powers(_INVERSE, len(data) + 1)[: len(data) + 1 - ANCHOR])
@@ -54,9 +57,13 @@ def segments(data: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.nd
         least, span = np.minimum(least[:-span], least[span:]), 2 * span
     if width > span:
         least = np.minimum(least[: span - width], least[width - span :])
-    at = (least & low).astype(np.int64)
-    start = np.flatnonzero(np.diff(at, prepend=-1))
-    return hashes[at[start]], start, np.diff(start, append=len(at)) + size - 1
+    # Only strings that lie within one text count.
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(least)]
+    whole = np.flatnonzero(np.arange(size, len(data) + 1) <= offsets[1:][text])
+    at = (least[whole] & low).astype(np.int64)
+    first = np.flatnonzero(np.diff(at, prepend=-1))
+    start = whole[first]
+    return hashes[at[first]], start, np.diff(first, append=len(at)) + size - 1, text[start]
 
 
 class CollectionTransform:
@@ -178,13 +185,17 @@ def earliest_owners(anchors: np.ndarray, texts: list[bytes], owners: np.ndarray,
     return table
 
 
-def _pieces(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, int, np.ndarray]]:
-    """``row, offset, bytes`` of all texts; a long one comes in pieces that
-    overlap, so that each string of ``size`` bytes lies in one of them."""
+def _pieces(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """``first row, offset in it, bytes, offsets`` of consecutive texts. A long
+    text comes alone and in pieces that overlap, so that each string of
+    ``size`` bytes lies in one of them."""
     for part in slices(batch.column(1), PIECE_BYTES):
-        for k, (begin, end) in enumerate(zip(part.offsets[:-1], part.offsets[1:])):
-            for at in range(begin, end - size + 1, PIECE_BYTES):
-                yield part.first + k, at - begin, part.data[at : min(at + PIECE_BYTES + size - 1, end)]
+        if len(part.data) <= PIECE_BYTES:
+            yield part.first, 0, part.data, part.offsets
+            continue
+        for at in range(0, len(part.data) - size + 1, PIECE_BYTES):
+            piece = part.data[at : at + PIECE_BYTES + size - 1]
+            yield part.first, at, piece, np.array([0, len(piece)])
 
 
 def _shared_anchors(texts: DataFrame, size: int, groups: int) -> DataFrame:
@@ -194,10 +205,10 @@ def _shared_anchors(texts: DataFrame, size: int, groups: int) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, amount = [], 0
         for batch in batches:
-            ids = batch.column(0).to_pylist()
-            for row, _, piece in _pieces(batch, size):
-                anchor = np.unique(segments(piece, size)[0])
-                held.append((anchor, np.full(len(anchor), ids[row], np.int64)))
+            ids = batch.column(0).to_numpy()
+            for row, _, piece, offsets in _pieces(batch, size):
+                anchor, _, _, text = segments(piece, offsets, size)
+                held.append((anchor, ids[row + text]))
                 amount += len(piece)
                 if amount >= ANCHOR_BYTES:
                     yield pack(held)
@@ -250,17 +261,16 @@ def _deal_segments(docs: DataFrame, size: int, groups: int) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, amount = [], 0
         for batch in batches:
-            ids, shared = batch.column(0).to_pylist(), batch.column(2)
-            for row, at, piece in _pieces(batch, size):
-                if not shared[row].is_valid:
-                    continue
-                anchor, start, length = segments(piece, size)
-                wanted = np.frombuffer(b"".join(shared[row].as_py()), "<u4")
-                kept = np.isin((anchor >> np.uint64(32)).astype("<u4"), wanted)
-                anchor, start, length = anchor[kept], start[kept], length[kept]
-                owner = np.full(len(anchor), ids[row], np.int64)
+            ids, shared = batch.column(0).fill_null(0).to_numpy(), batch.column(2).to_pylist()
+            for row, at, piece, offsets in _pieces(batch, size):
+                anchor, start, length, text = segments(piece, offsets, size)
+                parts = [np.frombuffer(b"".join(x or ()), "<u4") for x in shared[row : row + len(offsets) - 1]]
+                wanted = np.repeat(np.arange(len(parts)), [len(x) for x in parts]) << 32 | np.concatenate(parts)
+                kept = np.isin(text << 32 | (anchor >> np.uint64(32)).astype(np.int64), wanted)
+                anchor, start, length, text = anchor[kept], start[kept], length[kept], text[kept]
+                owner = ids[row + text]
                 raw = piece.tobytes()
-                held.append((anchor, owner, start + at, length, [raw[s : s + n] for s, n in zip(start.tolist(), length.tolist())]))
+                held.append((anchor, owner, start - offsets[text] + at, length, [raw[s : s + n] for s, n in zip(start.tolist(), length.tolist())]))
                 amount += int(length.sum())
                 if amount >= 16 * PIECE_BYTES:
                     yield pack(held)
@@ -346,7 +356,10 @@ def repeated_runs(docs: DataFrame, size: int = 50) -> DataFrame:
     shared = anchors.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("shared").alias("shared"))
     # A left join, as in remove_repeats, so that both read one shuffle of the texts.
     wanted = texts.join(shared, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "shared")
-    return _deal_segments(wanted, size, groups).groupBy("bucket").applyInArrow(find, "doc_id long, start long, end long")
+    # Sorting takes long for its few bytes, so groups are not merged into tasks
+    # by size. Several partitions for each keep them from meeting in one.
+    dealt = _deal_segments(wanted, size, groups).repartition(min(4 * groups, TASKS), "bucket")
+    return dealt.groupBy("bucket").applyInArrow(find, "doc_id long, start long, end long")
 
 
 def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
