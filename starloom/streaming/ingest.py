@@ -12,12 +12,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StructType
 
 from starloom.functions.time import from_epoch_millis
 from starloom.session import checkpoint_dir
 from starloom.sources.schemas import ACTIVITY_LOG_SCHEMA
 
+#: Most files that a batch adds to a date.
+FILES_PER_DATE = 4
+
 
 def ingest_new_files(
     spark: SparkSession,
@@ -34,7 +37,10 @@ def ingest_new_files(
     ``event_date`` partition column, then return the target table.
 
     The schema is declared; a stream never infers one. Rows keep their own
-    event date, so late rows land in the partition they belong to.
+    event date, so late rows land in the partition they belong to. Rows are
+    dealt out by date first, each date to at most ``FILES_PER_DATE`` tasks, so
+    that a task sorts few rows and opens few files, whatever size the new
+    files have.
     """
     reader = spark.readStream.schema(schema).format(fmt)
     if file_pattern:
@@ -42,6 +48,8 @@ def ingest_new_files(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.load(source_dir).withColumn("event_date", event_date)
+    hashed = [f.name for f in schema.fields if not isinstance(f.dataType, MapType)]
+    rows = rows.repartition("event_date", F.pmod(F.xxhash64(*hashed), F.lit(FILES_PER_DATE)))
     query = (
         rows.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)

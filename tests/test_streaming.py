@@ -52,3 +52,13 @@ def test_json_files_with_a_late_file(spark, sf_small, scratch):
     out = ingest.ingest_activity_files(spark, f"{src}/a", target, cp, fmt="json")
     assert first < out.count() == log.count()
     assert out.drop("event_date").exceptAll(log).count() == 0
+
+
+def test_many_files_of_the_same_dates_give_few_files(spark, scratch):
+    rows = spark.range(0, 4000, numPartitions=16).selectExpr("id % 2 * 86400000 as ts", "id as sessionId")
+    rows.write.parquet(f"{scratch}/in")
+    ingest.ingest_activity_files(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/progress")
+    stored = spark.read.parquet(f"{scratch}/out")
+    assert stored.count() == 4000
+    files = stored.select("event_date", F.input_file_name().alias("file")).distinct().groupBy("event_date").count()
+    assert {r["count"] <= ingest.FILES_PER_DATE for r in files.collect()} == {True}
