@@ -53,3 +53,11 @@ def test_users_of_earlier_loads_stay(spark, sf_small, scratch):
     listeners = star["songplays"].where("userid <> ''").select("userid").distinct()
     assert star["users"].count() == star["users"].select("user_id").distinct().count() == listeners.count()
     assert listeners.join(star["users"], F.col("userid") == F.col("user_id"), "left_anti").count() == 0
+
+
+def test_song_folders_of_a_lake_are_made_by_several_tasks(spark, sf_small, scratch):
+    catalog, log = play_star.read_catalog(spark, sf_small), play_star.read_log(spark, sf_small)
+    songs = play_star.build_play_star_lake(spark, catalog, log, scratch)["songs"]
+    tasks = songs.select(F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1)).distinct().count()
+    assert tasks > 1
+    assert songs.count() == catalog.select("song_id").distinct().count()
