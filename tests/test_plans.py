@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from starloom.plans import activity, arrivals, music, query_tables, rental, revenue, ssb, weblogs
+from starloom.plans import activity, arrivals, music, play_star, query_tables, rental, revenue, ssb, weblogs
 
 
 def plan_of(df, capsys) -> str:
@@ -56,3 +56,15 @@ def test_no_python_evaluation(spark, sf_small, capsys, job):
     plan = plan_of(job(spark, sf_small), capsys)
     for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in plan
+
+
+def test_plays_are_shuffled_with_the_columns_of_the_fact_only(spark, capsys):
+    log = spark.range(3000).selectExpr(
+        "'NextSong' as page", "'a' as artist", "'s' as song", "1.5D as length", "id as ts", "id as sessionId",
+        "1 as itemInSession", "'u' as userId", "'free' as level", "'here' as location", "'x' as userAgent",
+        "concat('name ', id) as firstName",
+    )
+    catalog = spark.createDataFrame([("i", "s", "a", "n", 1.5)], "song_id string, title string, artist_name string, artist_id string, duration double")
+    plays = play_star.checked_plays(catalog, log)
+    assert "firstName" not in plan_of(plays, capsys)
+    assert plays.where("songid = 'i'").count() == 3000
