@@ -37,7 +37,9 @@ def write_csv(df: DataFrame, path: str, quote_all: bool = False, single_file: bo
     )
 
 
-def write_text_table(df: DataFrame, path: str, sep: str = ",", header: bool = True, by: Sequence[str] = ()) -> None:
+def write_text_table(
+    df: DataFrame, path: str, sep: str = ",", header: bool = True, by: Sequence[str] = (), compression: str = "none"
+) -> None:
     """Delimited text from which ``sources.files.read_text_table`` restores
     every value.
 
@@ -48,7 +50,7 @@ def write_text_table(df: DataFrame, path: str, sep: str = ",", header: bool = Tr
     """
     if len(df.columns) < 2:
         raise ValueError("a text table needs two columns at least")
-    options = dict(TEXT_TABLE, sep=sep, header=header, nullValue="", emptyValue='""')
+    options = dict(TEXT_TABLE, sep=sep, header=header, nullValue="", emptyValue='""', compression=compression)
     rows = df.hint("rebalance", *by) if by else df
     rows.write.mode("overwrite").options(**options).partitionBy(*by).csv(path)
 

@@ -135,3 +135,10 @@ def test_concurrent_writes_store_all_and_surface_errors(spark, scratch):
     bad = {"ok": spark.range(3), "bad": spark.range(3).select(F.expr("raise_error('boom')").alias("x"))}
     with pytest.raises(Exception, match="boom"):
         sinks.write_parquet_tables(spark, bad, f"{scratch}/bad")
+
+
+def test_text_table_can_be_compressed(spark, scratch):
+    rows = spark.createDataFrame([(1, "a\n\"b\"", "x"), (2, "", "x"), (3, None, "y")], "id int, text string, part string")
+    sinks.write_text_table(rows, f"{scratch}/packed", by=["part"], compression="gzip")
+    assert all(f.endswith(".gz") for _, _, names in os.walk(f"{scratch}/packed/part=x") for f in names if f.startswith("part-"))
+    assert same(files.read_text_table(spark, f"{scratch}/packed", "id int, text string, part string"), rows)
