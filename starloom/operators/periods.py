@@ -9,41 +9,48 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.session import scratch_path
 
 
-def _runs(df: DataFrame, within: Sequence[Column | str], value: str) -> DataFrame:
-    """Neighbours of equal ``value`` by ``first``, as one row each: ``run``
-    counts from 1, ``first`` is the smallest and ``events`` adds up."""
-    window = Window.partitionBy(*within).orderBy("first")
-    changed = F.lag("value").over(window).eqNullSafe(F.col("value")) & F.lag("first").over(window).isNotNull()
-    numbered = df.withColumnRenamed(value, "value").withColumn("_new", F.when(changed, 0).otherwise(1))
-    numbered = numbered.withColumn("run", F.sum("_new").over(window.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy(*within, "run").agg(
-        F.first("value").alias(value), F.min("first").alias("first"), F.sum("events").alias("events")
-    )
+def _runs(df: DataFrame, within: Sequence[str], value: str, order: Sequence[str]) -> DataFrame:
+    """Neighbours of equal ``value`` by ``order`` as one row each: the first
+    of them, with the ``events`` of all. One sort serves every step."""
+    window = Window.partitionBy(*within).orderBy(*order)
+    upto = F.sum("events").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    starts = (F.row_number().over(window) == 1) | ~F.lag(value).over(window).eqNullSafe(F.col(value))
+    firsts = df.select(
+        "*", starts.alias("_starts"), (upto - F.col("events")).alias("_before"),
+        F.sum("events").over(Window.partitionBy(*within)).alias("_all"),
+    ).where("_starts")
+    until = F.coalesce(F.lead("_before").over(window), F.col("_all"))
+    return firsts.withColumn("events", until - F.col("_before")).select(df.columns)
 
 
 def value_periods(events: DataFrame, key: str, value: str, millis: str, order: Sequence[str], slice_millis: int = 3_600_000) -> DataFrame:
     """``key, period, value, valid_from, valid_to, is_current, events``.
 
-    ``events`` has one row per event; they follow each other by ``millis``
-    (epoch milliseconds) and then ``order``. A period is valid from its first
-    event until the next period starts; the last one is current and has no
-    end. NULL counts as a value of its own.
+    Events follow each other by ``millis`` (epoch milliseconds) and then
+    ``order``; rows of a key that are equal in these are one event. A period
+    is valid from its first event until the next period starts; the last one
+    is current and has no end. NULL counts as a value of its own.
     """
-    single = events.select(
-        key, value, F.struct(millis, *order).alias("first"), F.lit(1).cast("long").alias("events"),
-        F.floor(F.col(millis) / slice_millis).alias("_slice"),
-    )
-    runs = _runs(_runs(single, [key, "_slice"], value).drop("run", "_slice"), [key], value)
-    following = F.lead(F.timestamp_millis(f"first.{millis}")).over(Window.partitionBy(key).orderBy("run"))
+    order = [millis, *order]
+    sliced = events.select(key, value, *order, F.floor(F.col(millis) / slice_millis).alias("_slice"))
+    # Dealt by slice before anything is sorted: no task then holds all events
+    # of a busy key, nor a whole input split. The order in which copies are
+    # found is also the one that the runs need.
+    copies = Window.partitionBy(key, "_slice", *order).orderBy(value)
+    single = sliced.repartition(key, "_slice").withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
+    single = single.drop("_copy").withColumn("events", F.lit(1).cast("long"))
+    runs = _runs(_runs(single, [key, "_slice"], value, order).drop("_slice"), [key], value, order)
+    window = Window.partitionBy(key).orderBy(*order)
+    start = F.timestamp_millis(millis)
     return runs.select(
-        key, F.col("run").cast("int").alias("period"), value,
-        F.timestamp_millis(f"first.{millis}").alias("valid_from"), following.alias("valid_to"), "events",
+        key, F.row_number().over(window).alias("period"), value,
+        start.alias("valid_from"), F.lead(start).over(window).alias("valid_to"), "events",
     ).select(key, "period", value, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), "events")
 
 
@@ -69,7 +76,7 @@ def merge_periods(
     found = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
     schema = rows.schema
     known = spark.read.schema(schema).parquet(events).where(F.col("bucket").isin(found))
-    own = known.join(touched.select(key), key, "left_semi").dropDuplicates([key, millis, *order])
+    own = known.join(touched.select(key), key, "left_semi")
     made = value_periods(own, key, value, millis, order).withColumn("bucket", bucket)
     # Writing no rows creates the table on the first load and changes nothing later.
     made.limit(0).write.mode("append").partitionBy("bucket").parquet(periods)

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from starloom.operators.periods import value_periods
 from starloom.plans.user_plans import USER_PLAN_HISTORY_SQL, load_user_plans, user_plan_history
 from tests.conftest import assert_same_rows
 
@@ -41,6 +42,17 @@ def test_loads_in_any_number_and_order_agree(spark, scratch):
     assert sum(r.events for r in one) == len(rows)
 
 
+def test_events_are_dealt_by_time_and_sorted_once(spark, capsys):
+    rows = [("a", "free", k * HOUR // 4, 1, k) for k in range(40)] + [("a", None, 10 * HOUR, 2, 0)] * 2
+    periods = value_periods(spark.createDataFrame(rows, SCHEMA), "userId", "level", "ts", ["sessionId", "itemInSession"])
+    periods.explain()
+    steps = [line for line in capsys.readouterr().out.splitlines() if "Sort [" in line or "Exchange " in line]
+    # From the result down: periods of a key, then runs of a slice.
+    assert ["Sort" if "Sort [" in line else "Exchange" for line in steps] == ["Sort", "Exchange"] * 2
+    assert "_slice" in steps[3]
+    assert sorted((r.period, r.level, r.valid_from, r.events) for r in periods.collect()) == [(1, "free", at(0), 40), (2, None, at(10), 1)]
+
+
 @pytest.mark.parametrize("loads", [1, 3])
 def test_history_of_the_log(spark, odd_root, scratch, loads):
     assert_same_rows(user_plan_history(spark, odd_root, scratch, loads), odd_root, USER_PLAN_HISTORY_SQL)
