@@ -68,3 +68,17 @@ def test_plays_are_shuffled_with_the_columns_of_the_fact_only(spark, capsys):
     plays = play_star.checked_plays(catalog, log)
     assert "firstName" not in plan_of(plays, capsys)
     assert plays.where("songid = 'i'").count() == 3000
+
+
+def test_play_ids_are_made_after_the_shuffles(spark, capsys):
+    log = spark.createDataFrame(
+        [("NextSong", "a", "s", 1.5, ts, 7, 1, "u", "free", "here", "x") for ts in (1, 1, 2)],
+        "page string, artist string, song string, length double, ts long, sessionId long, itemInSession int, "
+        "userId string, level string, location string, userAgent string",
+    )
+    catalog = spark.createDataFrame([("i", "s", "a", "n", 1.5)], "song_id string, title string, artist_name string, artist_id string, duration double")
+    plays = play_star.checked_plays(catalog, log)
+    plan = plan_of(plays, capsys)
+    assert "hashpartitioning(playid" not in plan and "hashpartitioning(sessionId" in plan
+    again = play_star.checked_plays(catalog, log, plays.orderBy("playid").limit(1))
+    assert plays.select("playid").distinct().count() == plays.count() == 2 and again.count() == 1
