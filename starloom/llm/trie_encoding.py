@@ -26,6 +26,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.token_ids import byte_names
 from starloom.llm.word_arrays import slices
 
 #: Text bytes whose words are gathered for one walk of the trie.
@@ -144,7 +145,7 @@ class TrieEncoder:
             if word.isascii() and word.isalpha():
                 whole[word] = word.lower()
             elif _LETTERS.fullmatch(word):
-                whole[word] = word.lower().encode().decode("latin-1").translate(_byte_names())
+                whole[word] = word.lower().encode().decode("latin-1").translate(byte_names())
             elif self.by_special and self.by_special.search(word):
                 cut = self.by_special.split(word)
                 parts[word] = [x for p in cut if p for x in ([p] if p in self.special else self._units(p))]
@@ -169,15 +170,6 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-@lru_cache(1)
-def _byte_names() -> dict[int, int]:
-    """The character that stands for each byte in byte-level vocabularies:
-    itself if it is printable, else the next one from U+0100 on."""
-    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    hidden = [b for b in range(256) if b not in shown]
-    return {b: b for b in shown} | {b: 256 + k for k, b in enumerate(hidden)}
-
-
 @lru_cache(4)
 def trie_encoder(path: str) -> TrieEncoder:
     """The worker's encoder for a file; later tasks find its words known."""

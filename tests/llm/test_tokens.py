@@ -38,6 +38,25 @@ def test_word_by_word_ids_equal_whole_text_ids(path, spaces):
     assert [np.frombuffer(x, own.dtype).tolist() for x in own.encode(texts)] == want
 
 
+@pytest.mark.parametrize("path,spaces", [(BYTES, True), (WORDS, False)])
+def test_common_texts_need_no_whole_encoding(path, spaces):
+    rng = random.Random(3)
+    bits = [" ", " ", "  ", "\n", "\t", "\r\n", "it's", "WE'LL", "'", "'re", "Word", "word,", "42", "É", "schön", "...", "-", "_", "<|"]
+    texts = ["", *("".join(rng.choices(bits, k=rng.randint(1, 25))) for _ in range(2000))]
+    own = WordCachingEncoder(path, spaces)
+    want = [x.ids for x in plain_tokenizer(path).encode_batch(texts, add_special_tokens=False)]
+    calls = []
+
+    class Library:
+        def encode_batch(self, texts, **options):
+            calls.extend(texts)
+            return []
+
+    own.tokenizer = Library()
+    assert [np.frombuffer(x, own.dtype).tolist() for x in own.encode(texts)] == want
+    assert not calls
+
+
 def test_names_of_special_tokens_get_their_ids():
     own = WordCachingEncoder(BYTES, True)
     (ids,) = own.encode(["a <|endoftext|> b"])
