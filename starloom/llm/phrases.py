@@ -33,6 +33,8 @@ BREAKS = np.isin(np.arange(256), [*b".,;:!?", *range(10, 14)])
 WORDS = ~BREAKS & ~np.isin(np.arange(256), [9, 32])
 #: Text bytes whose phrases are counted together before they are passed on.
 SLICE_BYTES = 4 << 20
+#: Phrases that are spelled and passed on at once.
+SENT_ROWS = 1 << 15
 #: Likely phrases that are sent to every task; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 _NEVER = 255
@@ -72,15 +74,31 @@ def _spelled(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(length), pa.py_buffer(offsets.tobytes()), pa.py_buffer(LOWER[data[at]].tobytes()))
 
 
+def _word_groups(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+    """Bytes of up to ``SLICE_BYTES`` of texts, and the start, end, hash and
+    piece of their words. The words are split in smaller parts, which need
+    several times the memory of their text."""
+    held: list[tuple[np.ndarray, ...]] = []
+    size = pieces = 0
+    for part in slices(texts):
+        if held and size + len(part.data) > SLICE_BYTES:
+            yield tuple(map(np.concatenate, zip(*held)))
+            held, size, pieces = [], 0, 0
+        words = split_words(part, WORDS)
+        piece = np.cumsum(BREAKS[part.data])[words.start] + words.row + pieces
+        held.append((part.data, words.start + size, words.end + size, words.hash, piece))
+        size += len(part.data)
+        pieces = int(piece[-1]) + 1 if len(piece) else pieces
+    if held:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
 def count_slice(texts: pa.Array, lang: str, since: np.ndarray, step: int, rule: Collocations) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
     """``length, phrases, counts`` of the phrases to be counted in ``step``,
     in texts of one language."""
     salt = _language_hash(lang)
-    for part in slices(texts, SLICE_BYTES):
-        words = split_words(part, WORDS)
-        hashes = words.hash + salt
-        piece = np.append(np.cumsum(BREAKS[part.data]), 0)[words.start] + words.row
-        shorter = hashes
+    for data, start, end, hashes, piece in _word_groups(texts):
+        shorter = hashes = hashes + salt
         for length in range(1, rule.words + 1):
             if length == 1:
                 counted = np.arange(len(hashes) if step < rule.shards else 0)
@@ -90,12 +108,11 @@ def count_slice(texts: pa.Array, lang: str, since: np.ndarray, step: int, rule:
                 open_ = (begins <= step) & (step < begins + rule.shards)
                 counted = np.flatnonzero(open_ & (piece[: len(begins)] == piece[length - 1 :]))
                 shorter = window_hashes(hashes, length)
-            if not len(counted):
-                continue
-            _, first, n = np.unique(shorter[counted], return_index=True, return_counts=True)
-            first = counted[first]
-            spelled = [_spelled(part.data, words.start[first + k], words.end[first + k]) for k in range(length)]
-            yield length, pc.binary_join_element_wise(*spelled, pa.scalar(" ", pa.large_string())), n
+            _, first, counts = np.unique(shorter[counted], return_index=True, return_counts=True)
+            for at in range(0, len(first), SENT_ROWS):
+                word = counted[first[at : at + SENT_ROWS]]
+                spelled = [_spelled(data, start[word + k], end[word + k]) for k in range(length)]
+                yield length, pc.binary_join_element_wise(*spelled, pa.scalar(" ", pa.large_string())), counts[at : at + SENT_ROWS]
 
 
 def _scan(shard: DataFrame, since: np.ndarray, step: int, rule: Collocations) -> DataFrame:

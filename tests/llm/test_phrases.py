@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from starloom.llm import phrases
@@ -76,6 +78,18 @@ def test_every_frequent_phrase_is_counted_once_in_each_shard(spark):
     assert got == want
 
 
+def test_many_texts_are_counted_together_and_sent_in_small_batches():
+    rng = random.Random(4)
+    words = [f"w{k}" for k in range(300)] + ["a,", "b."]
+    texts = [" ".join(rng.choices(words, k=rng.randint(0, 900))) for _ in range(2000)]
+    got, batches = Counter(), []
+    for _, found, n in phrases.count_slice(pa.array(texts), "en", np.zeros(1 << 12, np.uint8), 0, Collocations(words=2)):
+        batches.append(len(found))
+        got.update({tuple(p.split(" ")): c for p, c in zip(found.to_pylist(), n.tolist())})
+    assert got == all_counts([("en", t) for t in texts], 2)["en"]
+    assert max(batches) <= 1 << 15
+
+
 def test_no_phrases(spark):
     for rows in ([], [("en", None), ("en", "only once")]):
         assert find_collocations(spark.createDataFrame(rows, "lang string, text string")).count() == 0
