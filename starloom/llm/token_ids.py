@@ -28,11 +28,11 @@ _SPACE = re.compile(r"(?:(?![\x1c-\x1f])\s)+")
 
 #: Letters that are composed already and whose lower case has one letter.
 _LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
-_UNCOMMON = re.compile(f"[^\t\n\r -~{_LETTER}]")
+UNCOMMON = re.compile(f"[^\t\n\r -~{_LETTER}]")
 _ENDING = "'(?:[stmd]|re|ve|ll)"
 #: Runs of common characters, with the space before them or without any.
 _SPACED_RUN = re.compile(rf" ?[{_LETTER}]+|{_ENDING}| ?[0-9]+| ?[^\s0-9{_LETTER}]+|\s+(?!\S)|\s+")
-_BARE_RUN = re.compile(rf"[{_LETTER}]+|{_ENDING}|[0-9]|[^\s0-9{_LETTER}]+")
+BARE_RUN = re.compile(rf"[{_LETTER}]+|{_ENDING}|[0-9]|[^\s0-9{_LETTER}]+")
 
 _ID = attrgetter("id")
 
@@ -75,10 +75,10 @@ class WordCachingEncoder:
         self.known = _RunIds(self.tokenizer.model, self.dtype.char)
 
     def _is_common(self, text: str) -> bool:
-        return not (_UNCOMMON.search(text) or self.special.search(text))
+        return not (UNCOMMON.search(text) or self.special.search(text))
 
     def _runs(self, text: str) -> list[str]:
-        return _SPACED_RUN.findall(text) if self.spaces else _BARE_RUN.findall(text.lower())
+        return _SPACED_RUN.findall(text) if self.spaces else BARE_RUN.findall(text.lower())
 
     def _words(self, text: str) -> list[str]:
         if self.spaces:

@@ -5,7 +5,9 @@ text exactly if each two neighbours are the encoding of theirs. So the last
 token of every prefix of a word follows from the last tokens of its shorter
 prefixes. Words are visited in sorted order, which is a depth-first walk of
 their trie. Each node gets its last token once, for all words below it, and
-a word's ids are read back from its end.
+a word's ids are read back from its end. Texts of common characters are cut
+into runs of letters, digits and signs first, so that a word is met as one
+whatever its case and the signs beside it.
 
 This serves vocabularies that take letters in lower case, drop white space and
 mark the end of a word, so that the ids of a text are those of its words.
@@ -26,7 +28,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.token_ids import byte_names
+from starloom.llm.token_ids import BARE_RUN, UNCOMMON, byte_names
 from starloom.llm.word_arrays import slices
 
 #: Text bytes whose words are gathered for one walk of the trie.
@@ -159,9 +161,15 @@ class TrieEncoder:
         for word, p in parts.items():
             self.known[word] = b"".join(map(ids.__getitem__, p))
 
+    def _pieces(self, text: str) -> list[str]:
+        """The runs of a text of common characters, the words of any other."""
+        if not (UNCOMMON.search(text) or self.by_special and self.by_special.search(text)):
+            return BARE_RUN.findall(text.lower())
+        return [w for w in _SPACE.split(text) if w] if _CONTROL.search(text) else text.split()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        split = [[w for w in _SPACE.split(t) if w] if _CONTROL.search(t) else t.split() for t in texts]
+        split = [self._pieces(t) for t in texts]
         self.learn(set().union(*split))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 

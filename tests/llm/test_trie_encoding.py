@@ -51,6 +51,12 @@ def test_prefixes_are_encoded_once(monkeypatch):
     assert sorted(calls) == sorted([*inside, "walk", "walked", "walking"])
 
 
+def test_words_are_learned_once_whatever_their_case_and_signs():
+    own = TrieEncoder(PATH)
+    own.encode(["Walk, walk!", '"WALK", \u00c9t\u00e9, walk!', "\u00e9t\u00e9"])
+    assert own.known.keys() == {"walk", ",", "!", '"', '",', "\u00e9t\u00e9"}
+
+
 def test_encoding_and_decoding_of_documents(spark):
     library = Tokenizer.from_file(PATH)
     rows = [(None, "no id", "x"), (1, None, None), (2, "same", "x"), (2, "same", "x"), *((k, t, "x") for k, t in enumerate(odd_texts(60), 3))]
