@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -78,21 +79,19 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def store_query_table(
-    df: DataFrame, path: str, partition_key: Sequence[str], clustering: Sequence[str]
+    df: DataFrame, path: str, partition_key: Sequence[str], clustering: Sequence[str], in_ranges: bool = False
 ) -> DataFrame:
     """Write a query table clustered on ``partition_key`` and sorted on
     ``clustering`` within it; returns the stored table.
 
     The files are ranges of both together. A key with very many rows is spread
     over several files, and a lookup still skips all others by their
-    statistics.
+    statistics. With ``in_ranges`` the partitions of ``df`` are such ranges
+    already and are not shuffled again.
     """
-    (
-        df.repartitionByRange(*partition_key, *clustering)
-        .sortWithinPartitions(*partition_key, *clustering)
-        .write.mode("overwrite")
-        .parquet(path)
-    )
+    key = [*partition_key, *clustering]
+    ranges = df if in_ranges else df.repartitionByRange(*key)
+    ranges.sortWithinPartitions(*key).write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -151,18 +150,32 @@ def song_listeners_of(log: DataFrame) -> DataFrame:
 
 def build_query_tables(log: DataFrame, out: str) -> dict[str, DataFrame]:
     """Flatten the log to the history CSV, then build and store the three
-    query tables from it."""
+    query tables from it.
+
+    Two tables take the same events in different orders. The text is parsed
+    once for both and kept on disk meanwhile. Events are put into the ranges
+    of the stored table first and freed from repeats there, so each table
+    takes one shuffle.
+    """
     write_history_csv(listening_history_of(log), f"{out}/event_datafile")
     history = read_history_csv(log.sparkSession, f"{out}/event_datafile")
+    events = history.drop("gender", "level", "location").persist(StorageLevel.DISK_ONLY)
+    try:
+        by_session = events.repartitionByRange("sessionId", "itemInSession")
+        session_items = store_query_table(
+            session_items_of(by_session), f"{out}/session_items", ["session_id"], ["item_in_session"], in_ranges=True
+        )
+        by_user = events.repartitionByRange("userId", "sessionId", "itemInSession")
+        user_session_playlist = store_query_table(
+            user_session_playlist_of(by_user), f"{out}/user_session_playlist",
+            ["user_id", "session_id"], ["item_in_session"], in_ranges=True,
+        )
+    finally:
+        events.unpersist()
     return {
         "history": history,
-        "session_items": store_query_table(
-            session_items_of(history), f"{out}/session_items", ["session_id"], ["item_in_session"]
-        ),
-        "user_session_playlist": store_query_table(
-            user_session_playlist_of(history), f"{out}/user_session_playlist",
-            ["user_id", "session_id"], ["item_in_session"],
-        ),
+        "session_items": session_items,
+        "user_session_playlist": user_session_playlist,
         "song_listeners": store_query_table(
             song_listeners_of(log), f"{out}/song_listeners", ["song"], ["user_id"]
         ),

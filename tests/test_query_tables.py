@@ -44,6 +44,51 @@ def test_csv_round_trip_and_lookups(spark, sf_small, scratch):
     assert [r.item_in_session for r in got] == sorted(r.item_in_session for r in got)
 
 
+def test_events_are_parsed_once_for_two_tables(spark, sf_small, scratch, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(artist):
+        parsed.add(1)
+        return artist
+
+    read = qt.read_history_csv
+    monkeypatch.setattr(
+        qt, "read_history_csv", lambda *args: read(*args).withColumn("artist", F.udf(counted, "string")("artist"))
+    )
+    log = read_table(spark, sf_small, "activity_log")
+    qt.build_query_tables(log, scratch)
+    assert parsed.value == qt.listening_history_of(log).count() > 0
+
+
+def test_stored_tables_hold_one_row_per_key(spark, scratch):
+    rows = [("a", "s", 1.5, 1, 0, "u"), ("a", "s", 1.5, 1, 0, "u"), ("b", None, None, 1, 1, "u"), ("b", "t", 2.0, 2, 0, "v")]
+    rows += [("c", "s", 1.0, None, None, "u")] * 3 + [("c", "s", 1.0, 3, None, None), ("c", "s", 1.0, 4, 0, ""), ("", "s", 1.0, 5, 0, "u")]
+    log = spark.createDataFrame(
+        [("NextSong", *row, 7, "F", "L", "g", "free", "here") for row in rows],
+        "page string, artist string, song string, length double, sessionId long, itemInSession int, userId string, "
+        "ts long, firstName string, lastName string, gender string, level string, location string",
+    )
+    tables = qt.build_query_tables(log, scratch)
+    items = [tuple(r) for r in tables["session_items"].collect()]
+    assert sorted(items, key=str) == sorted([
+        (None, None, "c", "s", 1.0), (1, 0, "a", "s", 1.5), (1, 1, "b", None, None), (2, 0, "b", "t", 2.0),
+        (3, None, "c", "s", 1.0), (4, 0, "c", "s", 1.0),
+    ], key=str)
+    playlist = [tuple(r)[:5] for r in tables["user_session_playlist"].collect()]
+    assert sorted(playlist, key=str) == sorted([
+        ("u", None, None, "c", "s"), ("u", 1, 0, "a", "s"), ("u", 1, 1, "b", None), ("v", 2, 0, "b", "t"),
+    ], key=str)
+    assert tables["history"].count() == 9
+
+
+def test_tables_in_ranges_take_one_shuffle(spark, sf_small, capsys):
+    history = qt.listening_history_of(read_table(spark, sf_small, "activity_log"))
+    key = ["session_id", "item_in_session"]
+    qt.session_items_of(history.repartitionByRange("sessionId", "itemInSession")).sortWithinPartitions(*key).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1
+
+
 def test_lookup_filter_is_pushed(spark, sf_small, scratch, capsys):
     items = qt.session_items(spark, sf_small, out=f"{scratch}/items")
     qt.key_lookup(items, {"session_id": 5}, ["item_in_session"]).explain()
