@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -182,15 +182,14 @@ def build_query_tables(log: DataFrame, out: str) -> dict[str, DataFrame]:
     }
 
 
-def first_listener(log: DataFrame) -> dict[str, object]:
+def first_listener() -> Column:
     """Session, item, user and song of the first event that names an artist,
-    a user and a song; empty if there is none."""
-    named = log
-    for c in ("artist", "userId", "song"):
-        named = named.where(F.col(c) != "")
-    row = F.struct("sessionId", "itemInSession", "userId", "song")
-    found = named.agg(F.min(row).alias("row")).first()["row"]
-    return dict(zip(("session_id", "item_in_session", "user_id", "song"), found)) if found else {}
+    a user and a song, as an aggregate over the log; NULL if there is none."""
+    named = (F.col("artist") != "") & (F.col("userId") != "") & (F.col("song") != "")
+    return F.min(F.when(named, F.struct(
+        F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("item_in_session"),
+        F.col("userId").alias("user_id"), "song",
+    )))
 
 
 def answer_questions(tables: Mapping[str, DataFrame], session_id: int, item_in_session: int, user_id: str, song: str) -> DataFrame:
@@ -212,13 +211,16 @@ def answer_questions(tables: Mapping[str, DataFrame], session_id: int, item_in_s
 def listening_history_answers(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Gather daily event files (delimited text with a header, at any depth
     below ``folder``) into one event table, build the query tables from it,
-    and answer the three questions for its first listener."""
+    and answer the three questions for its first listener, who is found while
+    the events are written."""
     out = out or table_location(spark, "listening_answers")
     daily = read_text_table(spark, folder, ACTIVITY_LOG_SCHEMA).select(ACTIVITY_LOG_SCHEMA.names)
-    daily.write.mode("overwrite").parquet(f"{out}/events")
+    found = Observation()
+    daily.observe(found, first_listener().alias("first")).write.mode("overwrite").parquet(f"{out}/events")
     events = spark.read.schema(ACTIVITY_LOG_SCHEMA).parquet(f"{out}/events")
     tables = build_query_tables(events, out)
-    asked = first_listener(events) or {"session_id": None, "item_in_session": None, "user_id": None, "song": None}
+    first = found.get["first"]
+    asked = first.asDict() if first else {"session_id": None, "item_in_session": None, "user_id": None, "song": None}
     return answer_questions(tables, **asked)
 
 

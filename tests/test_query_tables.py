@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starloom.catalog import read_table
 from starloom.plans import query_tables as qt
 from starloom.sinks.files import write_text_table
+from starloom.sources.schemas import ACTIVITY_LOG_SCHEMA
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -103,6 +104,27 @@ def test_answers_from_daily_files(spark, odd_root, scratch):
     assert {r.question for r in got.collect()} == {1, 2, 3}
 
 
+def test_first_listener_is_found_while_events_are_stored(spark, scratch, monkeypatch):
+    build = qt.build_query_tables
+
+    def build_and_empty_events(events, out):
+        tables = build(events, out)
+        spark.createDataFrame([], ACTIVITY_LOG_SCHEMA).write.mode("overwrite").parquet(f"{out}/events")
+        return tables
+
+    monkeypatch.setattr(qt, "build_query_tables", build_and_empty_events)
+    # Made-up events: the earliest lack an artist, a user or a song, and one comes twice.
+    rows = [(None, "s", "u", 1, 0), ("a", "s", "", 1, 1), ("a", None, "u", 1, 2), ("b", "t", "v", 2, 5), ("b", "t", "v", 2, 5), ("a", "s", "u", 3, 0)]
+    names = ACTIVITY_LOG_SCHEMA.names
+    log = spark.createDataFrame(rows, "artist string, song string, userId string, sessionId long, itemInSession int")
+    log = log.select("*", *[F.lit(None).cast(ACTIVITY_LOG_SCHEMA[c].dataType).alias(c) for c in names if c not in log.columns])
+    for name, part in (("some", log), ("none", log.where("sessionId = 1"))):
+        write_text_table(part.withColumn("page", F.lit("NextSong")).select(names), f"{scratch}/{name}")
+    answers = qt.listening_history_answers(spark, f"{scratch}/some", f"{scratch}/tables")
+    assert [tuple(r)[:6] for r in answers.collect()] == [(1, 2, 5, None, "b", "t"), (2, 2, 5, "v", "b", "t"), (3, None, None, "v", None, "t")]
+    assert qt.listening_history_answers(spark, f"{scratch}/none", f"{scratch}/empty").count() == 0
+
+
 def test_listeners_of_one_song_lie_in_several_files(spark, scratch):
     rows = spark.range(30_000).selectExpr("'hit' as song", "cast(id as string) as user_id").unionByName(
         spark.range(9).selectExpr("concat('song', id) as song", "'1' as user_id")
