Monthly loads: write new plays once and count them while they are appended

Symptom: play_star_monthly_loads wrote every load's plays to a side table, read them twice, wrote them again, and then counted the whole fact.
Evidence: 30,278,982 rows read for a log of 2,414,848 rows; new users were also counted by a scan and join of their own, and the fact was read in full after each month.
Fix: Plays go straight to the fact and are counted by the tasks that write them. New users are the growth of the users table, and the total is carried from load to load.
Effect: at 1 GB of input CPU 1402 -> 1218 s, shuffle 6.60 -> 6.60 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 1.77 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 220 -> 220 MB; at 6 GB of input CPU 4848 -> 4484 s, shuffle 40.11 -> 40.10 GB, spill 0.00 -> 0.00 GB, read 19.47 -> 10.81 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1310 -> 1165 s, shuffle 6.58 -> 6.57 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 1.76 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 220 -> 220 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.time import from_epoch_millis
@@ -54,14 +54,13 @@ def append_plays(log: DataFrame, catalog: DataFrame, path: str) -> tuple[int, in
     days = [dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc).date() for ms in (first, last)]
     known = stored_plays(spark, path).where(F.col("start_date").between(*days))
     new = checked_plays(catalog, log, known).withColumn("start_date", F.to_date("start_time"))
-    # Stored first: the rows that are counted are then those that are appended.
-    aside = scratch_path(spark, "new-plays")
-    new.write.parquet(aside)
-    new = spark.read.schema(FACT_SCHEMA).parquet(aside)
-    added, matched = new.agg(F.count("*"), F.count("songid")).first()
-    if added:
-        new.hint("rebalance", "start_date").write.mode("append").partitionBy("start_date").parquet(f"{path}/songplays")
-    return added, matched
+    # Counted after the last shuffle, by the tasks that append the rows.
+    counts = Observation()
+    new = new.hint("rebalance", "start_date").observe(
+        counts, F.count(F.lit(1)).alias("added"), F.count("songid").alias("matched")
+    )
+    new.write.mode("append").partitionBy("start_date").parquet(f"{path}/songplays")
+    return counts.get["added"], counts.get["matched"]
 
 
 def merge_users(log: DataFrame, path: str) -> int:
@@ -72,12 +71,14 @@ def merge_users(log: DataFrame, path: str) -> int:
         F.col("userId").alias("user_id"), F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"),
         "gender", "level", "ts", "sessionId", F.col("itemInSession").cast("long").alias("itemInSession"),
     )
-    added = batch.select("user_id").distinct().join(before, "user_id", "left_anti").count()
     both = before.unionByName(batch)
     # The merged rows read the table that they replace, so they are set aside first.
     aside = scratch_path(spark, "users")
     last_per_key(both, ["user_id"], list(ARRIVAL_ORDER)).select(before.columns).write.parquet(aside)
-    spark.read.schema(USERS_SCHEMA).parquet(aside).write.mode("overwrite").parquet(f"{path}/users")
+    merged = spark.read.schema(USERS_SCHEMA).parquet(aside)
+    # Every listener has one row, and none is ever removed.
+    added = merged.count() - before.count()
+    merged.write.mode("overwrite").parquet(f"{path}/users")
     return added
 
 
@@ -91,14 +92,15 @@ def play_star_monthly_loads(spark: SparkSession, root: str, out: str | None = No
     log, catalog = read_log(spark, root), read_catalog(spark, root)
     month = F.to_date(F.date_trunc("month", from_epoch_millis("ts")))
     staged = log.groupBy(month.alias("month")).count().where("month is not null").orderBy("month").collect()
-    report = []
+    report, total = [], stored_plays(spark, out).count()
     for start, rows in staged:
         end = (start + dt.timedelta(days=32)).replace(day=1)
         low, high = (int(dt.datetime(d.year, d.month, 1, tzinfo=dt.timezone.utc).timestamp() * 1000) for d in (start, end))
         part = log.where((F.col("ts") >= low) & (F.col("ts") < high))
         users = merge_users(part, out)
         added, matched = append_plays(part, catalog, out)
-        report.append((start, rows, added, matched, users, stored_plays(spark, out).count()))
+        total += added
+        report.append((start, rows, added, matched, users, total))
     tables = {"songplays": stored_plays(spark, out), "users": stored_users(spark, out)}
     raise_on_failure(check_has_rows(tables), "monthly play loads")
     return spark.createDataFrame(report, REPORT_SCHEMA)
